@@ -41,7 +41,7 @@ def iso_date_or_null(text: Column) -> Column:
     Only this one format is accepted, so the result never depends on row order.
     """
     t = strip_space(text)
-    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def nan_to_null(x: Column) -> Column:
