@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 
 FETCH_SCHEMA = "key long, ok boolean, attempts int, payload string, error string"
 
-# A fetcher takes a key and the attempt number (1-based) and returns a JSON-serializable
-# payload, or raises on failure.
-Fetcher = Callable[[int, int], Any]
+# A fetcher takes a key row (a dict of the key table's columns) and the attempt number
+# (1-based) and returns a JSON-serializable payload, or raises on failure.
+Fetcher = Callable[[dict, int], Any]
 
 
 def backoff_delays(max_attempts: int = 3, base_delay: float = 0.05) -> list[float]:
@@ -29,14 +29,15 @@ def backoff_delays(max_attempts: int = 3, base_delay: float = 0.05) -> list[floa
     return [base_delay * 2 ** (a - 1) for a in range(1, max_attempts)]
 
 
-def fetch_one(key: int, fetcher: Fetcher, max_attempts: int, base_delay: float, timeout: float | None) -> dict:
+def fetch_one(row: dict, key_col: str, fetcher: Fetcher, max_attempts: int, base_delay: float, timeout: float | None) -> dict:
     """Calls ``fetcher`` until it succeeds or ``max_attempts`` are used; never raises."""
+    key = int(row[key_col])
     delays = backoff_delays(max_attempts, base_delay)
     last_error = None
     for attempt in range(1, max_attempts + 1):
         started = time.monotonic()
         try:
-            payload = fetcher(key, attempt)
+            payload = fetcher(row, attempt)
             if timeout is not None and time.monotonic() - started > timeout:
                 raise TimeoutError(f"attempt {attempt} exceeded {timeout} s")
             return {"key": key, "ok": True, "attempts": attempt, "payload": json.dumps(payload), "error": None}
@@ -66,11 +67,11 @@ def fetch_with_retry(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with concurrent.futures.ThreadPoolExecutor(max_workers=concurrency) as pool:
             for batch in batches:
-                ks = [int(k) for k in batch[key_col].tolist()]
-                results = list(pool.map(lambda k: fetch_one(k, fetcher, max_attempts, base_delay, timeout), ks))
+                rows = batch.to_dict("records")
+                results = list(pool.map(lambda r: fetch_one(r, key_col, fetcher, max_attempts, base_delay, timeout), rows))
                 yield pd.DataFrame(results, columns=["key", "ok", "attempts", "payload", "error"])
 
-    src = keys.select(key_col)
+    src = keys
     if partitions:
         src = src.repartition(partitions, key_col)
     return src.mapInPandas(run, FETCH_SCHEMA)
