@@ -35,9 +35,11 @@ def welch_t_test(df: DataFrame, value_col: str, a: Column, b: Column, alpha: flo
     )
     sa, sb = F.col("_va") / F.col("n_a"), F.col("_vb") / F.col("n_b")
     s = s.withColumn("_sa", sa).withColumn("_sb", sb)
-    t = (F.col("mean_a") - F.col("mean_b")) / F.sqrt(F.col("_sa") + F.col("_sb"))
-    dof = F.pow(F.col("_sa") + F.col("_sb"), 2) / (
-        F.pow(F.col("_sa"), 2) / (F.col("n_a") - 1) + F.pow(F.col("_sb"), 2) / (F.col("n_b") - 1)
+    # try_divide: two constant groups give a null statistic instead of a failed job.
+    t = F.try_divide(F.col("mean_a") - F.col("mean_b"), F.sqrt(F.col("_sa") + F.col("_sb")))
+    dof = F.try_divide(
+        F.pow(F.col("_sa") + F.col("_sb"), 2),
+        F.pow(F.col("_sa"), 2) / (F.col("n_a") - 1) + F.pow(F.col("_sb"), 2) / (F.col("n_b") - 1),
     )
     s = s.withColumn("t_stat", t).withColumn("dof", dof)
     s = s.withColumn("p_value", t_two_sided_p(F.col("t_stat"), F.col("dof")))
@@ -81,16 +83,20 @@ def chi_square_independence(df: DataFrame, row_col: str, col_col: str, alpha: fl
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation for every ordered pair of ``columns``, pairwise complete.
 
-    One aggregate computes each unordered pair once (Spark's ``corr`` skips rows where
-    either value is null). Fewer than 2 complete rows or a constant column give null;
-    the diagonal is 1 when defined and the matrix is symmetric.
+    One aggregate computes each unordered pair once, over the rows where both values are
+    present: the sample covariance divided by the two sample deviations. Fewer than 2
+    complete rows or a constant column give null (``try_divide``, so a zero deviation
+    never fails the job); the diagonal is 1 when defined and the matrix is symmetric.
     """
     cols = list(columns)
     aggs = []
     for i, a in enumerate(cols):
         for b in cols[i:]:
             x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            aggs.append(F.corr(x, y).alias(f"_c_{i}_{cols.index(b)}"))
+            both = x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
+            xs, ys = F.when(both, x), F.when(both, y)
+            corr = F.try_divide(F.covar_samp(xs, ys), F.stddev_samp(xs) * F.stddev_samp(ys))
+            aggs.append(corr.alias(f"_c_{i}_{cols.index(b)}"))
     one = df.agg(*aggs)
     entries = []
     for i, a in enumerate(cols):
