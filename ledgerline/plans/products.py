@@ -21,9 +21,12 @@ PRODUCT_FIELDS = (
     Field("price", "float", gt=0),
 )
 PRODUCT_SCHEMA = "id long, name string, category string, price double"
-# CSV options that keep text exactly: RFC 4180 quote doubling, no trimming on write.
-CSV_WRITE_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-CSV_READ_OPTIONS = {"header": "true", "escape": '"', "inferSchema": "true", "multiLine": "true"}
+# CSV options that keep text exactly: RFC 4180 quote doubling, no trimming on write, and
+# an explicit null marker so that an empty text ("") reads back as empty, not null.
+NULL_MARKER = "\\N"
+CSV_WRITE_OPTIONS = {"header": "true", "escape": '"', "nullValue": NULL_MARKER,
+                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_READ_OPTIONS = {"header": "true", "escape": '"', "nullValue": NULL_MARKER, "inferSchema": "true", "multiLine": "true"}
 
 
 def load_fetch_log(spark: SparkSession, tables_dir: str) -> DataFrame:

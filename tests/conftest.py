@@ -5,8 +5,16 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+_HERE = os.path.dirname(os.path.abspath(__file__))
+_ROOT = os.path.dirname(_HERE)
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the library and the test modules that define fetchers.
+    os.environ["PYTHONPATH"] = os.pathsep.join(
+        p for p in [_ROOT, _HERE, os.environ.get("PYTHONPATH", "")] if p
+    )
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = (
         SparkSession.builder.master("local[*]")
