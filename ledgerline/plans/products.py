@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import normalize_text
-from ledgerline.operators.records import Field, record_errors, typed_record
-from ledgerline.session import checkpointed, output_dir, read_table
+from ledgerline.operators.records import Field, validate
+from ledgerline.session import checkpointed, output_dir, read_table, spread
 
 PRODUCT_FIELDS = (
     Field("id", "int"),
@@ -74,15 +74,18 @@ def fetch_collector(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_products(outcomes: DataFrame) -> DataFrame:
     """Collected products with their parsed record, errors and validity."""
-    collected = outcomes.where("ok").select("product_id", F.try_parse_json(F.col("body")).alias("record"))
+    collected = spread(outcomes.where("ok").select("product_id", "body")).select(
+        "product_id", F.try_parse_json(F.col("body")).alias("record")
+    )
+    checked = validate(collected, "record", PRODUCT_FIELDS)
     errs = F.when(F.col("record").isNull(), F.array(F.struct(F.lit("record").alias("loc"), F.lit("json").alias("kind")))).otherwise(
-        record_errors(F.col("record"), PRODUCT_FIELDS)
+        F.col("errors")
     )
-    return collected.select("product_id", "record", errs.alias("errors")).withColumn("is_valid", F.size("errors") == 0)
+    return checked.withColumn("errors", errs).withColumn("is_valid", F.size("errors") == 0)
 
 
 def valid_products(validated: DataFrame) -> DataFrame:
-    typed = typed_record(F.col("record"), PRODUCT_FIELDS)
+    typed = F.col("typed")
     return validated.where("is_valid").select(
         typed["id"].alias("id"), typed["name"].alias("name"), normalize_text(typed["category"]).alias("category"),
         typed["price"].alias("price"),

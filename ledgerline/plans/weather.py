@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.session import checkpointed, output_dir, read_table
+from ledgerline.session import checkpointed, output_dir, read_table, spread
 
 COUNTRY_SCHEMA = "name string, code string, capital string, population long, area_km2 double"
 IP_SCHEMA = "ip string, country string, city string, timezone string"
@@ -63,7 +63,7 @@ def weather_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Payloads with an unusable forecast are listed with their reason beside the output.
     """
-    parsed = checkpointed(parse_payloads(load_payloads(spark, tables_dir)))
+    parsed = checkpointed(parse_payloads(spread(load_payloads(spark, tables_dir))))
     out = output_dir(spark, "weather_collection")
     parsed.where(F.col("skip_reason").isNotNull()).select("payload_id", "skip_reason").write.mode("overwrite").json(f"{out}/skipped")
     hours = flatten_hours(parsed).select(*OUTPUT_COLUMNS)

@@ -56,3 +56,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartitions ``df`` when it has fewer partitions than the cluster has
+    task slots.
+
+    Small inputs with expensive per-row work (JSON parsing and validation) otherwise run
+    in a single task; inputs that already span enough splits are left unshuffled.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
