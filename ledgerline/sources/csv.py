@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-BOM = "﻿"
+# The byte-order mark U+FEFF that some exports put before the header.
+BOM = "\ufeff"
 
 
 def read_text_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
