@@ -20,6 +20,7 @@ from ledgerline.functions.parse import iso_date_or_null, price_or_null
 from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.operators.outliers import clip, iqr_bounds
 from ledgerline.operators.quantiles import exact_quantiles
+from ledgerline.session import checkpointed
 
 RULES_SCHEMA = "rule string, target string, value double"
 UNKNOWN_REGION = "Unknown"
@@ -61,10 +62,27 @@ def fill_prices(lines: DataFrame, medians: DataFrame, fallback: DataFrame) -> Da
     }).drop("_cat_median", "fallback")
 
 
+def medians_with_fallback(lines: DataFrame, price_col: str = "unit_price") -> tuple[DataFrame, DataFrame]:
+    """Category medians and the overall median from one quantile job.
+
+    Each line is counted twice, once under its category and once under an overall
+    group, so both levels share a single pass over the data.
+    """
+    levels = lines.select(
+        F.explode(F.array(
+            F.struct(F.lit(False).alias("_overall"), F.col("category").alias("category"), F.col(price_col).alias("_p")),
+            F.struct(F.lit(True).alias("_overall"), F.lit(None).cast("string").alias("category"), F.col(price_col).alias("_p")),
+        )).alias("_l")
+    ).select("_l.*")
+    med = checkpointed(exact_quantiles(levels, "_p", [0.5], ["median"], ["_overall", "category"]))
+    medians = med.where(~F.col("_overall")).select("category", "n", "median")
+    fallback = med.where(F.col("_overall")).select(F.col("median").alias("fallback"))
+    return medians, fallback
+
+
 def fit_cleaning_rules(lines: DataFrame) -> DataFrame:
     """Learns the rules table from parsed order lines (see module docstring)."""
-    medians = category_medians(lines)
-    fallback = overall_median(lines).select(F.col("median").alias("fallback"))
+    medians, fallback = medians_with_fallback(lines)
     filled = fill_prices(lines.select("category", "unit_price", "quantity"), medians, fallback)
     bounds = iqr_bounds(filled, ["unit_price", "quantity"])
     return (

@@ -141,11 +141,20 @@ def running_totals(
     return out.drop("_blk", *[f"_bo_{c}" for c in sum_cols])
 
 
-def _largest_group_distinct(base: DataFrame, g: list[str], present: Column) -> float:
-    """Upper estimate of the distinct values in the largest group (2% relative error)."""
+def _fits_in_memory(base: DataFrame, g: list[str], present: Column, limit: int) -> bool:
+    """True when every group provably holds at most ``limit`` distinct values.
+
+    The row count of the largest group bounds its distinct values and costs one cheap
+    partial aggregate that reads only the group columns; only when that bound is too
+    large is the distinct count of the largest group estimated (HyperLogLog, 2% relative
+    error, with a 10% margin).
+    """
+    largest = base.groupBy(*g).agg(F.count(F.lit(1)).alias("_c")).agg(F.max("_c").alias("m")).collect()[0]["m"] or 0
+    if largest <= limit:
+        return True
     per_group = base.where(present).groupBy(*g).agg(F.approx_count_distinct("_v", 0.02).alias("_d"))
-    row = per_group.agg(F.max("_d").alias("m")).collect()[0]
-    return (row["m"] or 0) * 1.1
+    estimate = per_group.agg(F.max("_d").alias("m")).collect()[0]["m"] or 0
+    return estimate * 1.1 <= limit
 
 
 def exact_quantiles(
@@ -168,10 +177,11 @@ def exact_quantiles(
     Every group of ``df`` appears, including groups without values (n = 0, null
     quantiles).
 
-    A first pass estimates the distinct values of the largest group. When that is within
-    ``in_memory_limit`` (with a margin for the estimate's error), linear quantiles come
-    from one ``percentile`` aggregate, whose per-group state is a map of distinct values;
-    otherwise, and always for ``nearest``, distributed selection is used.
+    A first pass bounds the distinct values of the largest group (its row count, or a
+    HyperLogLog estimate when that is too large). When the bound is within
+    ``in_memory_limit``, linear quantiles come from one ``percentile`` aggregate, whose
+    per-group state is a map of distinct values; otherwise, and always for ``nearest``,
+    distributed selection is used.
     """
     if method not in (LINEAR, NEAREST):
         raise ValueError(f"unknown quantile method {method!r}")
@@ -181,7 +191,7 @@ def exact_quantiles(
     present = F.col("_v").isNotNull() & ~F.isnan("_v")
     groups = base.groupBy(*g).agg(F.count(F.when(present, F.lit(1))).alias("n"))
 
-    if method == LINEAR and in_memory_limit and _largest_group_distinct(base, g, present) <= in_memory_limit:
+    if method == LINEAR and in_memory_limit and _fits_in_memory(base, g, present, in_memory_limit):
         qs = F.percentile(F.when(present, F.col("_v")), [float(q) for q in probs])
         res = base.groupBy(*g).agg(F.count(F.when(present, F.lit(1))).alias("n"), qs.alias("_qs"))
         return res.select(*g, "n", *[F.col("_qs")[i].alias(name) for i, name in enumerate(names)])
