@@ -192,9 +192,12 @@ def exact_quantiles(
     groups = base.groupBy(*g).agg(F.count(F.when(present, F.lit(1))).alias("n"))
 
     if method == LINEAR and in_memory_limit and _fits_in_memory(base, g, present, in_memory_limit):
-        qs = F.percentile(F.when(present, F.col("_v")), [float(q) for q in probs])
-        res = base.groupBy(*g).agg(F.count(F.when(present, F.lit(1))).alias("n"), qs.alias("_qs"))
-        return res.select(*g, "n", *[F.col("_qs")[i].alias(name) for i, name in enumerate(names)])
+        # Repeats collapse to weights in a distributed aggregate first, so the final
+        # merge of each group's value map receives each distinct value once.
+        pairs = base.withColumn("_v", F.when(present, F.col("_v"))).groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_w"))
+        qs = F.percentile(F.col("_v"), [float(q) for q in probs], F.col("_w"))
+        res = pairs.groupBy(*g).agg(F.sum(F.when(F.col("_v").isNotNull(), F.col("_w")).otherwise(F.lit(0))).alias("n"), qs.alias("_qs"))
+        return res.select(*g, F.col("n").cast("long").alias("n"), *[F.col("_qs")[i].alias(name) for i, name in enumerate(names)])
 
     weighted = base.where(present).groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_w"))
     rows, blocks = ranked_blocks(weighted, g, "_v", "_w", num_partitions)
