@@ -164,3 +164,28 @@ SELECT 'hour', hour, NULL, requests::DOUBLE FROM ({REQUESTS_BY_HOUR_SQL})
 UNION ALL
 SELECT 'top_ip', ip, rank, requests::DOUBLE FROM ({TOP_CLIENT_IPS_SQL})
 """
+
+
+def path_key(path):
+    """A page key: lower case, without a trailing slash (the root stays '/')."""
+    low = F.lower(path)
+    return F.when(low.endswith("/") & (F.length(low) > 1), low.substr(F.lit(1), F.length(low) - 1)).otherwise(low)
+
+
+def log_path_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages requested under several spellings (case or a trailing slash): the page key,
+    its distinct spellings and the lines of all of them together."""
+    logs = load_logs(spark, tables_dir).where(F.col("path").isNotNull())
+    keyed = logs.select(path_key(F.col("path")).alias("page"), "path")
+    per = keyed.groupBy("page").agg(
+        F.count(F.lit(1)).alias("lines"), F.array_sort(F.collect_set("path")).alias("spellings")
+    )
+    return per.where(F.size("spellings") > 1).select("page", F.size("spellings").alias("variants"), "spellings", "lines")
+
+
+LOG_PATH_VARIANTS_SQL = """
+WITH k AS (SELECT CASE WHEN lower(path) LIKE '%/' AND length(path) > 1 THEN substr(lower(path), 1, length(path) - 1)
+                       ELSE lower(path) END AS page, path FROM web_logs WHERE path IS NOT NULL)
+SELECT page, COUNT(DISTINCT path) AS variants, list_sort(list(DISTINCT path)) AS spellings, COUNT(*) AS lines
+FROM k GROUP BY page HAVING COUNT(DISTINCT path) > 1
+"""

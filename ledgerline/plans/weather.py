@@ -70,3 +70,38 @@ def weather_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     hours.write.mode("overwrite").parquet(f"{out}/hourly_parquet")
     hours.write.mode("overwrite").option("header", "true").option("escape", '"').csv(f"{out}/hourly_csv")
     return spark.read.parquet(f"{out}/hourly_parquet").select(*OUTPUT_COLUMNS)
+
+
+def latest_forecasts(hours: DataFrame, payloads: DataFrame) -> DataFrame:
+    """One forecast per (location, hour): the one from the most recently collected payload.
+
+    Payloads of the same location overlap in the hours they forecast; the newest wins
+    (ties by payload id). An aggregate picks it, so no location is sorted in one task.
+    """
+    stamped = hours.join(payloads.select("payload_id", "collected_at"), "payload_id")
+    best = F.max(F.struct("collected_at", "payload_id", "temperature_c", "precipitation_probability"))
+    return stamped.groupBy("location_id", "forecast_time").agg(best.alias("_b")).select(
+        "location_id", "forecast_time", F.col("_b.temperature_c").alias("temperature_c"),
+        F.col("_b.precipitation_probability").alias("precipitation_probability"),
+    )
+
+
+# Hours whose precipitation probability is at least this percentage count as wet.
+WET_HOUR_PROBABILITY = 50
+
+
+def weather_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location and forecast day: hours, minimum, maximum and mean temperature, and
+    the share of hours with a precipitation probability of 50% or more, using the latest
+    forecast of each hour."""
+    payloads = load_payloads(spark, tables_dir)
+    hours = flatten_hours(parse_payloads(spread(payloads)))
+    latest = latest_forecasts(hours, payloads)
+    p = F.col("precipitation_probability")
+    return latest.groupBy("location_id", F.to_date("forecast_time").alias("forecast_date")).agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.min("temperature_c").alias("temp_min"),
+        F.max("temperature_c").alias("temp_max"),
+        F.avg("temperature_c").alias("temp_mean"),
+        F.try_divide(F.count(F.when(p >= WET_HOUR_PROBABILITY, 1)), F.count(p)).alias("wet_hour_share"),
+    )

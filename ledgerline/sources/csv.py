@@ -31,6 +31,14 @@ def read_csv_export(spark: SparkSession, path: str, infer_types: bool = True) ->
     return strip_bom_names(reader.csv(path))
 
 
+def read_csv_null_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """A headed CSV read as text, missing-value tokens turned into null, and each column
+    typed from all its values (see ``ledgerline.functions.tokens``)."""
+    from ledgerline.functions.tokens import read_with_null_tokens
+
+    return read_with_null_tokens(spark.read.options(header="true", escape='"').csv(path))
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """``position, column_name, non_null`` of every column, in one aggregate."""
     one = df.agg(*[F.count(F.col(f"`{c}`")).alias(f"_n{i}") for i, c in enumerate(df.columns)])

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.ml.split import class_quotas, stratified_row_split
+from ledgerline.functions.tokens import infer_text_types, with_null_tokens
 from ledgerline.plans import churn
 
 
@@ -19,7 +20,7 @@ def test_label_mapping_fails_with_sorted_values(spark):
 
 def test_null_token_inference(spark):
     df = spark.createDataFrame([("1", "2.5", " ", "x"), ("NA", "$3", "7", "y"), ("-4", "null", "8", "N/A")], "a string, b string, c string, d string")
-    assert churn.infer_text_types(churn.with_null_tokens(df)) == {"a": "bigint", "b": "string", "c": "bigint", "d": "string"}
+    assert infer_text_types(with_null_tokens(df)) == {"a": "bigint", "b": "string", "c": "bigint", "d": "string"}
 
 
 def test_customer_split_is_a_function_of_the_id(spark, sf001):

@@ -60,3 +60,21 @@ def test_weather_rows_match_json(spark, sf001):
     assert got_map == expected
     skipped = parse_payloads(payloads).where(F.col("skip_reason").isNotNull()).count()
     assert skipped == len(src) - len({p for p, _ in expected})
+
+
+def test_latest_forecast_wins(spark):
+    import datetime as dt
+
+    from ledgerline.plans.weather import latest_forecasts
+
+    t = dt.datetime(2025, 1, 1, 5, 0)
+    hours = spark.createDataFrame(
+        [(1, 7, t, 10.0, 20), (2, 7, t, 12.0, 60), (3, 8, t, 1.0, 0)],
+        "payload_id long, location_id long, forecast_time timestamp_ntz, temperature_c double, precipitation_probability int",
+    )
+    payloads = spark.createDataFrame(
+        [(1, dt.datetime(2025, 1, 1)), (2, dt.datetime(2025, 1, 2)), (3, dt.datetime(2025, 1, 1))],
+        "payload_id long, collected_at timestamp",
+    )
+    got = {r["location_id"]: (r["temperature_c"], r["precipitation_probability"]) for r in latest_forecasts(hours, payloads).collect()}
+    assert got == {7: (12.0, 60), 8: (1.0, 0)}

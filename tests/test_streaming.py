@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from ledgerline.operators.cleaning import apply_cleaning_rules, fit_cleaning_rules, parse_order_lines
 from ledgerline.plans.events import event_type_aggregate
