@@ -217,7 +217,7 @@ def sales_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned lines are written beside the stored rules.
     """
     raw = load_orders(spark, tables_dir)
-    clean = checkpointed(cleaned_lines(spark, tables_dir, store_rules=True))
+    clean = cleaned_lines(spark, tables_dir, store_rules=True)
     out = output_dir(spark, "sales_cleaning")
     category_summary_of(clean).write.mode("overwrite").parquet(f"{out}/category_summary")
     category_region_pivot_of(clean).write.mode("overwrite").parquet(f"{out}/category_region_pivot")

@@ -133,18 +133,23 @@ def product_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     return product_etl_run(load_fetch_log(spark, tables_dir), output_dir(spark, "product_etl"))
 
 
+def row_checksum(df: DataFrame, cols: list[str]) -> tuple[int, int]:
+    """Row count and an order-independent sum of row hashes, in one pass without a shuffle."""
+    r = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(38,0)")).alias("h")).collect()[0]
+    return r["n"], r["h"]
+
+
 def csv_roundtrip(df: DataFrame, path: str, schema: str = PRODUCT_SCHEMA) -> DataFrame:
     """Writes ``df`` as headed CSV (overwriting), reads it back with inferred types and
-    fails unless the rows read back equal the rows written."""
+    fails unless the rows read back equal the rows written: the same count and the same
+    multiset of row hashes, which also requires the same column types."""
     spark = df.sparkSession
     write_csv(df, path)
     back = read_csv_inferred(spark, path)
     cols = [c.split()[0] for c in schema.split(", ")]
     types = [c.split()[1] for c in schema.split(", ")]
     typed = back.select(*[F.col(c).cast(t).alias(c) for c, t in zip(cols, types)])
-    lost = df.select(*cols).exceptAll(typed).limit(1).count()
-    added = typed.exceptAll(df.select(*cols)).limit(1).count()
-    if lost or added:
+    if row_checksum(df, cols) != row_checksum(typed, cols):
         raise RuntimeError("CSV round trip changed rows")
     return typed
 

@@ -39,12 +39,13 @@ def impute_strict(raw: DataFrame) -> DataFrame:
     prices, and sets a null discount to 0 (the report's order of filling)."""
     lines = raw.withColumn("unit_price", price_or_null(F.col("unit_price").cast("string")))
     med = exact_quantiles(lines.where(F.col("category").isNotNull()), "unit_price", [0.5], ["_cat_median"], ["category"])
-    med = med.where(F.col("_cat_median").isNotNull()).select("category", "_cat_median")
+    # Only the small median tables are materialized; the filled lines stay a narrow
+    # projection of the scan that every consumer recomputes cheaply.
+    med = checkpointed(med.where(F.col("_cat_median").isNotNull()).select("category", "_cat_median"))
     first = lines.join(broadcast_if_small(med), "category", "left").withColumn(
         "unit_price", F.coalesce(F.col("unit_price"), F.col("_cat_median"))
     ).drop("_cat_median")
-    first = checkpointed(first)
-    overall = exact_quantiles(first, "unit_price", [0.5], ["_all_median"]).select("_all_median")
+    overall = checkpointed(exact_quantiles(first, "unit_price", [0.5], ["_all_median"]).select("_all_median"))
     return first.crossJoin(F.broadcast(overall)).withColumns({
         "unit_price": F.coalesce(F.col("unit_price"), F.col("_all_median")),
         "discount": F.coalesce(F.col("discount").cast("double"), F.lit(0.0)),
@@ -63,9 +64,9 @@ def quality_rules_report(filled: DataFrame) -> DataFrame:
 def clean_strict(raw: DataFrame) -> DataFrame:
     """Strictly cleaned lines with ``amount``; fails on missing columns or broken rules."""
     require_columns(raw, REPORT_COLUMNS, "raw_orders")
-    filled = checkpointed(impute_strict(raw))
+    filled = impute_strict(raw)
     enforce(quality_rules_report(filled))
-    bounds = iqr_bounds(filled, ["quantity", "unit_price"])
+    bounds = checkpointed(iqr_bounds(filled, ["quantity", "unit_price"]))
     b = bounds.agg(*[
         F.max(F.when(F.col("column_name") == c, F.col(side))).alias(f"_{side}_{c}")
         for c in ["quantity", "unit_price"] for side in ["low", "high"]
@@ -87,8 +88,7 @@ def clean_sales_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_assertions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations of the report's quality rules after imputation; fails if any."""
     raw = require_columns(load_orders(spark, tables_dir), REPORT_COLUMNS, "raw_orders")
-    report = checkpointed(quality_rules_report(impute_strict(raw)))
-    return enforce(report)
+    return enforce(checkpointed(quality_rules_report(impute_strict(raw))))
 
 
 def report_rows(clean: DataFrame, top_n: int = TOP_N) -> DataFrame:

@@ -69,7 +69,9 @@ def sales_eda_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = load_retail(spark, tables_dir)
     out = output_dir(spark, "sales_eda_model")
     bounds = checkpointed(single_column_bounds(df, "amount"))
-    kept = checkpointed(
+    # The filter is a broadcast of one row over the scan: each table below re-reads only
+    # the columns it needs instead of materializing the filtered table.
+    kept = (
         df.crossJoin(F.broadcast(bounds))
         .where(F.col("amount").isNotNull() & (F.col("amount") >= F.col("low")) & (F.col("amount") <= F.col("high")))
         .drop("low", "high")
