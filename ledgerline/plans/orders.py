@@ -21,7 +21,7 @@ from ledgerline.operators.cleaning import (
 )
 from ledgerline.operators.joins import join_many_to_one
 from ledgerline.operators.outliers import iqr_bounds
-from ledgerline.session import checkpointed, output_dir, read_table
+from ledgerline.session import checkpointed, output_dir, read_table, reused, spread
 
 RAW_COLUMNS = ["order_id", "order_date", "region", "category", "quantity", "unit_price", "discount"]
 CLEAN_COLUMNS = ["order_id", "order_date", "region", "category", "quantity", "unit_price", "discount", "sales", "flag"]
@@ -157,7 +157,7 @@ def apply_cleaning_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cleaned_lines(spark: SparkSession, tables_dir: str, store_rules: bool = False) -> DataFrame:
     """Order lines cleaned with rules fitted on all lines, without category names."""
-    raw = load_orders(spark, tables_dir)
+    raw = reused(spread(load_orders(spark, tables_dir)))
     rules = fit_rules_on(raw)
     rules = save_rules(rules, f"{output_dir(spark, 'cleaning_rules')}/all_lines") if store_rules else checkpointed(rules)
     return apply_cleaning_rules(raw, rules).select(*CLEAN_COLUMNS)
@@ -217,7 +217,7 @@ def sales_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned lines are written beside the stored rules.
     """
     raw = load_orders(spark, tables_dir)
-    clean = cleaned_lines(spark, tables_dir, store_rules=True)
+    clean = reused(cleaned_lines(spark, tables_dir, store_rules=True))
     out = output_dir(spark, "sales_cleaning")
     category_summary_of(clean).write.mode("overwrite").parquet(f"{out}/category_summary")
     category_region_pivot_of(clean).write.mode("overwrite").parquet(f"{out}/category_region_pivot")

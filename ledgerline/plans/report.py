@@ -26,7 +26,7 @@ from ledgerline.operators.validation_rules import (
 )
 from ledgerline.plans.churn import churn_charge_box_of, load_telco
 from ledgerline.plans.orders import load_orders
-from ledgerline.session import checkpointed, output_dir
+from ledgerline.session import checkpointed, output_dir, reused, spread
 
 REPORT_COLUMNS = ["order_id", "category", "quantity", "unit_price", "discount"]
 CHURN_COLUMNS = ["churn", "monthly_charges", "contract"]
@@ -64,7 +64,7 @@ def quality_rules_report(filled: DataFrame) -> DataFrame:
 def clean_strict(raw: DataFrame) -> DataFrame:
     """Strictly cleaned lines with ``amount``; fails on missing columns or broken rules."""
     require_columns(raw, REPORT_COLUMNS, "raw_orders")
-    filled = impute_strict(raw)
+    filled = reused(impute_strict(spread(raw)))
     enforce(quality_rules_report(filled))
     bounds = checkpointed(iqr_bounds(filled, ["quantity", "unit_price"]))
     b = bounds.agg(*[

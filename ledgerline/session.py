@@ -69,3 +69,15 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
+
+
+def reused(df: DataFrame) -> DataFrame:
+    """Keeps ``df`` (memory, spilling to disk) for the several actions of one job.
+
+    For deterministic intermediates read more than once, such as parsed and cleaned
+    lines feeding a summary, a pivot and an audit. Cached blocks lost with an executor
+    are recomputed from the lineage, so a job survives the loss.
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
