@@ -43,7 +43,7 @@ def fit_amount_model(train: DataFrame) -> PipelineModel:
     return regression_pipeline().fit(train)
 
 
-def test_metrics(predictions: DataFrame, n_train_rows: DataFrame, label_col: str = "amount") -> DataFrame:
+def holdout_metrics(predictions: DataFrame, n_train_rows: DataFrame, label_col: str = "amount") -> DataFrame:
     """``n_train, n_test, r2, rmse, mae`` of the test predictions in one aggregate."""
     err = F.col(label_col) - F.col("prediction")
     m = predictions.agg(

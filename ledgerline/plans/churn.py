@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ledgerline.functions.parse import to_number_or_null
-from ledgerline.functions.tokens import read_with_null_tokens, tokens_to_null, with_null_tokens
+from ledgerline.functions.tokens import infer_text_types, read_with_null_tokens, tokens_to_null, with_null_tokens
 from ledgerline.functions.text import normalize_text, strip_space
 from ledgerline.operators.aggregates import dictionary_codes
 from ledgerline.operators.outliers import long_form
@@ -49,28 +49,24 @@ def telco_null_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def analysis_table(raw: DataFrame) -> DataFrame:
-    """Null tokens read, types inferred, churn and contract trimmed, charges numeric."""
-    typed = read_with_null_tokens(raw)
+    """Null tokens read and text columns typed from all their values; then churn and
+    contract as trimmed text and monthly charges as a number (unparsable text null)."""
     tokened = with_null_tokens(raw)
-    replaced = {
-        "churn": strip_space(tokened["churn"].cast("string")),
-        "contract": strip_space(tokened["contract"].cast("string")),
-        "monthly_charges": to_number_or_null(tokened["monthly_charges"].cast("string")),
+    types = infer_text_types(tokened)
+    special = {
+        "churn": strip_space(F.col("churn").cast("string")),
+        "contract": strip_space(F.col("contract").cast("string")),
+        "monthly_charges": to_number_or_null(F.col("monthly_charges").cast("string")),
     }
-    # Both sides are projections of the same scan, so they are zipped by position.
-    cols = [replaced[f.name].alias(f.name) if f.name in replaced else F.col(f.name) for f in typed.schema.fields]
-    return _project_both(tokened, typed, cols)
-
-
-def _project_both(tokened: DataFrame, typed: DataFrame, cols: list[Column]) -> DataFrame:
-    types = {f.name: f.dataType.simpleString() for f in typed.schema.fields}
-    out = []
-    for f, c in zip(typed.schema.fields, cols):
-        if f.name in ("churn", "contract", "monthly_charges"):
-            out.append(c)
+    cols = []
+    for name in tokened.columns:
+        if name in special:
+            cols.append(special[name].alias(name))
+        elif name in types:
+            cols.append(F.col(name).cast(types[name]).alias(name))
         else:
-            out.append(tokened[f.name].cast(types[f.name]).alias(f.name))
-    return tokened.select(*out)
+            cols.append(F.col(name))
+    return tokened.select(*cols)
 
 
 def label_of(churn: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.ml.regression import fit_amount_model, split_rows, test_metrics
+from ledgerline.ml.regression import fit_amount_model, split_rows, holdout_metrics
 from ledgerline.operators.outliers import single_column_bounds
 from ledgerline.operators.stats import (
     box_stats,
@@ -16,6 +16,8 @@ from ledgerline.operators.stats import (
     gaussian_kde,
     welch_t_test,
 )
+from ledgerline.functions.parse import iso_date_or_null
+from ledgerline.operators.aggregates import dense_crosstab, monthly_totals
 from ledgerline.plans.retail import (
     BUSAN,
     NUMERIC_COLUMNS,
@@ -25,9 +27,7 @@ from ledgerline.plans.retail import (
     load_retail,
     outlier_filtered,
 )
-from ledgerline.functions.parse import iso_date_or_null
-from ledgerline.operators.aggregates import dense_crosstab, monthly_totals
-from ledgerline.session import checkpointed, output_dir
+from ledgerline.session import checkpointed, output_dir, reused
 
 PREDICTION_TOLERANCE = 1e-6
 
@@ -50,7 +50,7 @@ def train_amount_regression(kept: DataFrame, model_path: str) -> DataFrame:
     if differs:
         raise RuntimeError(f"reloaded regression model predicts differently on {differs} rows")
     n_train = train.agg(F.count(F.lit(1)).alias("n_train"))
-    return test_metrics(pred, n_train)
+    return holdout_metrics(pred, n_train)
 
 
 def amount_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,9 +69,9 @@ def sales_eda_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = load_retail(spark, tables_dir)
     out = output_dir(spark, "sales_eda_model")
     bounds = checkpointed(single_column_bounds(df, "amount"))
-    # The filter is a broadcast of one row over the scan: each table below re-reads only
-    # the columns it needs instead of materializing the filtered table.
-    kept = (
+    # The filter is a broadcast of one row over the scan; the kept rows feed nine tables,
+    # so they are kept for the duration of the job.
+    kept = reused(
         df.crossJoin(F.broadcast(bounds))
         .where(F.col("amount").isNotNull() & (F.col("amount") >= F.col("low")) & (F.col("amount") <= F.col("high")))
         .drop("low", "high")
