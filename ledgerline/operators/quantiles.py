@@ -141,20 +141,24 @@ def running_totals(
     return out.drop("_blk", *[f"_bo_{c}" for c in sum_cols])
 
 
-def _fits_in_memory(base: DataFrame, g: list[str], present: Column, limit: int) -> bool:
-    """True when every group provably holds at most ``limit`` distinct values.
+ROWS_BOUND = "rows"
+DISTINCT_BOUND = "distinct"
 
-    The row count of the largest group bounds its distinct values and costs one cheap
-    partial aggregate that reads only the group columns; only when that bound is too
-    large is the distinct count of the largest group estimated (HyperLogLog, 2% relative
-    error, with a 10% margin).
+
+def _memory_bound(base: DataFrame, g: list[str], present: Column, limit: int) -> str | None:
+    """How every group is proven to hold at most ``limit`` values in memory, if it is.
+
+    ``rows``: the largest group has at most ``limit`` rows (one cheap partial aggregate
+    reading only the group columns). ``distinct``: it has more rows, but a HyperLogLog
+    estimate of its distinct values (2% relative error, 10% margin) is within the limit.
+    ``None``: neither holds.
     """
     largest = base.groupBy(*g).agg(F.count(F.lit(1)).alias("_c")).agg(F.max("_c").alias("m")).collect()[0]["m"] or 0
     if largest <= limit:
-        return True
+        return ROWS_BOUND
     per_group = base.where(present).groupBy(*g).agg(F.approx_count_distinct("_v", 0.02).alias("_d"))
     estimate = per_group.agg(F.max("_d").alias("m")).collect()[0]["m"] or 0
-    return estimate * 1.1 <= limit
+    return DISTINCT_BOUND if estimate * 1.1 <= limit else None
 
 
 def exact_quantiles(
@@ -191,7 +195,13 @@ def exact_quantiles(
     present = F.col("_v").isNotNull() & ~F.isnan("_v")
     groups = base.groupBy(*g).agg(F.count(F.when(present, F.lit(1))).alias("n"))
 
-    if method == LINEAR and in_memory_limit and _fits_in_memory(base, g, present, in_memory_limit):
+    bound = _memory_bound(base, g, present, in_memory_limit) if method == LINEAR and in_memory_limit else None
+    if bound == ROWS_BOUND:
+        # Each group's value map holds at most its rows, so one aggregate is bounded.
+        qs = F.percentile(F.when(present, F.col("_v")), [float(q) for q in probs])
+        res = base.groupBy(*g).agg(F.count(F.when(present, F.lit(1))).alias("n"), qs.alias("_qs"))
+        return res.select(*g, "n", *[F.col("_qs")[i].alias(name) for i, name in enumerate(names)])
+    if bound == DISTINCT_BOUND:
         # Repeats collapse to weights in a distributed aggregate first, so the final
         # merge of each group's value map receives each distinct value once.
         pairs = base.withColumn("_v", F.when(present, F.col("_v"))).groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_w"))

@@ -2,6 +2,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators.quantiles import (
@@ -16,9 +17,6 @@ def _nearest(sorted_vals, q):
     return sorted_vals[i]
 
 
-import pytest
-
-
 @pytest.mark.parametrize("limit", [None, 1_000_000])
 def test_exact_quantiles_match_numpy_with_skew_and_nulls(spark, limit):
     rnd = random.Random(7)
@@ -87,3 +85,14 @@ def test_approx_quantiles_rank_error(spark):
     r = approx_quantiles(df, "v", [0.5], ["m"]).collect()[0]
     assert r["n"] == 20000
     assert abs(r["m"] - 10000) <= 200
+
+
+def test_distinct_bound_path_with_many_repeats(spark):
+    rows = [(f"g{i % 3}", float((i * 7) % 11)) for i in range(5000)] + [("g0", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r for r in exact_quantiles(df, "v", [0.25, 0.5, 0.9], ["a", "b", "c"], ["g"], in_memory_limit=100).collect()}
+    for grp in ["g0", "g1", "g2"]:
+        vals = np.array([v for g, v in rows if g == grp and v is not None])
+        exp = np.quantile(vals, [0.25, 0.5, 0.9])
+        assert got[grp]["n"] == len(vals)
+        assert [got[grp][k] for k in "abc"] == pytest.approx(list(exp))
