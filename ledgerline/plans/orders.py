@@ -21,7 +21,7 @@ from ledgerline.operators.cleaning import (
 )
 from ledgerline.operators.joins import join_many_to_one
 from ledgerline.operators.outliers import iqr_bounds
-from ledgerline.session import checkpointed, output_dir, read_table, reused, spread
+from ledgerline.session import checkpointed, output_dir, read_table, reused, run_concurrently, spread
 
 RAW_COLUMNS = ["order_id", "order_date", "region", "category", "quantity", "unit_price", "discount"]
 CLEAN_COLUMNS = ["order_id", "order_date", "region", "category", "quantity", "unit_price", "discount", "sales", "flag"]
@@ -219,9 +219,14 @@ def sales_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = load_orders(spark, tables_dir)
     clean = reused(cleaned_lines(spark, tables_dir, store_rules=True))
     out = output_dir(spark, "sales_cleaning")
-    category_summary_of(clean).write.mode("overwrite").parquet(f"{out}/category_summary")
-    category_region_pivot_of(clean).write.mode("overwrite").parquet(f"{out}/category_region_pivot")
-    audit_of(raw, clean).write.mode("overwrite").parquet(f"{out}/audit")
+    summary = category_summary_of(clean)
+    pivot = category_region_pivot_of(clean)
+    audit = audit_of(raw, clean)
+    run_concurrently([
+        lambda: summary.write.mode("overwrite").parquet(f"{out}/category_summary"),
+        lambda: pivot.write.mode("overwrite").parquet(f"{out}/category_region_pivot"),
+        lambda: audit.write.mode("overwrite").parquet(f"{out}/audit"),
+    ])
     return enrich(clean, load_categories(spark, tables_dir))
 
 

@@ -81,3 +81,18 @@ def reused(df: DataFrame) -> DataFrame:
     from pyspark import StorageLevel
 
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def run_concurrently(actions) -> None:
+    """Runs independent Spark actions (callables) from driver threads at once.
+
+    Small output jobs of one run (summaries, audits) then share the cluster instead of
+    queueing one after another; the first failure is raised after all finish.
+    """
+    import concurrent.futures
+
+    actions = list(actions)
+    with concurrent.futures.ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+    for f in futures:
+        f.result()
