@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.quantiles import running_totals
@@ -58,16 +58,9 @@ def top_k(df: DataFrame, key_col: str, k: int, count_col: str = "count", rank_co
     """
     counts = df.where(F.col(key_col).isNotNull()).groupBy(key_col).agg(F.count(F.lit(1)).alias(count_col))
     top = counts.orderBy(F.col(count_col).desc(), F.col(key_col).asc()).limit(k)
-    return top.select(
-        F.row_number().over(_rank_window(count_col, key_col)).cast("int").alias(rank_col), key_col, count_col
-    )
-
-
-def _rank_window(count_col: str, key_col: str):
-    from pyspark.sql import Window
-
-    # The input here is at most k rows, so one window partition is bounded.
-    return Window.orderBy(F.col(count_col).desc(), F.col(key_col).asc())
+    # At most k rows reach this window, so its single partition is bounded.
+    order = Window.orderBy(F.col(count_col).desc(), F.col(key_col).asc())
+    return top.select(F.row_number().over(order).cast("int").alias(rank_col), key_col, count_col)
 
 
 def column_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from ledgerline.functions.parse import iso_date_or_null, price_or_null
 from ledgerline.operators.cleaning import (
     apply_cleaning_rules,
-    category_medians,
     fit_cleaning_rules,
-    overall_median,
+    medians_with_fallback,
     parse_order_lines,
     save_rules,
 )
 from ledgerline.operators.joins import join_many_to_one
 from ledgerline.operators.outliers import iqr_bounds
+from ledgerline.operators.quantiles import exact_quantiles, join_on_groups
 from ledgerline.session import checkpointed, output_dir, read_table, reused, run_concurrently, spread
 
 RAW_COLUMNS = ["order_id", "order_date", "region", "category", "quantity", "unit_price", "discount"]
@@ -76,20 +76,17 @@ FROM raw_orders GROUP BY order_date
 def impute_price_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How null prices are filled per category: category median or overall fallback."""
     lines = parse_order_lines(load_orders(spark, tables_dir)).select("category", "unit_price")
-    med = category_medians(lines).select("category", F.col("median").alias("price_median"))
-    fallback = overall_median(lines).select(F.col("median").alias("_fallback"))
+    medians, fallback = medians_with_fallback(lines)
     per_cat = lines.groupBy("category").agg(
         F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("unit_price").isNull(), 1)).alias("_nulls")
     )
-    j = per_cat.join(med, on=per_cat["category"].eqNullSafe(med["category"]), how="left").select(
-        per_cat["category"], F.when(per_cat["category"].isNotNull(), med["price_median"]).alias("price_median"),
-        "lines", "_nulls",
-    ).crossJoin(F.broadcast(fallback))
-    by_cat = F.col("price_median").isNotNull()
-    return j.select(
-        "category", "price_median", "lines",
+    # A null category has no median of its own: its nulls take the fallback.
+    j = join_on_groups(per_cat, medians.where(F.col("category").isNotNull()).select("category", "median"), ["category"], how="left")
+    by_cat = F.col("median").isNotNull()
+    return j.crossJoin(F.broadcast(fallback)).select(
+        "category", F.col("median").alias("price_median"), "lines",
         F.when(by_cat, F.col("_nulls")).otherwise(F.lit(0)).cast("long").alias("from_category"),
-        F.when(~by_cat & F.col("_fallback").isNotNull(), F.col("_nulls")).otherwise(F.lit(0)).cast("long").alias("from_fallback"),
+        F.when(~by_cat & F.col("fallback").isNotNull(), F.col("_nulls")).otherwise(F.lit(0)).cast("long").alias("from_fallback"),
     )
 
 
@@ -170,8 +167,6 @@ def enrich(lines: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def category_summary_of(clean: DataFrame) -> DataFrame:
-    from ledgerline.operators.quantiles import exact_quantiles
-
     kept = clean.where(F.col("category").isNotNull())
     med = exact_quantiles(kept, "unit_price", [0.5], ["_median"], ["category"]).select("category", "_median")
     agg = kept.groupBy("category").agg(
@@ -279,3 +274,129 @@ NULL_PROFILE_SQL = " UNION ALL ".join(
     for c, t in [("order_id", "string"), ("order_date", "string"), ("region", "string"), ("category", "string"),
                  ("quantity", "bigint"), ("unit_price", "string"), ("discount", "double")]
 )
+
+
+# Reference SQL (DuckDB) for the cleaning jobs. Shared steps: parse prices (trimmed
+# decimal text, negatives null), category medians and the fallback median over parsed
+# prices, filled prices, IQR bounds over the filled data, and the cleaned lines.
+_CLEANING_CTES = r"""
+WITH t AS (SELECT *, regexp_replace(unit_price, '^[\s\pZ\x{FEFF}]+|[\s\pZ\x{FEFF}]+$', '', 'g') AS _txt,
+                  regexp_replace(order_date, '^[\s\pZ\x{FEFF}]+|[\s\pZ\x{FEFF}]+$', '', 'g') AS _dtxt
+           FROM raw_orders),
+p AS (SELECT *, CASE WHEN regexp_matches(_txt, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+                          AND TRY_CAST(_txt AS DOUBLE) >= 0 THEN TRY_CAST(_txt AS DOUBLE) END AS price,
+                CASE WHEN regexp_matches(_dtxt, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_STRPTIME(_dtxt, '%Y-%m-%d')::DATE END AS odate
+      FROM t),
+med AS (SELECT category, quantile_cont(price, 0.5) AS m FROM p WHERE category IS NOT NULL GROUP BY category),
+fb AS (SELECT quantile_cont(price, 0.5) AS f FROM p),
+filled AS (SELECT p.*, COALESCE(p.price, med.m, fb.f) AS fprice,
+                  CASE WHEN p.price IS NOT NULL THEN NULL WHEN med.m IS NOT NULL THEN 'category'
+                       WHEN fb.f IS NOT NULL THEN 'fallback' END AS filled_from
+           FROM p LEFT JOIN med ON p.category = med.category CROSS JOIN fb),
+b AS (SELECT quantile_cont(fprice, 0.25) - 1.5 * (quantile_cont(fprice, 0.75) - quantile_cont(fprice, 0.25)) AS plo,
+             quantile_cont(fprice, 0.75) + 1.5 * (quantile_cont(fprice, 0.75) - quantile_cont(fprice, 0.25)) AS phi,
+             quantile_cont(quantity, 0.25) - 1.5 * (quantile_cont(quantity, 0.75) - quantile_cont(quantity, 0.25)) AS qlo,
+             quantile_cont(quantity, 0.75) + 1.5 * (quantile_cont(quantity, 0.75) - quantile_cont(quantity, 0.25)) AS qhi
+      FROM filled),
+clean AS (SELECT order_id, odate AS order_date, COALESCE(region, 'Unknown') AS region, category,
+                 CASE WHEN quantity < qlo THEN qlo WHEN quantity > qhi THEN qhi ELSE quantity END::DOUBLE AS quantity,
+                 CASE WHEN fprice < plo THEN plo WHEN fprice > phi THEN phi ELSE fprice END::DOUBLE AS unit_price,
+                 discount
+          FROM filled CROSS JOIN b),
+cl AS (SELECT *, unit_price * quantity * (1 - discount) AS sales,
+              CASE WHEN unit_price > 100000 THEN 1 ELSE 0 END::INTEGER AS flag FROM clean)
+"""
+
+IMPUTE_PRICE_BY_CATEGORY_SQL = _CLEANING_CTES + """
+SELECT p.category, med.m AS price_median, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE p.price IS NULL AND med.m IS NOT NULL) AS from_category,
+       COUNT(*) FILTER (WHERE p.price IS NULL AND med.m IS NULL AND fb.f IS NOT NULL) AS from_fallback
+FROM p LEFT JOIN med ON p.category = med.category CROSS JOIN fb
+GROUP BY p.category, med.m
+"""
+
+FIT_CLEANING_RULES_SQL = _CLEANING_CTES + """
+SELECT 'price_median' AS rule, category AS target, m AS value FROM med
+UNION ALL SELECT 'price_fallback', 'unit_price', f FROM fb
+UNION ALL SELECT 'bound_low', 'unit_price', plo FROM b
+UNION ALL SELECT 'bound_high', 'unit_price', phi FROM b
+UNION ALL SELECT 'bound_low', 'quantity', qlo FROM b
+UNION ALL SELECT 'bound_high', 'quantity', qhi FROM b
+"""
+
+WINSORIZE_ORDERS_SQL = _CLEANING_CTES + """,
+w AS (SELECT quantile_cont(quantity, 0.25) - 1.5 * (quantile_cont(quantity, 0.75) - quantile_cont(quantity, 0.25)) AS qlo,
+             quantile_cont(quantity, 0.75) + 1.5 * (quantile_cont(quantity, 0.75) - quantile_cont(quantity, 0.25)) AS qhi,
+             quantile_cont(price, 0.25) - 1.5 * (quantile_cont(price, 0.75) - quantile_cont(price, 0.25)) AS plo,
+             quantile_cont(price, 0.75) + 1.5 * (quantile_cont(price, 0.75) - quantile_cont(price, 0.25)) AS phi
+      FROM p)
+SELECT 'quantity' AS column_name, w.qlo AS low, w.qhi AS high,
+       COUNT(*) FILTER (WHERE quantity < w.qlo) AS raised, COUNT(*) FILTER (WHERE quantity > w.qhi) AS lowered,
+       COUNT(*) FILTER (WHERE quantity IS NULL) AS nulls, COUNT(*) AS rows
+FROM p, w GROUP BY w.qlo, w.qhi
+UNION ALL
+SELECT 'unit_price', w.plo, w.phi, COUNT(*) FILTER (WHERE price < w.plo), COUNT(*) FILTER (WHERE price > w.phi),
+       COUNT(*) FILTER (WHERE price IS NULL), COUNT(*)
+FROM p, w GROUP BY w.plo, w.phi
+"""
+
+SALES_CLEANING_SQL = _CLEANING_CTES + """
+SELECT cl.order_id, cl.order_date, cl.region, cl.category, cl.quantity, cl.unit_price, cl.discount, cl.sales, cl.flag,
+       ci.category_name
+FROM cl LEFT JOIN category_info ci ON cl.category = ci.category
+"""
+
+CATEGORY_SUMMARY_SQL = _CLEANING_CTES + """
+SELECT category, COUNT(order_id) AS orders, round_even(AVG(unit_price), 1) AS avg_price,
+       round_even(quantile_cont(unit_price, 0.5), 1) AS median_price,
+       round_even(COALESCE(SUM(sales), 0), 1) AS total_sales
+FROM cl WHERE category IS NOT NULL GROUP BY category
+"""
+
+CATEGORY_REGION_PIVOT_SQL = _CLEANING_CTES + """,
+c AS (SELECT DISTINCT category FROM cl WHERE category IS NOT NULL),
+r AS (SELECT DISTINCT region FROM cl),
+s AS (SELECT category, region, SUM(sales) AS s FROM cl WHERE category IS NOT NULL GROUP BY category, region)
+SELECT c.category, r.region, round_even(COALESCE(s.s, 0), 1) AS sales
+FROM c CROSS JOIN r LEFT JOIN s ON s.category = c.category AND s.region = r.region
+"""
+
+CLEANING_AUDIT_SQL = _CLEANING_CTES + """
+SELECT 'before' AS stage, COUNT(*) AS rows,
+       (COUNT(*) * 7 - COUNT(order_id) - COUNT(order_date) - COUNT(region) - COUNT(category) - COUNT(quantity)
+        - COUNT(unit_price) - COUNT(discount)) AS null_cells,
+       MAX(quantity)::DOUBLE AS max_quantity
+FROM raw_orders
+UNION ALL
+SELECT 'after', COUNT(*),
+       (COUNT(*) * 9 - COUNT(order_id) - COUNT(order_date) - COUNT(region) - COUNT(category) - COUNT(quantity)
+        - COUNT(unit_price) - COUNT(discount) - COUNT(sales) - COUNT(flag)),
+       MAX(quantity)
+FROM cl
+"""
+
+APPLY_CLEANING_RULES_SQL = r"""
+WITH t AS (SELECT *, regexp_replace(unit_price, '^[\s\pZ\x{FEFF}]+|[\s\pZ\x{FEFF}]+$', '', 'g') AS _txt,
+                  regexp_replace(order_date, '^[\s\pZ\x{FEFF}]+|[\s\pZ\x{FEFF}]+$', '', 'g') AS _dtxt
+           FROM raw_orders),
+p AS (SELECT *, CASE WHEN regexp_matches(_txt, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+                          AND TRY_CAST(_txt AS DOUBLE) >= 0 THEN TRY_CAST(_txt AS DOUBLE) END AS price,
+                CASE WHEN regexp_matches(_dtxt, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_STRPTIME(_dtxt, '%Y-%m-%d')::DATE END AS odate
+      FROM t),
+h AS (SELECT * FROM p WHERE odate BETWEEN DATE '2025-01-01' AND DATE '2025-06-30'),
+nl AS (SELECT * FROM p WHERE odate IS NULL OR odate NOT BETWEEN DATE '2025-01-01' AND DATE '2025-06-30'),
+med AS (SELECT category, quantile_cont(price, 0.5) AS m FROM h WHERE category IS NOT NULL GROUP BY category),
+fb AS (SELECT quantile_cont(price, 0.5) AS f FROM h),
+hf AS (SELECT h.*, COALESCE(h.price, med.m, fb.f) AS fprice FROM h LEFT JOIN med ON h.category = med.category CROSS JOIN fb),
+b AS (SELECT quantile_cont(fprice, 0.25) - 1.5 * (quantile_cont(fprice, 0.75) - quantile_cont(fprice, 0.25)) AS plo,
+             quantile_cont(fprice, 0.75) + 1.5 * (quantile_cont(fprice, 0.75) - quantile_cont(fprice, 0.25)) AS phi,
+             quantile_cont(quantity, 0.25) - 1.5 * (quantile_cont(quantity, 0.75) - quantile_cont(quantity, 0.25)) AS qlo,
+             quantile_cont(quantity, 0.75) + 1.5 * (quantile_cont(quantity, 0.75) - quantile_cont(quantity, 0.25)) AS qhi
+      FROM hf),
+nf AS (SELECT nl.*, COALESCE(nl.price, med.m, fb.f) AS fprice FROM nl LEFT JOIN med ON nl.category = med.category CROSS JOIN fb),
+c AS (SELECT order_id, odate AS order_date, COALESCE(region, 'Unknown') AS region, category,
+             CASE WHEN quantity < qlo THEN qlo WHEN quantity > qhi THEN qhi ELSE quantity END::DOUBLE AS quantity,
+             CASE WHEN fprice < plo THEN plo WHEN fprice > phi THEN phi ELSE fprice END::DOUBLE AS unit_price, discount
+      FROM nf CROSS JOIN b)
+SELECT *, unit_price * quantity * (1 - discount) AS sales, CASE WHEN unit_price > 100000 THEN 1 ELSE 0 END::INTEGER AS flag FROM c
+"""

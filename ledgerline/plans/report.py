@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.formatting import thousands
@@ -109,9 +109,7 @@ def report_rows(clean: DataFrame, top_n: int = TOP_N) -> DataFrame:
     )))
     by_cat = clean.where(F.col("category").isNotNull()).groupBy("category").agg(F.sum("amount").alias("_s"))
     top = by_cat.orderBy(F.col("_s").desc(), F.col("category").asc()).limit(top_n)
-    from pyspark.sql import Window
-
-    # At most top_n rows reach this window.
+    # At most top_n rows reach this window, so its single partition is bounded.
     ranked = top.select(
         F.lit("category").alias("kind"), F.col("category").alias("name"),
         F.row_number().over(Window.orderBy(F.col("_s").desc(), F.col("category").asc())).cast("int").alias("rank"),
