@@ -306,3 +306,33 @@ def class_weights(df: DataFrame, label_col: str) -> DataFrame:
     return per.crossJoin(F.broadcast(tot)).select(
         F.col(label_col).cast("int").alias("label"), "rows", (F.col("_N") / (F.col("_K") * F.col("rows"))).alias("weight")
     )
+
+
+_TOKENED_CHARGES_SQL = r"""
+WITH t AS (SELECT CASE WHEN churn IN ('', ' ', 'NA', 'N/A', 'null') THEN NULL
+                       ELSE regexp_replace(churn, '^[\s\pZ\x{FEFF}]+|[\s\pZ\x{FEFF}]+$', '', 'g') END AS churn,
+                  CASE WHEN monthly_charges IN ('', ' ', 'NA', 'N/A', 'null') THEN NULL
+                       WHEN regexp_matches(regexp_replace(monthly_charges, '^[\s\pZ\x{FEFF}]+|[\s\pZ\x{FEFF}]+$', '', 'g'),
+                                           '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+                       THEN TRY_CAST(regexp_replace(monthly_charges, '^[\s\pZ\x{FEFF}]+|[\s\pZ\x{FEFF}]+$', '', 'g') AS DOUBLE) END AS x
+           FROM telco_customers)
+"""
+
+CHURN_CHARGE_BOX_SQL = _TOKENED_CHARGES_SQL + """,
+v AS (SELECT churn, x FROM t WHERE churn IS NOT NULL AND x IS NOT NULL),
+q AS (SELECT churn, COUNT(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM v GROUP BY churn)
+SELECT q.churn, q.n, q.q1, q.median, q.q3,
+       MIN(x) FILTER (WHERE x >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+       MAX(x) FILTER (WHERE x <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+       COUNT(*) FILTER (WHERE x < q.q1 - 1.5 * (q.q3 - q.q1) OR x > q.q3 + 1.5 * (q.q3 - q.q1)) AS outliers
+FROM v JOIN q USING (churn) GROUP BY q.churn, q.n, q.q1, q.median, q.q3
+"""
+
+BALANCED_CLASS_WEIGHTS_SQL = r"""
+WITH l AS (SELECT CASE WHEN lower(regexp_replace(churn, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) IN ('yes', 'true', '1') THEN 1
+                       WHEN lower(regexp_replace(churn, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) IN ('no', 'false', '0') THEN 0 END AS label
+           FROM telco_customers),
+c AS (SELECT label, COUNT(*) AS rows FROM l GROUP BY label)
+SELECT label::INTEGER AS label, rows, (SELECT SUM(rows) FROM c) / ((SELECT COUNT(*) FROM c) * rows) AS weight FROM c
+"""

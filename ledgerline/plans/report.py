@@ -181,3 +181,61 @@ def required_columns_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Required columns missing from the report's and the churn study's inputs."""
     tables = {"raw_orders": load_orders(spark, tables_dir), "telco_customers": load_telco(spark, tables_dir)}
     return missing_columns_report(spark, tables, {"raw_orders": REPORT_COLUMNS, "telco_customers": CHURN_COLUMNS})
+
+
+# Reference SQL (DuckDB) for the strict cleaning: parse, category-median fill, then the
+# median of the filled prices, discount 0 for null, IQR clipping, net amount.
+_STRICT_CTES = r"""
+WITH p AS (SELECT *, CASE WHEN regexp_matches(regexp_replace(unit_price, '^[\s\pZ\x{FEFF}]+|[\s\pZ\x{FEFF}]+$', '', 'g'),
+                                              '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+                           AND TRY_CAST(regexp_replace(unit_price, '^[\s\pZ\x{FEFF}]+|[\s\pZ\x{FEFF}]+$', '', 'g') AS DOUBLE) >= 0
+                      THEN TRY_CAST(regexp_replace(unit_price, '^[\s\pZ\x{FEFF}]+|[\s\pZ\x{FEFF}]+$', '', 'g') AS DOUBLE) END AS price
+           FROM raw_orders),
+med AS (SELECT category, quantile_cont(price, 0.5) AS m FROM p WHERE category IS NOT NULL GROUP BY category),
+f1 AS (SELECT p.*, COALESCE(p.price, med.m) AS price1 FROM p LEFT JOIN med ON p.category = med.category),
+all_med AS (SELECT quantile_cont(price1, 0.5) AS am FROM f1),
+filled AS (SELECT order_id, region, category, quantity, COALESCE(price1, am) AS fprice, COALESCE(discount, 0) AS disc
+           FROM f1 CROSS JOIN all_med),
+b AS (SELECT quantile_cont(fprice, 0.25) - 1.5 * (quantile_cont(fprice, 0.75) - quantile_cont(fprice, 0.25)) AS plo,
+             quantile_cont(fprice, 0.75) + 1.5 * (quantile_cont(fprice, 0.75) - quantile_cont(fprice, 0.25)) AS phi,
+             quantile_cont(quantity, 0.25) - 1.5 * (quantile_cont(quantity, 0.75) - quantile_cont(quantity, 0.25)) AS qlo,
+             quantile_cont(quantity, 0.75) + 1.5 * (quantile_cont(quantity, 0.75) - quantile_cont(quantity, 0.25)) AS qhi
+      FROM filled),
+c AS (SELECT order_id, region, category,
+             CASE WHEN quantity < qlo THEN qlo WHEN quantity > qhi THEN qhi ELSE quantity END::DOUBLE AS quantity,
+             CASE WHEN fprice < plo THEN plo WHEN fprice > phi THEN phi ELSE fprice END::DOUBLE AS unit_price,
+             disc AS discount
+      FROM filled CROSS JOIN b),
+cl AS (SELECT *, quantity * unit_price * (1 - discount) AS amount FROM c)
+"""
+
+CLEAN_SALES_STRICT_SQL = _STRICT_CTES + "SELECT order_id, region, category, quantity, unit_price, discount, amount FROM cl"
+
+QUALITY_ASSERTIONS_SQL = _STRICT_CTES + """
+SELECT 'quantity_null' AS rule, COUNT(*) FILTER (WHERE quantity IS NULL) AS violations,
+       COUNT(*) FILTER (WHERE quantity IS NULL) = 0 AS passed FROM filled
+UNION ALL SELECT 'unit_price_null', COUNT(*) FILTER (WHERE fprice IS NULL), COUNT(*) FILTER (WHERE fprice IS NULL) = 0 FROM filled
+UNION ALL SELECT 'discount_out_of_range', COUNT(*) FILTER (WHERE disc < 0 OR disc > 1 OR isnan(disc)),
+                 COUNT(*) FILTER (WHERE disc < 0 OR disc > 1 OR isnan(disc)) = 0 FROM filled
+"""
+
+SALES_REPORT_SQL = _STRICT_CTES + """,
+k AS (SELECT COALESCE(SUM(amount), 0) AS total, COUNT(DISTINCT order_id) AS orders FROM cl),
+cat AS (SELECT category, SUM(amount) AS s FROM cl WHERE category IS NOT NULL GROUP BY category)
+SELECT 'kpi' AS kind, 'total_sales' AS name, NULL::INTEGER AS rank, round_even(total, 0)::BIGINT AS value FROM k
+UNION ALL SELECT 'kpi', 'order_count', NULL, orders FROM k
+UNION ALL SELECT 'kpi', 'average_order', NULL,
+                 CASE WHEN orders = 0 THEN 0 ELSE round_even(total / orders, 0) END::BIGINT FROM k
+UNION ALL SELECT * FROM (
+  SELECT 'category', category, (ROW_NUMBER() OVER (ORDER BY s DESC, category))::INTEGER, round_even(s, 0)::BIGINT
+  FROM cat ORDER BY s DESC, category LIMIT 10)
+"""
+
+REQUIRED_COLUMNS_CHECK_SQL = """
+SELECT * FROM (VALUES ('raw_orders', 'order_id'), ('raw_orders', 'category'), ('raw_orders', 'quantity'),
+                      ('raw_orders', 'unit_price'), ('raw_orders', 'discount'), ('telco_customers', 'churn'),
+                      ('telco_customers', 'monthly_charges'), ('telco_customers', 'contract')) AS r(table_name, missing_column)
+WHERE (table_name = 'raw_orders' AND missing_column NOT IN (SELECT column_name FROM (DESCRIBE raw_orders)))
+   OR (table_name = 'telco_customers' AND missing_column NOT IN (SELECT column_name FROM (DESCRIBE telco_customers)))
+ORDER BY table_name, missing_column
+"""

@@ -331,3 +331,26 @@ def engine_crosscheck(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = group_sales(outlier_filtered(df))
     b = group_sales(outlier_filtered(df, NEAREST))
     return reconcile(a, b, ["region", "category"], ["total_sales", "average_sales", "sales_count"])
+
+
+CATEGORY_AMOUNT_BOX_SQL = _KEPT_SQL + """,
+v AS (SELECT category, amount AS x FROM kept WHERE category IS NOT NULL AND amount IS NOT NULL),
+q AS (SELECT category, COUNT(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM v GROUP BY category)
+SELECT q.category, q.n, q.q1, q.median, q.q3,
+       MIN(x) FILTER (WHERE x >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+       MAX(x) FILTER (WHERE x <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+       COUNT(*) FILTER (WHERE x < q.q1 - 1.5 * (q.q3 - q.q1) OR x > q.q3 + 1.5 * (q.q3 - q.q1)) AS outliers
+FROM v JOIN q USING (category) GROUP BY q.category, q.n, q.q1, q.median, q.q3
+"""
+
+CORRELATION_MATRIX_SQL = _KEPT_SQL + " UNION ALL ".join(
+    f"""SELECT '{a}' AS col_a, '{b}' AS col_b,
+        CASE WHEN COUNT(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) < 2
+                  OR var_samp(CASE WHEN {b} IS NOT NULL THEN {a} END) = 0
+                  OR var_samp(CASE WHEN {a} IS NOT NULL THEN {b} END) = 0 THEN NULL
+             WHEN '{a}' = '{b}' THEN 1.0
+             ELSE corr({a}, {b}) END AS corr
+        FROM kept"""
+    for a in NUMERIC_COLUMNS for b in NUMERIC_COLUMNS
+)
