@@ -171,3 +171,13 @@ def normalize_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cats.groupBy("raw_category").agg(F.count_distinct("product_id").alias("products")).select(
         "raw_category", normalize_text(F.col("raw_category")).alias("normalized"), "products"
     )
+
+
+NORMALIZE_CATEGORIES_SQL = r"""
+WITH ok AS (SELECT product_id, body FROM product_fetch_log WHERE http_status = 200 AND json_valid(body)),
+c AS (SELECT product_id, json_extract_string(body, '$.category') AS raw_category FROM ok
+      WHERE json_type(body) = 'OBJECT' AND json_type(body, '$.category') = 'VARCHAR')
+SELECT raw_category, lower(regexp_replace(raw_category, '^[\s\pZ\x{FEFF}]+|[\s\pZ\x{FEFF}]+$', '', 'g')) AS normalized,
+       COUNT(DISTINCT product_id) AS products
+FROM c GROUP BY raw_category
+"""

@@ -44,3 +44,10 @@ def event_type_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchase and refund counts and mean amounts from a checkpointed stream."""
     work = run_dir(spark, "event_type_stream")
     return run_event_type_stream(spark, tables_dir, f"{work}/checkpoint", f"{work}/result", file_glob="shop_events.parquet")
+
+
+# The stream's final result equals this batch aggregate.
+EVENT_TYPE_STREAM_SQL = """
+SELECT event_type, COUNT(event_id) AS cnt, AVG(CASE WHEN NOT isnan(amount) THEN amount END) AS avg
+FROM shop_events WHERE event_type IN ('purchase', 'refund') GROUP BY event_type ORDER BY cnt DESC, event_type
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators.cleaning import apply_cleaning_rules
-from ledgerline.plans.orders import CLEAN_COLUMNS, fit_history_rules
+from ledgerline.plans.orders import APPLY_CLEANING_RULES_SQL, CLEAN_COLUMNS, fit_history_rules
 from ledgerline.session import run_dir
 from ledgerline.streaming.runner import run_available
 
@@ -44,3 +44,11 @@ def orders_stream_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_orders_stream_clean(
         spark, tables_dir, rules, f"{work}/checkpoint", f"{work}/output", file_glob="raw_orders.parquet"
     )
+
+
+# Every streamed line cleaned with the history's rules, as a batch statement.
+ORDERS_STREAM_CLEAN_SQL = APPLY_CLEANING_RULES_SQL.replace(
+    "FROM nf CROSS JOIN b)", "FROM pf CROSS JOIN b)"
+).replace(
+    "c AS (SELECT order_id", "pf AS (SELECT p.*, COALESCE(p.price, med.m, fb.f) AS fprice FROM p LEFT JOIN med ON p.category = med.category CROSS JOIN fb),\nc AS (SELECT order_id"
+)

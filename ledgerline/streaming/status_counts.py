@@ -49,3 +49,7 @@ def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status counts of the access log, computed by a checkpointed streaming query."""
     work = run_dir(spark, "stream_status_counts")
     return run_status_counts(spark, tables_dir, f"{work}/checkpoint", f"{work}/result", file_glob="web_logs.parquet")
+
+
+# The stream's final result equals this batch count.
+STREAM_STATUS_COUNTS_SQL = "SELECT status, COUNT(*) AS lines FROM web_logs GROUP BY status"
