@@ -336,3 +336,56 @@ WITH l AS (SELECT CASE WHEN lower(regexp_replace(churn, '^[\s\pZ]+|[\s\pZ]+$', '
 c AS (SELECT label, COUNT(*) AS rows FROM l GROUP BY label)
 SELECT label::INTEGER AS label, rows, (SELECT SUM(rows) FROM c) / ((SELECT COUNT(*) FROM c) * rows) AS weight FROM c
 """
+
+
+# Columns of the subscriber export and whether they arrive as text.
+TELCO_COLUMNS = [
+    ("customer_id", True), ("gender", True), ("senior_citizen", False), ("tenure_months", False),
+    ("internet_service", True), ("contract", True), ("payment_method", True), ("monthly_charges", True),
+    ("total_charges", True), ("churn", True),
+]
+
+
+def _token_sql(c: str) -> str:
+    return f"CASE WHEN {c} IN ('', ' ', 'NA', 'N/A', 'null') THEN NULL ELSE {c} END"
+
+
+TELCO_NULL_TOKENS_SQL = "WITH t AS (SELECT " + ", ".join(
+    (_token_sql(c) if text else c) + f" AS {c}" for c, text in TELCO_COLUMNS
+) + " FROM telco_customers)\n" + " UNION ALL ".join(
+    (
+        f"""SELECT '{c}' AS column_name,
+            CASE WHEN COUNT({c}) = 0 THEN 'string'
+                 WHEN COUNT(*) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_matches({c}, '^[+-]?[0-9]+$')) = 0 THEN 'bigint'
+                 WHEN COUNT(*) FILTER (WHERE {c} IS NOT NULL
+                      AND NOT regexp_matches({c}, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')) = 0 THEN 'double'
+                 ELSE 'string' END AS data_type,
+            COUNT(*) - COUNT({c}) AS nulls FROM t"""
+        if text else
+        f"SELECT '{c}' AS column_name, 'bigint' AS data_type, COUNT(*) - COUNT({c}) AS nulls FROM t"
+    )
+    for c, text in TELCO_COLUMNS
+)
+
+IMPUTE_MEDIAN_FEATURES_SQL = _TOKENED_CHARGES_SQL.replace(
+    "FROM telco_customers)",
+    """, senior_citizen::DOUBLE AS senior_citizen, tenure_months::DOUBLE AS tenure_months,
+                  TRY_CAST(CASE WHEN total_charges IN ('', ' ', 'NA', 'N/A', 'null') THEN NULL ELSE total_charges END AS DOUBLE) AS total_charges
+           FROM telco_customers)""",
+) + " UNION ALL ".join(
+    f"""SELECT '{name}' AS column_name, quantile_cont({col}, 0.5) AS median,
+        CASE WHEN COUNT({col}) = 0 THEN 0 ELSE COUNT(*) - COUNT({col}) END AS filled FROM t"""
+    for name, col in [("senior_citizen", "senior_citizen"), ("tenure_months", "tenure_months"),
+                      ("monthly_charges", "x"), ("total_charges", "total_charges")]
+)
+
+ONE_HOT_CONTRACT_SQL = r"""
+WITH t AS (SELECT contract AS contract_raw,
+                  regexp_replace(CASE WHEN contract IN ('', ' ', 'NA', 'N/A', 'null') THEN NULL ELSE contract END,
+                                 '^[\s\pZ\x{FEFF}]+|[\s\pZ\x{FEFF}]+$', '', 'g') AS contract FROM telco_customers),
+cats AS (SELECT list_sort(list(DISTINCT contract)) AS cs FROM t WHERE contract IS NOT NULL)
+SELECT contract_raw, contract,
+       list_transform(cs, lambda x: CASE WHEN x = contract THEN 1 ELSE 0 END)::INTEGER[] AS indicators,
+       COUNT(*) AS rows
+FROM t CROSS JOIN cats GROUP BY contract_raw, contract, cs
+"""

@@ -105,3 +105,21 @@ def weather_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg("temperature_c").alias("temp_mean"),
         F.try_divide(F.count(F.when(p >= WET_HOUR_PROBABILITY, 1)), F.count(p)).alias("wet_hour_share"),
     )
+
+
+WEATHER_COLLECTION_SQL = """
+WITH w AS (SELECT payload_id, location_id, country_json, ip_json,
+                  json_transform(forecast_json, '{"hourly": {"time": ["VARCHAR"], "temperature_2m": ["DOUBLE"],
+                                                   "precipitation_probability": ["INTEGER"]}}') AS fc
+           FROM weather_payloads WHERE json_valid(forecast_json)),
+h AS (SELECT w.*, generate_subscripts(fc.hourly.time, 1) AS i FROM w WHERE fc.hourly.time IS NOT NULL)
+SELECT payload_id, location_id,
+       json_extract_string(country_json, '$.name') AS country_name, json_extract_string(country_json, '$.code') AS country_code,
+       json_extract_string(country_json, '$.capital') AS capital, json_extract(country_json, '$.population')::BIGINT AS population,
+       json_extract(country_json, '$.area_km2')::DOUBLE AS area_km2,
+       json_extract_string(ip_json, '$.ip') AS ip, json_extract_string(ip_json, '$.country') AS ip_country,
+       json_extract_string(ip_json, '$.city') AS ip_city, json_extract_string(ip_json, '$.timezone') AS ip_timezone,
+       strptime(fc.hourly.time[i], '%Y-%m-%dT%H:%M') AS forecast_time,
+       fc.hourly.temperature_2m[i] AS temperature_c, fc.hourly.precipitation_probability[i] AS precipitation_probability
+FROM h
+"""
