@@ -181,3 +181,27 @@ SELECT raw_category, lower(regexp_replace(raw_category, '^[\s\pZ\x{FEFF}]+|[\s\p
        COUNT(DISTINCT product_id) AS products
 FROM c GROUP BY raw_category
 """
+
+
+PRODUCT_ETL_SQL = r"""
+WITH first_ok AS (SELECT product_id, arg_min(body, attempt) AS body FROM product_fetch_log
+                  WHERE http_status = 200 GROUP BY product_id),
+j AS (SELECT product_id, body FROM first_ok WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+f AS (SELECT product_id,
+             json_type(body, '$.id') AS tid, json_extract(body, '$.id') AS vid, json_extract_string(body, '$.id') AS sid,
+             json_type(body, '$.name') AS tname, json_extract_string(body, '$.name') AS name,
+             json_type(body, '$.category') AS tcat, json_extract_string(body, '$.category') AS category,
+             json_type(body, '$.price') AS tprice, json_extract_string(body, '$.price') AS sprice
+      FROM j),
+v AS (SELECT *,
+             CASE WHEN tid IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(vid AS BIGINT)
+                  WHEN tid = 'DOUBLE' AND TRY_CAST(vid AS DOUBLE) = floor(TRY_CAST(vid AS DOUBLE)) THEN TRY_CAST(TRY_CAST(vid AS DOUBLE) AS BIGINT)
+                  WHEN tid = 'VARCHAR' AND regexp_matches(sid, '^[+-]?[0-9]+$') THEN TRY_CAST(sid AS BIGINT) END AS id,
+             CASE WHEN tprice IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(sprice AS DOUBLE)
+                  WHEN tprice = 'VARCHAR' AND regexp_matches(sprice, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+                  THEN TRY_CAST(sprice AS DOUBLE) END AS price
+      FROM f)
+SELECT id, name, lower(regexp_replace(category, '^[\s\pZ\x{FEFF}]+|[\s\pZ\x{FEFF}]+$', '', 'g')) AS category, price
+FROM v
+WHERE id IS NOT NULL AND tname = 'VARCHAR' AND tcat = 'VARCHAR' AND price IS NOT NULL AND NOT isnan(price) AND price > 0
+"""
