@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import checkpointed, output_dir, read_table, spread
 
+# Forecast hours are local times written as YYYY-MM-DDTHH:MM; they are read without a
+# zone, so the session time zone never shifts them.
+FORECAST_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"
 COUNTRY_SCHEMA = "name string, code string, capital string, population long, area_km2 double"
 IP_SCHEMA = "ip string, country string, city string, timezone string"
 OUTPUT_COLUMNS = [
@@ -52,7 +55,7 @@ def flatten_hours(parsed: DataFrame) -> DataFrame:
         F.col("country.area_km2").alias("area_km2"),
         F.col("ipinfo.ip").alias("ip"), F.col("ipinfo.country").alias("ip_country"),
         F.col("ipinfo.city").alias("ip_city"), F.col("ipinfo.timezone").alias("ip_timezone"),
-        F.try_to_timestamp(F.col("_t"), F.lit("yyyy-MM-dd'T'HH:mm")).cast("timestamp_ntz").alias("forecast_time"),
+        F.when(F.col("_t").rlike(FORECAST_TIME_PATTERN), F.col("_t").try_cast("timestamp_ntz")).alias("forecast_time"),
         F.get(F.col("temps"), F.col("_i")).alias("temperature_c"),
         F.get(F.col("probs"), F.col("_i")).alias("precipitation_probability"),
     )

@@ -78,3 +78,20 @@ def test_latest_forecast_wins(spark):
     )
     got = {r["location_id"]: (r["temperature_c"], r["precipitation_probability"]) for r in latest_forecasts(hours, payloads).collect()}
     assert got == {7: (12.0, 60), 8: (1.0, 0)}
+
+
+def test_forecast_times_ignore_session_zone(spark):
+    import datetime as dt
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        # Made up for the test: one payload whose first hour falls in a daylight-saving gap.
+        payload = '{"hourly": {"time": ["2025-03-09T02:30", "2025-03-09T03:00"], "temperature_2m": [1.0, null], "precipitation_probability": [5]}}'
+        df = spark.createDataFrame([(1, 1, '{"name": "a"}', None, payload)],
+                                   "payload_id long, location_id long, country_json string, ip_json string, forecast_json string")
+        rows = flatten_hours(parse_payloads(df)).orderBy("forecast_time").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert [r["forecast_time"] for r in rows] == [dt.datetime(2025, 3, 9, 2, 30), dt.datetime(2025, 3, 9, 3, 0)]
+    assert [(r["temperature_c"], r["precipitation_probability"]) for r in rows] == [(1.0, 5), (None, None)]
