@@ -71,7 +71,8 @@ def fetch_with_retry(
                 results = list(pool.map(lambda r: fetch_one(r, key_col, fetcher, max_attempts, base_delay, timeout), rows))
                 yield pd.DataFrame(results, columns=["key", "ok", "attempts", "payload", "error"])
 
-    src = keys
-    if partitions:
-        src = src.repartition(partitions, key_col)
+    # Keys are dealt round-robin over the task slots (or the given partition count), an
+    # explicit count that adaptive execution keeps, so the per-task concurrency
+    # multiplies across the cluster however few bytes the key table has.
+    src = keys.repartition(partitions or keys.sparkSession.sparkContext.defaultParallelism)
     return src.mapInPandas(run, FETCH_SCHEMA)
