@@ -75,16 +75,27 @@ def label_of(churn: Column) -> Column:
     return F.when(n.isin(POSITIVE_LABELS), F.lit(1)).when(n.isin(NEGATIVE_LABELS), F.lit(0))
 
 
+# Most unmappable labels spelled out in the error; the total count is always given.
+LISTED_BAD_LABELS = 1000
+
+
 def check_labels(df: DataFrame, churn_col: str = LABEL_COLUMN) -> DataFrame:
-    """Fails listing the sorted distinct unmappable normalized labels; returns ``df``."""
+    """Fails listing the sorted distinct unmappable normalized labels; returns ``df``.
+
+    The distinct bad values are found by a distributed aggregate; the message spells out
+    the first ones in sorted order and states how many there are in all.
+    """
     bad = (
         df.select(normalize_text(F.col(churn_col)).alias("_n"), label_of(F.col(churn_col)).alias("_l"))
         .where(F.col("_l").isNull())
-        .select("_n").distinct().orderBy(F.col("_n").asc_nulls_first()).limit(1000).collect()
+        .select("_n").distinct()
     )
-    if bad:
-        shown = ", ".join("null" if r["_n"] is None else repr(r["_n"]) for r in bad)
-        raise UnmappableLabelError(f"churn labels that cannot be mapped to 0 or 1: {shown}")
+    first = bad.orderBy(F.col("_n").asc_nulls_first()).limit(LISTED_BAD_LABELS).collect()
+    if first:
+        total = bad.count() if len(first) == LISTED_BAD_LABELS else len(first)
+        shown = ", ".join("null" if r["_n"] is None else repr(r["_n"]) for r in first)
+        more = f" ({total} distinct values in all)" if total > len(first) else ""
+        raise UnmappableLabelError(f"churn labels that cannot be mapped to 0 or 1: {shown}{more}")
     return df
 
 
