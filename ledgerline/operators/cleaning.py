@@ -95,8 +95,8 @@ def fit_cleaning_rules(lines: DataFrame) -> DataFrame:
 
 
 def save_rules(rules: DataFrame, path: str) -> DataFrame:
-    """Writes the rules table (overwriting) and returns it read back from storage."""
-    rules.coalesce(1).write.mode("overwrite").parquet(path)
+    """Writes the rules table to a new folder and returns it read back from storage."""
+    rules.coalesce(1).write.parquet(path)
     return load_rules(rules.sparkSession, path)
 
 

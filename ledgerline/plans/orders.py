@@ -21,7 +21,7 @@ from ledgerline.operators.cleaning import (
 from ledgerline.operators.joins import join_many_to_one
 from ledgerline.operators.outliers import iqr_bounds
 from ledgerline.operators.quantiles import exact_quantiles, join_on_groups
-from ledgerline.session import checkpointed, output_dir, read_table, reused, run_concurrently, spread
+from ledgerline.session import checkpointed, read_table, reused, run_concurrently, run_dir, spread
 
 RAW_COLUMNS = ["order_id", "order_date", "region", "category", "quantity", "unit_price", "discount"]
 CLEAN_COLUMNS = ["order_id", "order_date", "region", "category", "quantity", "unit_price", "discount", "sales", "flag"]
@@ -129,7 +129,7 @@ def fit_rules_on(raw: DataFrame) -> DataFrame:
 def fit_cleaning_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learns cleaning rules from all order lines and stores them for reuse."""
     rules = fit_rules_on(load_orders(spark, tables_dir))
-    return save_rules(rules, f"{output_dir(spark, 'cleaning_rules')}/all_lines")
+    return save_rules(rules, f"{run_dir(spark, 'cleaning_rules')}/all_lines")
 
 
 def history_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -142,7 +142,7 @@ def history_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def fit_history_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rules fitted on the history lines, stored for reuse by later batches and streams."""
     history, _ = history_split(load_orders(spark, tables_dir))
-    return save_rules(fit_rules_on(history), f"{output_dir(spark, 'cleaning_rules')}/history")
+    return save_rules(fit_rules_on(history), f"{run_dir(spark, 'cleaning_rules')}/history")
 
 
 def apply_cleaning_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +156,7 @@ def cleaned_lines(spark: SparkSession, tables_dir: str, store_rules: bool = Fals
     """Order lines cleaned with rules fitted on all lines, without category names."""
     raw = reused(spread(load_orders(spark, tables_dir)))
     rules = fit_rules_on(raw)
-    rules = save_rules(rules, f"{output_dir(spark, 'cleaning_rules')}/all_lines") if store_rules else checkpointed(rules)
+    rules = save_rules(rules, f"{run_dir(spark, 'cleaning_rules')}/all_lines") if store_rules else checkpointed(rules)
     return apply_cleaning_rules(raw, rules).select(*CLEAN_COLUMNS)
 
 
@@ -213,14 +213,14 @@ def sales_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     raw = load_orders(spark, tables_dir)
     clean = reused(cleaned_lines(spark, tables_dir, store_rules=True))
-    out = output_dir(spark, "sales_cleaning")
+    out = run_dir(spark, "sales_cleaning")
     summary = category_summary_of(clean)
     pivot = category_region_pivot_of(clean)
     audit = audit_of(raw, clean)
     run_concurrently([
-        lambda: summary.write.mode("overwrite").parquet(f"{out}/category_summary"),
-        lambda: pivot.write.mode("overwrite").parquet(f"{out}/category_region_pivot"),
-        lambda: audit.write.mode("overwrite").parquet(f"{out}/audit"),
+        lambda: summary.write.parquet(f"{out}/category_summary"),
+        lambda: pivot.write.parquet(f"{out}/category_region_pivot"),
+        lambda: audit.write.parquet(f"{out}/audit"),
     ])
     return enrich(clean, load_categories(spark, tables_dir))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import normalize_text
 from ledgerline.operators.records import Field, validate
-from ledgerline.session import checkpointed, output_dir, read_table, spread
+from ledgerline.session import checkpointed, read_table, run_dir, spread
 
 PRODUCT_FIELDS = (
     Field("id", "int"),
@@ -66,9 +66,9 @@ def fetch_outcomes(log: DataFrame) -> DataFrame:
 def fetch_collector(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch outcome per product; products failing every attempt become dead letters."""
     outcomes = checkpointed(fetch_outcomes(load_fetch_log(spark, tables_dir)))
-    out = output_dir(spark, "fetch_collector")
-    outcomes.where(~F.col("ok")).select(F.col("product_id").alias("id"), "error").write.mode("overwrite").json(f"{out}/dead_letters")
-    outcomes.where("ok").select("product_id", "attempts", "body").write.mode("overwrite").parquet(f"{out}/collected")
+    out = run_dir(spark, "fetch_collector")
+    outcomes.where(~F.col("ok")).select(F.col("product_id").alias("id"), "error").write.json(f"{out}/dead_letters")
+    outcomes.where("ok").select("product_id", "attempts", "body").write.parquet(f"{out}/collected")
     return outcomes.select("product_id", "ok", "attempts", "error")
 
 
@@ -93,7 +93,7 @@ def valid_products(validated: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    df.write.options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -106,12 +106,12 @@ def product_etl_run(log: DataFrame, out: str) -> DataFrame:
     outcomes = checkpointed(fetch_outcomes(log))
     validated = checkpointed(validate_products(outcomes))
     valid = valid_products(validated)
-    outcomes.where(~F.col("ok")).select(F.col("product_id").alias("id"), "error").write.mode("overwrite").json(f"{out}/dead_letters")
+    outcomes.where(~F.col("ok")).select(F.col("product_id").alias("id"), "error").write.json(f"{out}/dead_letters")
     validated.where(~F.col("is_valid")).select(
         "product_id", F.to_json(F.col("record")).alias("raw_record"), "errors"
-    ).write.mode("overwrite").json(f"{out}/rejects")
+    ).write.json(f"{out}/rejects")
     write_csv(valid, f"{out}/products_csv")
-    valid.write.mode("overwrite").parquet(f"{out}/products_parquet")
+    valid.write.parquet(f"{out}/products_parquet")
     saved = spark.read.parquet(f"{out}/products_parquet")
     counts = outcomes.agg(
         F.count(F.lit(1)).alias("products"), F.count(F.when(F.col("ok"), 1)).alias("collected"),
@@ -130,7 +130,7 @@ def product_etl_run(log: DataFrame, out: str) -> DataFrame:
 
 def product_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products extracted from the fetch log, validated and loaded to CSV and Parquet."""
-    return product_etl_run(load_fetch_log(spark, tables_dir), output_dir(spark, "product_etl"))
+    return product_etl_run(load_fetch_log(spark, tables_dir), run_dir(spark, "product_etl"))
 
 
 def row_checksum(df: DataFrame, cols: list[str]) -> tuple[int, int]:
@@ -140,7 +140,7 @@ def row_checksum(df: DataFrame, cols: list[str]) -> tuple[int, int]:
 
 
 def csv_roundtrip(df: DataFrame, path: str, schema: str = PRODUCT_SCHEMA) -> DataFrame:
-    """Writes ``df`` as headed CSV (overwriting), reads it back with inferred types and
+    """Writes ``df`` as headed CSV to a new folder, reads it back with inferred types and
     fails unless the rows read back equal the rows written: the same count and the same
     multiset of row hashes, which also requires the same column types."""
     spark = df.sparkSession
@@ -158,7 +158,7 @@ def csv_sink_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid products written as CSV with a header and read back unchanged."""
     outcomes = fetch_outcomes(load_fetch_log(spark, tables_dir))
     valid = checkpointed(valid_products(validate_products(outcomes)))
-    return csv_roundtrip(valid, f"{output_dir(spark, 'csv_sink_roundtrip')}/products_csv")
+    return csv_roundtrip(valid, f"{run_dir(spark, 'csv_sink_roundtrip')}/products_csv")
 
 
 def normalize_categories(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from ledgerline.plans.retail import (
     load_retail,
     outlier_filtered,
 )
-from ledgerline.session import checkpointed, output_dir, reused
+from ledgerline.session import checkpointed, reused, run_dir
 
 PREDICTION_TOLERANCE = 1e-6
 
@@ -42,7 +42,7 @@ def train_amount_regression(kept: DataFrame, model_path: str) -> DataFrame:
     # Row ids of a checkpointed table are stable, so both models see the same rows.
     test = checkpointed(split.where(F.col("split") == "test").drop("split").withColumn("_rid", F.monotonically_increasing_id()))
     model = fit_amount_model(train)
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     reloaded = PipelineModel.load(model_path)
     pred = checkpointed(model.transform(test).select("_rid", "amount", "prediction"))
     again = reloaded.transform(test).select("_rid", F.col("prediction").alias("_again"))
@@ -56,7 +56,7 @@ def train_amount_regression(kept: DataFrame, model_path: str) -> DataFrame:
 def amount_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boosted-tree regression of amount after the outlier filter, with test metrics."""
     kept = outlier_filtered(load_retail(spark, tables_dir))
-    return train_amount_regression(kept, f"{output_dir(spark, 'amount_regression')}/model")
+    return train_amount_regression(kept, f"{run_dir(spark, 'amount_regression')}/model")
 
 
 def sales_eda_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def sales_eda_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns rows ``section, name, value``.
     """
     df = load_retail(spark, tables_dir)
-    out = output_dir(spark, "sales_eda_model")
+    out = run_dir(spark, "sales_eda_model")
     bounds = checkpointed(single_column_bounds(df, "amount"))
     # The filter is a broadcast of one row over the scan; the kept rows feed nine tables,
     # so they are kept for the duration of the job.
@@ -76,18 +76,18 @@ def sales_eda_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("amount").isNotNull() & (F.col("amount") >= F.col("low")) & (F.col("amount") <= F.col("high")))
         .drop("low", "high")
     )
-    equal_width_histogram(kept, "amount", 30).write.mode("overwrite").parquet(f"{out}/histogram")
-    gaussian_kde(kept, "amount", 200, 30).write.mode("overwrite").parquet(f"{out}/kde")
-    box_stats(kept, "amount", "category").write.mode("overwrite").parquet(f"{out}/category_box")
-    correlation_matrix(kept, NUMERIC_COLUMNS).write.mode("overwrite").parquet(f"{out}/correlation")
+    equal_width_histogram(kept, "amount", 30).write.parquet(f"{out}/histogram")
+    gaussian_kde(kept, "amount", 200, 30).write.parquet(f"{out}/kde")
+    box_stats(kept, "amount", "category").write.parquet(f"{out}/category_box")
+    correlation_matrix(kept, NUMERIC_COLUMNS).write.parquet(f"{out}/correlation")
     dated = kept.select(iso_date_or_null(F.col("order_date")).alias("_d"), "amount")
-    monthly_totals(dated, "_d", "amount").write.mode("overwrite").parquet(f"{out}/monthly")
-    dense_crosstab(kept, "region", "category").write.mode("overwrite").parquet(f"{out}/crosstab")
+    monthly_totals(dated, "_d", "amount").write.parquet(f"{out}/monthly")
+    dense_crosstab(kept, "region", "category").write.parquet(f"{out}/crosstab")
     labelled = kept.select(
         F.coalesce(F.col("region"), F.lit(UNKNOWN_LABEL)).alias("region"),
         F.coalesce(F.col("category"), F.lit(UNKNOWN_LABEL)).alias("category"), "amount",
     )
-    group_sales(labelled).write.mode("overwrite").parquet(f"{out}/labelled_sales")
+    group_sales(labelled).write.parquet(f"{out}/labelled_sales")
 
     t = welch_t_test(kept, "amount", F.col("region") == SEOUL, F.col("region") == BUSAN)
     chi = chi_square_independence(kept, "region", "category")

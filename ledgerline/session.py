@@ -30,8 +30,9 @@ def shared_dir(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, job: str) -> str:
     """Stable output folder of a job under the shared folder.
 
-    ``ledgerline.output.dir`` overrides the location. Jobs that overwrite their output
-    write here, so a rerun replaces the earlier result.
+    ``ledgerline.output.dir`` overrides the location. Append-only tables (report
+    snapshots) live here; everything else a job writes goes to a fresh ``run_dir``, so no
+    job ever overwrites or removes an earlier output.
     """
     base = spark.conf.get("ledgerline.output.dir", None) or f"{shared_dir(spark)}/outputs"
     return f"{base.rstrip('/')}/{job}"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans.events import event_type_aggregate
 from ledgerline.session import run_dir
-from ledgerline.streaming.runner import overwrite_each_batch, run_available
+from ledgerline.streaming.runner import complete_result_sink, latest_complete_result, run_available, seed_result
 
 
 def run_event_type_stream(
@@ -21,8 +21,8 @@ def run_event_type_stream(
     """Streams the event files under ``source`` into running counts and means.
 
     No watermark is set, so late rows are never dropped; the state is one count, sum and
-    value count per reported type. The complete result replaces ``result`` after each
-    trigger, and restarts continue from the checkpoint.
+    value count per reported type. The complete result of each trigger is stored under
+    ``result`` (the newest is returned), and restarts continue from the checkpoint.
     """
     schema = spark.read.option("pathGlobFilter", file_glob or "*").parquet(source).schema
     reader = spark.readStream.schema(schema)
@@ -31,13 +31,15 @@ def run_event_type_stream(
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     events = reader.parquet(source)
+    stats = event_type_aggregate(events)
+    seed_result(spark, result, stats.schema)
     writer = (
-        event_type_aggregate(events).writeStream.outputMode("complete")
+        stats.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(overwrite_each_batch(result))
+        .foreachBatch(complete_result_sink(result))
     )
     run_available(writer)
-    return spark.read.parquet(result).select("event_type", "cnt", "avg").orderBy(F.col("cnt").desc(), "event_type")
+    return latest_complete_result(spark, result).select("event_type", "cnt", "avg").orderBy(F.col("cnt").desc(), "event_type")
 
 
 def event_type_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans.logs import LOG_SCHEMA
 from ledgerline.session import run_dir
-from ledgerline.streaming.runner import overwrite_each_batch, run_available
+from ledgerline.streaming.runner import complete_result_sink, latest_complete_result, run_available, seed_result
 
 
 def status_counts(logs: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def run_status_counts(
 
     The running counts live in the checkpointed state store (one entry per status), so a
     stop and restart continues without recounting or losing rows. After each trigger the
-    complete result replaces ``result``; the final table is returned.
+    complete result is stored under ``result``; the newest one is returned.
     """
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
@@ -36,13 +36,15 @@ def run_status_counts(
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     logs = reader.parquet(source).select("timestamp", "ip", "path", "status")
+    counts = status_counts(logs)
+    seed_result(spark, result, counts.schema)
     writer = (
-        status_counts(logs).writeStream.outputMode("complete")
+        counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(overwrite_each_batch(result))
+        .foreachBatch(complete_result_sink(result))
     )
     run_available(writer)
-    return spark.read.parquet(result).select("status", "lines")
+    return latest_complete_result(spark, result).select("status", "lines")
 
 
 def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
