@@ -180,7 +180,7 @@ def log_path_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     per = keyed.groupBy("page").agg(
         F.count(F.lit(1)).alias("lines"), F.array_sort(F.collect_set("path")).alias("spellings")
     )
-    return per.where(F.size("spellings") > 1).select("page", F.size("spellings").alias("variants"), "spellings", "lines")
+    return per.where(F.size("spellings") > 1).select("page", F.size("spellings").cast("long").alias("variants"), "spellings", "lines")
 
 
 LOG_PATH_VARIANTS_SQL = """
