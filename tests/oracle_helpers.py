@@ -8,6 +8,13 @@ import os
 import duckdb
 
 
+# DuckDB result types and the Spark types that stand for them.
+SPARK_TYPE_OF = {
+    "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "BOOLEAN": "boolean",
+    "DATE": "date", "TIMESTAMP": "timestamp_ntz", "VARCHAR[]": "array<string>", "INTEGER[]": "array<int>",
+}
+
+
 def duckdb_result(tables_dir: str, sql: str):
     con = duckdb.connect()
     for f in os.listdir(tables_dir):
@@ -15,8 +22,8 @@ def duckdb_result(tables_dir: str, sql: str):
             name = f[: -len(".parquet")]
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, f)}')")
     rel = con.sql(sql)
-    cols = rel.columns
-    return cols, [tuple(r) for r in rel.fetchall()]
+    types = [SPARK_TYPE_OF.get(str(t), str(t)) for t in rel.types]
+    return list(zip(rel.columns, types)), [tuple(r) for r in rel.fetchall()]
 
 
 def _norm(v):
@@ -57,7 +64,8 @@ def _close(a, b, rel=1e-6, abs_=1e-6):
 def assert_same(spark_df, tables_dir: str, sql: str, rel: float = 1e-6):
     cols, expected = duckdb_result(tables_dir, sql)
     got_rows = spark_df.collect()
-    assert list(spark_df.columns) == list(cols), (spark_df.columns, cols)
+    got_cols = [(f.name, f.dataType.simpleString()) for f in spark_df.schema.fields]
+    assert got_cols == cols, (got_cols, cols)
     got = sorted([tuple(_norm(v) for v in r) for r in got_rows], key=_key)
     exp = sorted([tuple(_norm(v) for v in r) for r in expected], key=_key)
     assert len(got) == len(exp), (len(got), len(exp))
