@@ -354,3 +354,17 @@ CORRELATION_MATRIX_SQL = _KEPT_SQL + " UNION ALL ".join(
         FROM kept"""
     for a in NUMERIC_COLUMNS for b in NUMERIC_COLUMNS
 )
+
+
+AMOUNT_KDE_SQL = _KEPT_SQL + """,
+v AS (SELECT amount AS x FROM kept WHERE amount IS NOT NULL),
+st AS (SELECT COUNT(*) AS n, MIN(x) AS lo, MAX(x) AS hi, STDDEV_SAMP(x) AS s FROM v),
+p AS (SELECT i::INTEGER AS point,
+             CASE WHEN i = 199 THEN hi ELSE lo + i * (hi - lo) / 199.0 END AS px,
+             n, lo, hi, s * pow(n, -0.2) AS h
+      FROM range(0, 200) t(i), st WHERE n >= 2 AND s > 0),
+d AS (SELECT point, SUM(exp(-0.5 * ((px - x) / h) * ((px - x) / h))) AS k FROM p, v GROUP BY point)
+SELECT p.point, p.px AS x, d.k / (p.n * p.h * sqrt(2 * pi())) AS density,
+       d.k / (p.n * p.h * sqrt(2 * pi())) * p.n * (p.hi - p.lo) / 30 AS scaled
+FROM p JOIN d USING (point) ORDER BY p.point
+"""

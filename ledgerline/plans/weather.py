@@ -126,3 +126,21 @@ SELECT payload_id, location_id,
        fc.hourly.temperature_2m[i] AS temperature_c, fc.hourly.precipitation_probability[i] AS precipitation_probability
 FROM h
 """
+
+
+WEATHER_DAILY_SUMMARY_SQL = """
+WITH w AS (SELECT payload_id, location_id, collected_at,
+                  json_transform(forecast_json, '{"hourly": {"time": ["VARCHAR"], "temperature_2m": ["DOUBLE"],
+                                                   "precipitation_probability": ["INTEGER"]}}') AS fc
+           FROM weather_payloads WHERE json_valid(forecast_json)),
+h AS (SELECT w.*, generate_subscripts(fc.hourly.time, 1) AS i FROM w WHERE fc.hourly.time IS NOT NULL),
+r AS (SELECT location_id, strptime(fc.hourly.time[i], '%Y-%m-%dT%H:%M') AS forecast_time,
+             collected_at, payload_id, fc.hourly.temperature_2m[i] AS t, fc.hourly.precipitation_probability[i] AS p FROM h),
+latest AS (SELECT location_id, forecast_time, arg_max(t, (collected_at, payload_id)) AS t,
+                  arg_max(p, (collected_at, payload_id)) AS p
+           FROM r GROUP BY location_id, forecast_time)
+SELECT location_id, forecast_time::DATE AS forecast_date, COUNT(*) AS hours, MIN(t) AS temp_min, MAX(t) AS temp_max,
+       AVG(t) AS temp_mean,
+       CASE WHEN COUNT(p) = 0 THEN NULL ELSE (COUNT(*) FILTER (WHERE p >= 50))::DOUBLE / COUNT(p) END AS wet_hour_share
+FROM latest GROUP BY location_id, forecast_time::DATE
+"""
