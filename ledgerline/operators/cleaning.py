@@ -23,6 +23,7 @@ from ledgerline.operators.quantiles import exact_quantiles
 from ledgerline.session import checkpointed
 
 RULES_SCHEMA = "rule string, target string, value double"
+# Label given to a missing region.
 UNKNOWN_REGION = "Unknown"
 # Clipped unit prices above this amount are flagged.
 HIGH_PRICE_THRESHOLD = 100_000

@@ -22,6 +22,8 @@ from ledgerline.session import read_table
 # Churn label texts, after trimming and lower-casing, that mean churned (1) or retained (0).
 POSITIVE_LABELS = ["yes", "true", "1"]
 NEGATIVE_LABELS = ["no", "false", "0"]
+# The label column, identifier names dropped from the features (any case), and the
+# seeded 80/20 split.
 LABEL_COLUMN = "churn"
 ID_COLUMN_NAMES = ["customerid", "customer_id"]
 SPLIT_SEED = 42

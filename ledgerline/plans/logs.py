@@ -16,6 +16,7 @@ from ledgerline.session import read_table
 
 LOG_FIELDS = ["timestamp", "ip", "path", "status"]
 LOG_SCHEMA = StructType([StructField(c, StringType()) for c in LOG_FIELDS])
+# Length of the path and client rankings.
 TOP_N = 5
 
 

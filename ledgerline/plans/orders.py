@@ -25,6 +25,7 @@ from ledgerline.session import checkpointed, read_table, reused, run_concurrentl
 
 RAW_COLUMNS = ["order_id", "order_date", "region", "category", "quantity", "unit_price", "discount"]
 CLEAN_COLUMNS = ["order_id", "order_date", "region", "category", "quantity", "unit_price", "discount", "sales", "flag"]
+# Lines dated in this range form the history that later lines are cleaned with.
 HISTORY_START = "2025-01-01"
 HISTORY_END = "2025-06-30"
 

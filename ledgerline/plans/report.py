@@ -28,6 +28,8 @@ from ledgerline.plans.churn import churn_charge_box_of, load_telco
 from ledgerline.plans.orders import load_orders
 from ledgerline.session import checkpointed, output_dir, reused, spread
 
+# Columns the report needs from the order lines and from the subscriber export, and the
+# number of categories ranked.
 REPORT_COLUMNS = ["order_id", "category", "quantity", "unit_price", "discount"]
 CHURN_COLUMNS = ["churn", "monthly_charges", "contract"]
 TOP_N = 10
