@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.quantiles import LINEAR, exact_quantiles
+from ledgerline.operators.scalars import one_row
 
 
 def long_form(df: DataFrame, columns: Sequence[str], name_col: str = "column_name", value_col: str = "value") -> DataFrame:
@@ -55,16 +56,19 @@ def single_column_bounds(df: DataFrame, column: str, k: float = 1.5, method: str
 def iqr_filter(df: DataFrame, column: str, k: float = 1.5, method: str = LINEAR) -> DataFrame:
     """Keeps rows whose ``column`` lies within the IQR bounds, both ends inclusive.
 
-    Rows with a null value are dropped. The bounds are a one-row aggregate, joined to
-    every row by a broadcast of that single row.
+    Rows with a null value are dropped. The two bounds are computed first and enter the
+    plan as literals, so the range filter is pushed into the Parquet scan.
     """
-    bounds = single_column_bounds(df, column, k, method)
+    b = one_row(single_column_bounds(df, column, k, method))
+    return keep_between(df, column, b["low"], b["high"])
+
+
+def keep_between(df: DataFrame, column: str, low, high) -> DataFrame:
+    """Rows with ``low <= column <= high``; no rows when a bound is null."""
     v = F.col(column)
-    return (
-        df.crossJoin(F.broadcast(bounds))
-        .where(v.isNotNull() & (v >= F.col("low")) & (v <= F.col("high")))
-        .drop("low", "high")
-    )
+    if low is None or high is None:
+        return df.where(F.lit(False))
+    return df.where(v.isNotNull() & (v >= F.lit(low)) & (v <= F.lit(high)))
 
 
 def clip(value: Column, low: Column, high: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.distributions import chi2_p, t_two_sided_p
 from ledgerline.operators.aggregates import dense_crosstab
 from ledgerline.operators.quantiles import exact_quantiles
+from ledgerline.operators.scalars import lit_double, one_row
 from ledgerline.session import checkpointed
 
 
@@ -58,24 +59,22 @@ def chi_square_independence(df: DataFrame, row_col: str, col_col: str, alpha: fl
     fails unless both columns have at least 2 values. Columns: ``chi2, dof, p_value,
     significant``.
     """
-    table = dense_crosstab(df, row_col, col_col, "_o")
-    table = checkpointed(table)
+    table = checkpointed(dense_crosstab(df, row_col, col_col, "_o"))
+    shape = one_row(table.agg(
+        F.count_distinct(row_col).alias("nr"), F.count_distinct(col_col).alias("nc"), F.sum("_o").alias("n")
+    ))
+    if shape["nr"] < 2 or shape["nc"] < 2:
+        raise ValueError(
+            f"chi-square test needs at least 2 values on each side, got {shape['nr']} x {shape['nc']}"
+        )
     row_tot = table.groupBy(row_col).agg(F.sum("_o").alias("_r"))
     col_tot = table.groupBy(col_col).agg(F.sum("_o").alias("_c"))
-    shape = table.agg(
-        F.count_distinct(row_col).alias("_nr"), F.count_distinct(col_col).alias("_nc"), F.sum("_o").alias("_n")
-    )
-    cells = table.join(row_tot, row_col).join(col_tot, col_col).crossJoin(F.broadcast(shape))
-    e = F.col("_r") * F.col("_c") / F.col("_n")
-    dof = (F.col("_nr") - 1) * (F.col("_nc") - 1)
+    dof = (shape["nr"] - 1) * (shape["nc"] - 1)
+    cells = table.join(row_tot, row_col).join(col_tot, col_col)
+    e = F.col("_r") * F.col("_c") / F.lit(float(shape["n"]))
     diff = F.abs(F.col("_o") - e)
-    d = F.when(dof == 1, F.greatest(diff - 0.5, F.lit(0.0))).otherwise(diff)
-    stat = cells.agg(F.sum(d * d / e).alias("chi2"), F.first(dof).alias("dof"))
-    stat = shape.crossJoin(stat).select(
-        F.when((F.col("_nr") < 2) | (F.col("_nc") < 2),
-               F.raise_error(F.lit("chi-square test needs at least 2 values on each side"))).otherwise(F.col("chi2")).alias("chi2"),
-        F.col("dof").cast("long").alias("dof"),
-    )
+    d = F.greatest(diff - 0.5, F.lit(0.0)) if dof == 1 else diff
+    stat = cells.agg(F.sum(d * d / e).alias("chi2")).select("chi2", F.lit(dof).cast("long").alias("dof"))
     stat = stat.withColumn("p_value", chi2_p(F.col("chi2"), F.col("dof")))
     return stat.select("chi2", "dof", "p_value", (F.col("p_value") < F.lit(alpha)).alias("significant"))
 
@@ -113,26 +112,30 @@ def equal_width_histogram(values: DataFrame, value_col: str, bins: int = 30) ->
     """Counts in ``bins`` equal-width bins over [min, max]; the last bin includes max.
 
     One row per bin, empty bins 0. When min = max there is one bin holding every value.
-    Columns: ``bin, lower, upper, count``.
+    The range is computed first and enters the binning as literals. Columns: ``bin,
+    lower, upper, count``.
     """
     v = F.col(value_col).cast("double")
     vals = values.select(v.alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
-    rng = vals.agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"), F.count(F.lit(1)).alias("_n"))
-    w = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
-    binned = vals.crossJoin(F.broadcast(rng)).select(
-        F.when(F.col("_hi") == F.col("_lo"), F.lit(1))
-        .otherwise(F.least(F.floor((F.col("_x") - F.col("_lo")) / w) + 1, F.lit(bins)))
-        .cast("int").alias("bin")
-    )
+    rng = one_row(vals.agg(F.min("_x").alias("lo"), F.max("_x").alias("hi"), F.count(F.lit(1)).alias("n")))
+    lo, hi, n = rng["lo"], rng["hi"], rng["n"]
+    spark = values.sparkSession
+    schema = "bin int, lower double, upper double, count long"
+    if n == 0:
+        return spark.createDataFrame([], schema)
+    if lo == hi:
+        return vals.agg(
+            F.lit(1).alias("bin"), lit_double(lo).alias("lower"), lit_double(hi).alias("upper"),
+            F.count(F.lit(1)).alias("count"),
+        )
+    w = (hi - lo) / bins
+    binned = vals.select(F.least(F.floor((F.col("_x") - F.lit(lo)) / F.lit(w)) + 1, F.lit(bins)).cast("int").alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("_cnt"))
-    grid = values.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    grid = grid.crossJoin(F.broadcast(rng)).where(
-        F.col("_n") > 0
-    ).where((F.col("_hi") > F.col("_lo")) | (F.col("bin") == 1))
+    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return grid.join(counts, "bin", "left").select(
         "bin",
-        F.when(F.col("_hi") == F.col("_lo"), F.col("_lo")).otherwise(F.col("_lo") + (F.col("bin") - 1) * w).alias("lower"),
-        F.when(F.col("_hi") == F.col("_lo"), F.col("_hi")).otherwise(F.col("_lo") + F.col("bin") * w).alias("upper"),
+        (F.lit(lo) + (F.col("bin") - 1) * F.lit(w)).alias("lower"),
+        (F.lit(lo) + F.col("bin") * F.lit(w)).alias("upper"),
         F.coalesce(F.col("_cnt"), F.lit(0)).cast("long").alias("count"),
     ).orderBy("bin")
 
@@ -141,38 +144,36 @@ def gaussian_kde(values: DataFrame, value_col: str, points: int = 200, bins: int
     """Gaussian kernel density at ``points`` evenly spaced x from min to max.
 
     Bandwidth ``h = s * n^(-1/5)`` with the sample deviation s. Repeated values are
-    collapsed to weights first; each weighted value is paired with the small evaluation
-    grid (a broadcast of ``points`` rows) and the kernel sums are partial aggregates per
-    point. ``scaled = density * n * (max - min) / bins``, comparable with histogram
-    counts. No rows when n < 2 or s = 0. Columns: ``point, x, density, scaled``.
+    collapsed to weights first; each weighted value then contributes to every grid point
+    through an array it generates itself, and the per-point sums are partial aggregates,
+    so the work is linear in the distinct values. ``scaled = density * n * (max - min) /
+    bins``, comparable with histogram counts. No rows when n < 2 or s = 0. Columns:
+    ``point, x, density, scaled``.
     """
     v = F.col(value_col).cast("double")
     vals = values.select(v.alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
-    st = vals.agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi"), F.stddev_samp("_x").alias("_s")
-    ).where((F.col("_n") >= 2) & (F.col("_s") > 0))
-    st = st.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
-    grid = values.sparkSession.range(0, points).select(F.col("id").cast("int").alias("point")).crossJoin(F.broadcast(st))
-    grid = grid.withColumn(
-        "x",
-        F.when(F.col("point") == points - 1, F.col("_hi")).otherwise(
-            F.col("_lo") + F.col("point") * (F.col("_hi") - F.col("_lo")) / F.lit(points - 1)
-        ),
-    ).select("point", "x", "_n", "_h", "_lo", "_hi")
+    st = one_row(vals.agg(
+        F.count(F.lit(1)).alias("n"), F.min("_x").alias("lo"), F.max("_x").alias("hi"), F.stddev_samp("_x").alias("s")
+    ))
+    spark = values.sparkSession
+    if st["n"] < 2 or not st["s"]:
+        return spark.createDataFrame([], "point int, x double, density double, scaled double")
+    n, lo, hi = st["n"], st["lo"], st["hi"]
+    h = st["s"] * n ** -0.2
+    step = (hi - lo) / (points - 1)
+    xs = [lo + j * step for j in range(points - 1)] + [hi]
+    grid = F.array(*[F.lit(x) for x in xs])
     weighted = vals.groupBy("_x").agg(F.count(F.lit(1)).alias("_w"))
-    z = (F.col("x") - F.col("_x")) / F.col("_h")
-    sums = (
-        weighted.crossJoin(F.broadcast(grid))
-        .groupBy("point")
-        .agg(F.sum(F.col("_w") * F.exp(-0.5 * z * z)).alias("_k"))
-    )
-    norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
-    out = grid.join(sums, "point").select(
-        "point", "x", (F.col("_k") / norm).alias("density"), "_n", "_lo", "_hi"
-    )
-    return out.select(
-        "point", "x", "density",
-        (F.col("density") * F.col("_n") * (F.col("_hi") - F.col("_lo")) / F.lit(bins)).alias("scaled"),
+    kernels = weighted.select(F.posexplode(F.transform(
+        grid, lambda g: F.col("_w") * F.exp(F.lit(-0.5) * ((g - F.col("_x")) / F.lit(h)) * ((g - F.col("_x")) / F.lit(h)))
+    )).alias("point", "_k"))
+    sums = kernels.groupBy("point").agg(F.sum("_k").alias("_k"))
+    norm = n * h * math.sqrt(2 * math.pi)
+    return sums.select(
+        F.col("point").cast("int").alias("point"),
+        F.element_at(grid, F.col("point") + 1).alias("x"),
+        (F.col("_k") / F.lit(norm)).alias("density"),
+        (F.col("_k") / F.lit(norm) * F.lit(n * (hi - lo) / bins)).alias("scaled"),
     ).orderBy("point")
 
 
