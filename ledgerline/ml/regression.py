@@ -45,7 +45,7 @@ def fit_amount_model(train: DataFrame) -> PipelineModel:
     return regression_pipeline().fit(train)
 
 
-def holdout_metrics(predictions: DataFrame, n_train_rows: DataFrame, label_col: str = "amount") -> DataFrame:
+def holdout_metrics(predictions: DataFrame, n_train: int, label_col: str = "amount") -> DataFrame:
     """``n_train, n_test, r2, rmse, mae`` of the test predictions in one aggregate."""
     err = F.col(label_col) - F.col("prediction")
     m = predictions.agg(
@@ -53,8 +53,8 @@ def holdout_metrics(predictions: DataFrame, n_train_rows: DataFrame, label_col:
         F.var_pop(label_col).alias("_vp"),
     )
     sst = F.col("_vp") * F.col("n_test")
-    return m.crossJoin(n_train_rows).select(
-        "n_train", "n_test",
+    return m.select(
+        F.lit(n_train).cast("long").alias("n_train"), "n_test",
         F.when(sst != 0, F.lit(1.0) - F.col("_sse") / sst).alias("r2"),
         F.sqrt(F.col("_sse") / F.col("n_test")).alias("rmse"),
         (F.col("_sae") / F.col("n_test")).alias("mae"),

@@ -20,6 +20,7 @@ from ledgerline.functions.parse import iso_date_or_null, price_or_null
 from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.operators.outliers import clip, iqr_bounds
 from ledgerline.operators.quantiles import exact_quantiles
+from ledgerline.operators.scalars import lit_double, one_row
 from ledgerline.session import checkpointed
 
 RULES_SCHEMA = "rule string, target string, value double"
@@ -47,27 +48,30 @@ def overall_median(lines: DataFrame, price_col: str = "unit_price") -> DataFrame
     return exact_quantiles(lines, price_col, [0.5], ["median"]).select("median")
 
 
-def fill_prices(lines: DataFrame, medians: DataFrame, fallback: DataFrame) -> DataFrame:
+def fill_prices(lines: DataFrame, medians: DataFrame, fallback: float | None) -> DataFrame:
     """Fills null ``unit_price`` with its category median, else the fallback.
 
     ``medians`` has ``category, median`` (null categories never match); ``fallback`` is
-    one row with ``fallback``. Adds ``_filled_from`` ('category', 'fallback' or null).
+    the overall median (a number or None). Adds ``_filled_from`` ('category',
+    'fallback' or null).
     """
     m = medians.where(F.col("category").isNotNull()).select("category", F.col("median").alias("_cat_median"))
-    joined = lines.join(broadcast_if_small(m), on="category", how="left").crossJoin(F.broadcast(fallback))
+    joined = lines.join(broadcast_if_small(m), on="category", how="left")
     price = F.col("unit_price")
+    fb = lit_double(fallback)
     return joined.withColumns({
         "_filled_from": F.when(price.isNull() & F.col("_cat_median").isNotNull(), F.lit("category"))
-        .when(price.isNull() & F.col("fallback").isNotNull(), F.lit("fallback")),
-        "unit_price": F.coalesce(price, F.col("_cat_median"), F.col("fallback")),
-    }).drop("_cat_median", "fallback")
+        .when(price.isNull() & fb.isNotNull(), F.lit("fallback")),
+        "unit_price": F.coalesce(price, F.col("_cat_median"), fb),
+    }).drop("_cat_median")
 
 
-def medians_with_fallback(lines: DataFrame, price_col: str = "unit_price") -> tuple[DataFrame, DataFrame]:
+def medians_with_fallback(lines: DataFrame, price_col: str = "unit_price") -> tuple[DataFrame, float | None]:
     """Category medians and the overall median from one quantile job.
 
     Each line is counted twice, once under its category and once under an overall
-    group, so both levels share a single pass over the data.
+    group, so both levels share a single pass over the data. Returns the category
+    medians table and the overall median.
     """
     levels = lines.select(
         F.explode(F.array(
@@ -77,7 +81,7 @@ def medians_with_fallback(lines: DataFrame, price_col: str = "unit_price") -> tu
     ).select("_l.*")
     med = checkpointed(exact_quantiles(levels, "_p", [0.5], ["median"], ["_overall", "category"]))
     medians = med.where(~F.col("_overall")).select("category", "n", "median")
-    fallback = med.where(F.col("_overall")).select(F.col("median").alias("fallback"))
+    fallback = one_row(med.where(F.col("_overall")).select("median"))["median"]
     return medians, fallback
 
 
@@ -86,10 +90,11 @@ def fit_cleaning_rules(lines: DataFrame) -> DataFrame:
     medians, fallback = medians_with_fallback(lines)
     filled = fill_prices(lines.select("category", "unit_price", "quantity"), medians, fallback)
     bounds = iqr_bounds(filled, ["unit_price", "quantity"])
+    fallback_row = lines.sparkSession.createDataFrame([("price_fallback", "unit_price", fallback)], RULES_SCHEMA)
     return (
         medians.where(F.col("category").isNotNull())
         .select(F.lit("price_median").alias("rule"), F.col("category").alias("target"), F.col("median").alias("value"))
-        .unionByName(fallback.select(F.lit("price_fallback").alias("rule"), F.lit("unit_price").alias("target"), F.col("fallback").alias("value")))
+        .unionByName(fallback_row)
         .unionByName(bounds.select(F.lit("bound_low").alias("rule"), F.col("column_name").alias("target"), F.col("low").alias("value")))
         .unionByName(bounds.select(F.lit("bound_high").alias("rule"), F.col("column_name").alias("target"), F.col("high").alias("value")))
     )
@@ -105,17 +110,18 @@ def load_rules(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RULES_SCHEMA).parquet(path)
 
 
-def _scalars(rules: DataFrame) -> DataFrame:
+def _scalars(rules: DataFrame) -> dict:
+    """Fallback and bounds of a rules table, as numbers."""
     def pick(rule: str, target: str):
         return F.max(F.when((F.col("rule") == rule) & (F.col("target") == target), F.col("value")))
 
-    return rules.agg(
+    return one_row(rules.agg(
         pick("price_fallback", "unit_price").alias("fallback"),
-        pick("bound_low", "unit_price").alias("_p_lo"),
-        pick("bound_high", "unit_price").alias("_p_hi"),
-        pick("bound_low", "quantity").alias("_q_lo"),
-        pick("bound_high", "quantity").alias("_q_hi"),
-    )
+        pick("bound_low", "unit_price").alias("p_lo"),
+        pick("bound_high", "unit_price").alias("p_hi"),
+        pick("bound_low", "quantity").alias("q_lo"),
+        pick("bound_high", "quantity").alias("q_hi"),
+    ))
 
 
 def apply_cleaning_rules(raw: DataFrame, rules: DataFrame) -> DataFrame:
@@ -130,11 +136,10 @@ def apply_cleaning_rules(raw: DataFrame, rules: DataFrame) -> DataFrame:
     lines = parse_order_lines(raw)
     medians = rules.where(F.col("rule") == "price_median").select(F.col("target").alias("category"), F.col("value").alias("median"))
     scal = _scalars(rules)
-    filled = fill_prices(lines, medians, scal.select("fallback"))
-    with_bounds = filled.crossJoin(F.broadcast(scal.drop("fallback")))
-    qty = clip(F.col("quantity"), F.col("_q_lo"), F.col("_q_hi"))
-    price = clip(F.col("unit_price"), F.col("_p_lo"), F.col("_p_hi"))
-    out = with_bounds.select(
+    filled = fill_prices(lines, medians, scal["fallback"])
+    qty = clip(F.col("quantity"), lit_double(scal["q_lo"]), lit_double(scal["q_hi"]))
+    price = clip(F.col("unit_price"), lit_double(scal["p_lo"]), lit_double(scal["p_hi"]))
+    out = filled.select(
         "order_id", "order_date",
         F.coalesce(F.col("region"), F.lit(UNKNOWN_REGION)).alias("region"),
         "category", qty.alias("quantity"), price.alias("unit_price"), F.col("discount").cast("double").alias("discount"),

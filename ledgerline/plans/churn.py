@@ -17,7 +17,8 @@ from ledgerline.operators.aggregates import dictionary_codes
 from ledgerline.operators.outliers import long_form
 from ledgerline.operators.quantiles import exact_quantiles, running_totals
 from ledgerline.operators.stats import box_stats, chi_square_independence, welch_t_test
-from ledgerline.session import read_table
+from ledgerline.operators.scalars import one_row
+from ledgerline.session import checkpointed, read_table
 
 # Churn label texts, after trimming and lower-casing, that mean churned (1) or retained (0).
 POSITIVE_LABELS = ["yes", "true", "1"]
@@ -295,16 +296,15 @@ def one_hot_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     codes = dictionary_codes(t.select("contract"), ["contract"]).where(F.col("code") >= 0).select(
         F.col("value").alias("contract"), "code"
     )
-    width = codes.agg(F.count(F.lit(1)).alias("_k"))
-    j = per_raw.join(codes, "contract", "left").crossJoin(F.broadcast(width))
-    indicators = F.transform(
-        F.sequence(F.lit(0), F.col("_k") - 1), lambda i: F.when(i == F.col("code"), F.lit(1)).otherwise(F.lit(0))
-    )
-    return j.select(
-        "contract_raw", "contract",
-        F.when(F.col("_k") > 0, indicators).otherwise(F.array().cast("array<int>")).cast("array<int>").alias("indicators"),
-        "rows",
-    )
+    width = one_row(codes.agg(F.count(F.lit(1)).alias("k")))["k"]
+    j = per_raw.join(codes, "contract", "left")
+    if width == 0:
+        indicators = F.array().cast("array<int>")
+    else:
+        indicators = F.transform(
+            F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.when(i == F.col("code"), F.lit(1)).otherwise(F.lit(0))
+        )
+    return j.select("contract_raw", "contract", indicators.cast("array<int>").alias("indicators"), "rows")
 
 
 def balanced_class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,10 +314,11 @@ def balanced_class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def class_weights(df: DataFrame, label_col: str) -> DataFrame:
-    per = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("rows"))
-    tot = per.agg(F.sum("rows").alias("_N"), F.count(F.lit(1)).alias("_K"))
-    return per.crossJoin(F.broadcast(tot)).select(
-        F.col(label_col).cast("int").alias("label"), "rows", (F.col("_N") / (F.col("_K") * F.col("rows"))).alias("weight")
+    per = checkpointed(df.groupBy(label_col).agg(F.count(F.lit(1)).alias("rows")))
+    tot = one_row(per.agg(F.sum("rows").alias("n"), F.count(F.lit(1)).alias("k")))
+    return per.select(
+        F.col(label_col).cast("int").alias("label"), "rows",
+        (F.lit(float(tot["n"] or 0)) / (F.lit(tot["k"]) * F.col("rows"))).alias("weight"),
     )
 
 

@@ -22,6 +22,7 @@ from ledgerline.operators.aggregates import margin_values, spread_over
 from ledgerline.operators.joins import join_many_to_one
 from ledgerline.operators.outliers import iqr_bounds
 from ledgerline.operators.quantiles import exact_quantiles, join_on_groups
+from ledgerline.operators.scalars import lit_double
 from ledgerline.session import checkpointed, read_table, reused, run_concurrently, run_dir, spread
 
 RAW_COLUMNS = ["order_id", "order_date", "region", "category", "quantity", "unit_price", "discount"]
@@ -85,10 +86,11 @@ def impute_price_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     # A null category has no median of its own: its nulls take the fallback.
     j = join_on_groups(per_cat, medians.where(F.col("category").isNotNull()).select("category", "median"), ["category"], how="left")
     by_cat = F.col("median").isNotNull()
-    return j.crossJoin(F.broadcast(fallback)).select(
+    has_fallback = F.lit(fallback is not None)
+    return j.select(
         "category", F.col("median").alias("price_median"), "lines",
         F.when(by_cat, F.col("_nulls")).otherwise(F.lit(0)).cast("long").alias("from_category"),
-        F.when(~by_cat & F.col("fallback").isNotNull(), F.col("_nulls")).otherwise(F.lit(0)).cast("long").alias("from_fallback"),
+        F.when(~by_cat & has_fallback, F.col("_nulls")).otherwise(F.lit(0)).cast("long").alias("from_fallback"),
     )
 
 
@@ -97,29 +99,23 @@ def winsorize_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = load_orders(spark, tables_dir).select(
         F.col("quantity").cast("double").alias("quantity"), price_or_null(F.col("unit_price")).alias("unit_price")
     )
-    bounds = iqr_bounds(lines, ["quantity", "unit_price"])
-    counted = lines.agg(*[
+    cols = ["quantity", "unit_price"]
+    bounds = {r["column_name"]: (r["low"], r["high"]) for r in iqr_bounds(lines, cols).collect()}
+    counts = lines.agg(
         F.count(F.lit(1)).alias("_rows"),
-        *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"_nulls_{c}") for c in ["quantity", "unit_price"]],
-    ])
-    per = []
-    for c in ["quantity", "unit_price"]:
-        b = bounds.where(F.col("column_name") == c).select(F.col("low").alias(f"_lo_{c}"), F.col("high").alias(f"_hi_{c}"))
-        per.append(b)
-    moved = lines.crossJoin(F.broadcast(per[0])).crossJoin(F.broadcast(per[1])).agg(*[
-        x for c in ["quantity", "unit_price"] for x in (
-            F.count(F.when(F.col(c) < F.col(f"_lo_{c}"), 1)).alias(f"_raised_{c}"),
-            F.count(F.when(F.col(c) > F.col(f"_hi_{c}"), 1)).alias(f"_lowered_{c}"),
-        )
-    ])
-    one = moved.crossJoin(counted).crossJoin(per[0]).crossJoin(per[1])
-    return one.select(F.inline(F.array(*[
+        *[x for c in cols for x in (
+            F.count(F.when(F.col(c).isNull(), 1)).alias(f"_nulls_{c}"),
+            F.count(F.when(F.col(c) < lit_double(bounds[c][0]), 1)).alias(f"_raised_{c}"),
+            F.count(F.when(F.col(c) > lit_double(bounds[c][1]), 1)).alias(f"_lowered_{c}"),
+        )],
+    )
+    return counts.select(F.inline(F.array(*[
         F.struct(
-            F.lit(c).alias("column_name"), F.col(f"_lo_{c}").alias("low"), F.col(f"_hi_{c}").alias("high"),
+            F.lit(c).alias("column_name"), lit_double(bounds[c][0]).alias("low"), lit_double(bounds[c][1]).alias("high"),
             F.col(f"_raised_{c}").alias("raised"), F.col(f"_lowered_{c}").alias("lowered"),
             F.col(f"_nulls_{c}").alias("nulls"), F.col("_rows").alias("rows"),
         )
-        for c in ["quantity", "unit_price"]
+        for c in cols
     ])))
 
 

@@ -18,6 +18,7 @@ from ledgerline.functions.parse import price_or_null
 from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.operators.outliers import clip, iqr_bounds
 from ledgerline.operators.quantiles import exact_quantiles
+from ledgerline.operators.scalars import lit_double, one_row
 from ledgerline.operators.validation_rules import (
     enforce,
     missing_columns_report,
@@ -47,11 +48,11 @@ def impute_strict(raw: DataFrame) -> DataFrame:
     first = lines.join(broadcast_if_small(med), "category", "left").withColumn(
         "unit_price", F.coalesce(F.col("unit_price"), F.col("_cat_median"))
     ).drop("_cat_median")
-    overall = checkpointed(exact_quantiles(first, "unit_price", [0.5], ["_all_median"]).select("_all_median"))
-    return first.crossJoin(F.broadcast(overall)).withColumns({
-        "unit_price": F.coalesce(F.col("unit_price"), F.col("_all_median")),
+    overall = one_row(exact_quantiles(first, "unit_price", [0.5], ["m"]).select("m"))["m"]
+    return first.withColumns({
+        "unit_price": F.coalesce(F.col("unit_price"), lit_double(overall)),
         "discount": F.coalesce(F.col("discount").cast("double"), F.lit(0.0)),
-    }).drop("_all_median")
+    })
 
 
 def quality_rules_report(filled: DataFrame) -> DataFrame:
@@ -68,15 +69,11 @@ def clean_strict(raw: DataFrame) -> DataFrame:
     require_columns(raw, REPORT_COLUMNS, "raw_orders")
     filled = reused(impute_strict(spread(raw)))
     enforce(quality_rules_report(filled))
-    bounds = checkpointed(iqr_bounds(filled, ["quantity", "unit_price"]))
-    b = bounds.agg(*[
-        F.max(F.when(F.col("column_name") == c, F.col(side))).alias(f"_{side}_{c}")
-        for c in ["quantity", "unit_price"] for side in ["low", "high"]
-    ])
-    clipped = filled.crossJoin(F.broadcast(b)).select(
+    b = {r["column_name"]: (r["low"], r["high"]) for r in iqr_bounds(filled, ["quantity", "unit_price"]).collect()}
+    clipped = filled.select(
         "order_id", "region", "category",
-        clip(F.col("quantity"), F.col("_low_quantity"), F.col("_high_quantity")).alias("quantity"),
-        clip(F.col("unit_price"), F.col("_low_unit_price"), F.col("_high_unit_price")).alias("unit_price"),
+        clip(F.col("quantity"), lit_double(b["quantity"][0]), lit_double(b["quantity"][1])).alias("quantity"),
+        clip(F.col("unit_price"), lit_double(b["unit_price"][0]), lit_double(b["unit_price"][1])).alias("unit_price"),
         "discount",
     )
     return clipped.withColumn("amount", F.col("quantity") * F.col("unit_price") * (F.lit(1.0) - F.col("discount")))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.ml.regression import fit_amount_model, split_rows, holdout_metrics
-from ledgerline.operators.outliers import single_column_bounds
+from ledgerline.operators.outliers import keep_between, single_column_bounds
+from ledgerline.operators.scalars import one_row
 from ledgerline.operators.stats import (
     box_stats,
     chi_square_independence,
@@ -49,8 +50,7 @@ def train_amount_regression(kept: DataFrame, model_path: str) -> DataFrame:
     differs = pred.join(again, "_rid").where(F.abs(F.col("prediction") - F.col("_again")) > PREDICTION_TOLERANCE).count()
     if differs:
         raise RuntimeError(f"reloaded regression model predicts differently on {differs} rows")
-    n_train = train.agg(F.count(F.lit(1)).alias("n_train"))
-    return holdout_metrics(pred, n_train)
+    return holdout_metrics(pred, train.count())
 
 
 def amount_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,14 +68,9 @@ def sales_eda_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     df = load_retail(spark, tables_dir)
     out = run_dir(spark, "sales_eda_model")
-    bounds = checkpointed(single_column_bounds(df, "amount"))
-    # The filter is a broadcast of one row over the scan; the kept rows feed nine tables,
-    # so they are kept for the duration of the job.
-    kept = reused(
-        df.crossJoin(F.broadcast(bounds))
-        .where(F.col("amount").isNotNull() & (F.col("amount") >= F.col("low")) & (F.col("amount") <= F.col("high")))
-        .drop("low", "high")
-    )
+    bounds = one_row(single_column_bounds(df, "amount"))
+    # The kept rows feed nine tables, so they are kept for the duration of the job.
+    kept = reused(keep_between(df, "amount", bounds["low"], bounds["high"]))
     equal_width_histogram(kept, "amount", 30).write.parquet(f"{out}/histogram")
     gaussian_kde(kept, "amount", 200, 30).write.parquet(f"{out}/kde")
     box_stats(kept, "amount", "category").write.parquet(f"{out}/category_box")
@@ -92,7 +87,7 @@ def sales_eda_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = welch_t_test(kept, "amount", F.col("region") == SEOUL, F.col("region") == BUSAN)
     chi = chi_square_independence(kept, "region", "category")
     reg = train_amount_regression(kept, f"{out}/model")
-    counts = df.agg(F.count(F.lit(1)).alias("rows")).crossJoin(kept.agg(F.count(F.lit(1)).alias("kept")))
+    counts = kept.agg(F.lit(df.count()).alias("rows"), F.count(F.lit(1)).alias("kept"))
 
     def section(frame: DataFrame, name: str, cols: list[str]) -> DataFrame:
         return frame.select(F.inline(F.array(*[
@@ -100,7 +95,7 @@ def sales_eda_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         ])))
 
     return (
-        section(bounds, "outlier_filter", ["low", "high"])
+        section(spark.createDataFrame([(bounds["low"], bounds["high"])], "low double, high double"), "outlier_filter", ["low", "high"])
         .unionByName(section(counts, "outlier_filter", ["rows", "kept"]))
         .unionByName(section(t, "seoul_busan_t_test", ["n_a", "n_b", "mean_a", "mean_b", "t_stat", "dof", "p_value"]))
         .unionByName(section(chi, "region_category_chi_square", ["chi2", "dof", "p_value"]))
