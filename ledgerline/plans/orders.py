@@ -152,9 +152,10 @@ def apply_cleaning_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cleaned_lines(spark: SparkSession, tables_dir: str, store_rules: bool = False) -> DataFrame:
     """Order lines cleaned with rules fitted on all lines, without category names."""
-    raw = reused(spread(load_orders(spark, tables_dir)))
-    rules = fit_rules_on(raw)
-    rules = save_rules(rules, f"{run_dir(spark, 'cleaning_rules')}/all_lines") if store_rules else checkpointed(rules)
+    raw = spread(load_orders(spark, tables_dir))
+    with reused(raw) as kept:
+        rules = fit_rules_on(kept)
+        rules = save_rules(rules, f"{run_dir(spark, 'cleaning_rules')}/all_lines") if store_rules else checkpointed(rules)
     return apply_cleaning_rules(raw, rules).select(*CLEAN_COLUMNS)
 
 
@@ -209,17 +210,18 @@ def sales_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned lines are written beside the stored rules.
     """
     raw = load_orders(spark, tables_dir)
-    clean = reused(cleaned_lines(spark, tables_dir, store_rules=True))
+    cleaned = cleaned_lines(spark, tables_dir, store_rules=True)
     out = run_dir(spark, "sales_cleaning")
-    summary = category_summary_of(clean)
-    pivot = category_region_pivot_of(clean)
-    audit = audit_of(raw, clean)
-    run_concurrently([
-        lambda: summary.write.parquet(f"{out}/category_summary"),
-        lambda: pivot.write.parquet(f"{out}/category_region_pivot"),
-        lambda: audit.write.parquet(f"{out}/audit"),
-    ])
-    return enrich(clean, load_categories(spark, tables_dir))
+    with reused(cleaned) as clean:
+        summary = category_summary_of(clean)
+        pivot = category_region_pivot_of(clean)
+        audit = audit_of(raw, clean)
+        run_concurrently([
+            lambda: summary.write.parquet(f"{out}/category_summary"),
+            lambda: pivot.write.parquet(f"{out}/category_region_pivot"),
+            lambda: audit.write.parquet(f"{out}/audit"),
+        ])
+    return enrich(cleaned, load_categories(spark, tables_dir))
 
 
 def category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,9 +67,10 @@ def quality_rules_report(filled: DataFrame) -> DataFrame:
 def clean_strict(raw: DataFrame) -> DataFrame:
     """Strictly cleaned lines with ``amount``; fails on missing columns or broken rules."""
     require_columns(raw, REPORT_COLUMNS, "raw_orders")
-    filled = reused(impute_strict(spread(raw)))
-    enforce(quality_rules_report(filled))
-    b = {r["column_name"]: (r["low"], r["high"]) for r in iqr_bounds(filled, ["quantity", "unit_price"]).collect()}
+    filled = impute_strict(spread(raw))
+    with reused(filled) as kept:
+        enforce(quality_rules_report(kept))
+        b = {r["column_name"]: (r["low"], r["high"]) for r in iqr_bounds(kept, ["quantity", "unit_price"]).collect()}
     clipped = filled.select(
         "order_id", "region", "category",
         clip(F.col("quantity"), lit_double(b["quantity"][0]), lit_double(b["quantity"][1])).alias("quantity"),

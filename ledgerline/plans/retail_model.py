@@ -69,35 +69,33 @@ def sales_eda_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = load_retail(spark, tables_dir)
     out = run_dir(spark, "sales_eda_model")
     bounds = one_row(single_column_bounds(df, "amount"))
-    # The kept rows feed nine tables, so they are kept for the duration of the job.
-    kept = reused(keep_between(df, "amount", bounds["low"], bounds["high"]))
-    equal_width_histogram(kept, "amount", 30).write.parquet(f"{out}/histogram")
-    gaussian_kde(kept, "amount", 200, 30).write.parquet(f"{out}/kde")
-    box_stats(kept, "amount", "category").write.parquet(f"{out}/category_box")
-    correlation_matrix(kept, NUMERIC_COLUMNS).write.parquet(f"{out}/correlation")
-    dated = kept.select(iso_date_or_null(F.col("order_date")).alias("_d"), "amount")
-    monthly_totals(dated, "_d", "amount").write.parquet(f"{out}/monthly")
-    dense_crosstab(kept, "region", "category").write.parquet(f"{out}/crosstab")
-    labelled = kept.select(
-        F.coalesce(F.col("region"), F.lit(UNKNOWN_LABEL)).alias("region"),
-        F.coalesce(F.col("category"), F.lit(UNKNOWN_LABEL)).alias("category"), "amount",
-    )
-    group_sales(labelled).write.parquet(f"{out}/labelled_sales")
-
-    t = welch_t_test(kept, "amount", F.col("region") == SEOUL, F.col("region") == BUSAN)
-    chi = chi_square_independence(kept, "region", "category")
-    reg = train_amount_regression(kept, f"{out}/model")
-    counts = kept.agg(F.lit(df.count()).alias("rows"), F.count(F.lit(1)).alias("kept"))
-
-    def section(frame: DataFrame, name: str, cols: list[str]) -> DataFrame:
-        return frame.select(F.inline(F.array(*[
-            F.struct(F.lit(name).alias("section"), F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in cols
-        ])))
+    rows = df.count()
+    # The kept rows feed nine tables and three tests, so they are cached for the job.
+    with reused(keep_between(df, "amount", bounds["low"], bounds["high"])) as kept:
+        equal_width_histogram(kept, "amount", 30).write.parquet(f"{out}/histogram")
+        gaussian_kde(kept, "amount", 200, 30).write.parquet(f"{out}/kde")
+        box_stats(kept, "amount", "category").write.parquet(f"{out}/category_box")
+        correlation_matrix(kept, NUMERIC_COLUMNS).write.parquet(f"{out}/correlation")
+        dated = kept.select(iso_date_or_null(F.col("order_date")).alias("_d"), "amount")
+        monthly_totals(dated, "_d", "amount").write.parquet(f"{out}/monthly")
+        dense_crosstab(kept, "region", "category").write.parquet(f"{out}/crosstab")
+        labelled = kept.select(
+            F.coalesce(F.col("region"), F.lit(UNKNOWN_LABEL)).alias("region"),
+            F.coalesce(F.col("category"), F.lit(UNKNOWN_LABEL)).alias("category"), "amount",
+        )
+        group_sales(labelled).write.parquet(f"{out}/labelled_sales")
+        t = one_row(welch_t_test(kept, "amount", F.col("region") == SEOUL, F.col("region") == BUSAN))
+        chi = one_row(chi_square_independence(kept, "region", "category"))
+        reg = one_row(train_amount_regression(kept, f"{out}/model"))
+        n_kept = kept.count()
 
-    return (
-        section(spark.createDataFrame([(bounds["low"], bounds["high"])], "low double, high double"), "outlier_filter", ["low", "high"])
-        .unionByName(section(counts, "outlier_filter", ["rows", "kept"]))
-        .unionByName(section(t, "seoul_busan_t_test", ["n_a", "n_b", "mean_a", "mean_b", "t_stat", "dof", "p_value"]))
-        .unionByName(section(chi, "region_category_chi_square", ["chi2", "dof", "p_value"]))
-        .unionByName(section(reg, "amount_regression", ["n_train", "n_test", "r2", "rmse", "mae"]))
+    summary = [
+        ("outlier_filter", "low", bounds["low"]), ("outlier_filter", "high", bounds["high"]),
+        ("outlier_filter", "rows", rows), ("outlier_filter", "kept", n_kept),
+    ]
+    summary += [("seoul_busan_t_test", c, t[c]) for c in ["n_a", "n_b", "mean_a", "mean_b", "t_stat", "dof", "p_value"]]
+    summary += [("region_category_chi_square", c, chi[c]) for c in ["chi2", "dof", "p_value"]]
+    summary += [("amount_regression", c, reg[c]) for c in ["n_train", "n_test", "r2", "rmse", "mae"]]
+    return spark.createDataFrame(
+        [(sec, name, None if v is None else float(v)) for sec, name, v in summary], "section string, name string, value double"
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,16 +73,22 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def reused(df: DataFrame) -> DataFrame:
-    """Keeps ``df`` (memory, spilling to disk) for the several actions of one job.
+@contextlib.contextmanager
+def reused(df: DataFrame):
+    """Keeps ``df`` (memory, spilling to disk) for the actions run inside the block.
 
     For deterministic intermediates read more than once, such as parsed and cleaned
     lines feeding a summary, a pivot and an audit. Cached blocks lost with an executor
-    are recomputed from the lineage, so a job survives the loss.
+    are recomputed from the lineage, so a job survives the loss; leaving the block
+    releases the cache, so long sessions do not accumulate cached tables.
     """
     from pyspark import StorageLevel
 
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
 
 
 def run_concurrently(actions) -> None:

@@ -19,8 +19,10 @@ def test_spread_and_reuse(spark):
     assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     many = spark.range(0, 100).repartition(spark.sparkContext.defaultParallelism + 1)
     assert spread(many).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism + 1
-    kept = reused(spark.range(0, 10))
-    assert kept.count() == 10 and kept.storageLevel.useMemory
+    df = spark.range(0, 10)
+    with reused(df) as kept:
+        assert kept.count() == 10 and kept.storageLevel.useMemory
+    assert not df.storageLevel.useMemory
 
 
 def test_run_concurrently_raises_first_failure(spark):
