@@ -53,3 +53,13 @@ def test_many_to_one_join_checks_keys(spark):
     plan = facts.join(broadcast_if_small(dim), "k")._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" in plan
     assert facts.where(F.col("k").isNull()).count() == 1
+
+
+def test_command_line_runs_a_job(spark, sf001, scratch, capsys):
+    from ledgerline.__main__ import main
+
+    out = f"{scratch}/result"
+    main(["logs.error_rate_5xx", sf001, "--output", out])
+    assert spark.read.parquet(out).columns == ["total", "errors_5xx", "error_rate_pct"]
+    main(["events.event_type_stats", sf001, "--show", "2"])
+    assert "purchase" in capsys.readouterr().out
