@@ -28,7 +28,7 @@ from ledgerline.plans.retail import (
     load_retail,
     outlier_filtered,
 )
-from ledgerline.session import checkpointed, reused, run_dir
+from ledgerline.session import checkpointed, reused, run_concurrently, run_dir
 
 PREDICTION_TOLERANCE = 1e-6
 
@@ -72,18 +72,23 @@ def sales_eda_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = df.count()
     # The kept rows feed nine tables and three tests, so they are cached for the job.
     with reused(keep_between(df, "amount", bounds["low"], bounds["high"])) as kept:
-        equal_width_histogram(kept, "amount", 30).write.parquet(f"{out}/histogram")
-        gaussian_kde(kept, "amount", 200, 30).write.parquet(f"{out}/kde")
-        box_stats(kept, "amount", "category").write.parquet(f"{out}/category_box")
-        correlation_matrix(kept, NUMERIC_COLUMNS).write.parquet(f"{out}/correlation")
         dated = kept.select(iso_date_or_null(F.col("order_date")).alias("_d"), "amount")
-        monthly_totals(dated, "_d", "amount").write.parquet(f"{out}/monthly")
-        dense_crosstab(kept, "region", "category").write.parquet(f"{out}/crosstab")
         labelled = kept.select(
             F.coalesce(F.col("region"), F.lit(UNKNOWN_LABEL)).alias("region"),
             F.coalesce(F.col("category"), F.lit(UNKNOWN_LABEL)).alias("category"), "amount",
         )
-        group_sales(labelled).write.parquet(f"{out}/labelled_sales")
+        tables = {
+            "histogram": lambda: equal_width_histogram(kept, "amount", 30),
+            "kde": lambda: gaussian_kde(kept, "amount", 200, 30),
+            "category_box": lambda: box_stats(kept, "amount", "category"),
+            "correlation": lambda: correlation_matrix(kept, NUMERIC_COLUMNS),
+            "monthly": lambda: monthly_totals(dated, "_d", "amount"),
+            "crosstab": lambda: dense_crosstab(kept, "region", "category"),
+            "labelled_sales": lambda: group_sales(labelled),
+        }
+        run_concurrently([
+            (lambda name=name, build=build: build().write.parquet(f"{out}/{name}")) for name, build in tables.items()
+        ])
         t = one_row(welch_t_test(kept, "amount", F.col("region") == SEOUL, F.col("region") == BUSAN))
         chi = one_row(chi_square_independence(kept, "region", "category"))
         reg = one_row(train_amount_regression(kept, f"{out}/model"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.session import checkpointed, read_table, run_dir, spread
+from ledgerline.session import checkpointed, read_table, run_concurrently, run_dir, spread
 
 # Forecast hours are local times written as YYYY-MM-DDTHH:MM; they are read without a
 # zone, so the session time zone never shifts them.
@@ -68,10 +68,12 @@ def weather_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     parsed = checkpointed(parse_payloads(spread(load_payloads(spark, tables_dir))))
     out = run_dir(spark, "weather_collection")
-    parsed.where(F.col("skip_reason").isNotNull()).select("payload_id", "skip_reason").write.json(f"{out}/skipped")
     hours = flatten_hours(parsed).select(*OUTPUT_COLUMNS)
-    hours.write.parquet(f"{out}/hourly_parquet")
-    hours.write.option("header", "true").option("escape", '"').csv(f"{out}/hourly_csv")
+    run_concurrently([
+        lambda: parsed.where(F.col("skip_reason").isNotNull()).select("payload_id", "skip_reason").write.json(f"{out}/skipped"),
+        lambda: hours.write.parquet(f"{out}/hourly_parquet"),
+        lambda: hours.write.option("header", "true").option("escape", '"').csv(f"{out}/hourly_csv"),
+    ])
     return spark.read.parquet(f"{out}/hourly_parquet").select(*OUTPUT_COLUMNS)
 
 
