@@ -28,7 +28,9 @@ from ledgerline.session import read_table
 # Characters of a word beyond which it is encoded as a tree.
 PIECE = 4096
 # Stretches between spaces remembered by a task.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
+# Documents that a task hands on at once.
+ROWS = 500
 # The split that byte-level tokenizers use when their file names none.
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -64,7 +66,7 @@ class Encoder(dict):
         special = [t["content"] for t in parts["added_tokens"]]
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self.suffix = parts["model"].get("end_of_word_suffix") or ""
-        self.parts = parts["model"]
+        self.definition = definition
         self.inner = None
 
     def __missing__(self, stretch: str) -> bytes:
@@ -116,8 +118,9 @@ class Encoder(dict):
     def tree(self, letters: str) -> list[int]:
         """Ids of one long word, given as byte letters, by joining the encodings of its pieces."""
         if self.inner is None:
-            merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in self.parts["merges"]]
-            self.inner = Tokenizer(models.BPE(vocab=self.parts["vocab"], merges=merges))
+            model = json.loads(self.definition)["model"]
+            merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
+            self.inner = Tokenizer(models.BPE(vocab=model["vocab"], merges=merges))
         cuts = range(0, len(letters), PIECE // 4)
         level = self._encode([letters[i: i + PIECE // 4] for i in cuts], last=True)
         while len(level) > 1:
@@ -147,6 +150,13 @@ def tokenizer_definition(path: str) -> str:
         return file.read()
 
 
+def _in_parts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Splits batches, so that the results of few documents are in memory at once."""
+    for batch in batches:
+        for i in range(0, len(batch), ROWS):
+            yield batch.iloc[i: i + ROWS]
+
+
 def token_ids(text: Column, path: str) -> Column:
     """The ids of a text column (null: none) as array<int>, without added special tokens."""
     spark = SparkSession.getActiveSession()
@@ -154,7 +164,7 @@ def token_ids(text: Column, path: str) -> Column:
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Encoder(definition.value)
-        for texts in batches:
+        for texts in _in_parts(batches):
             yield pd.Series([np.frombuffer(encoder.ids(t or ""), dtype="<i4") for t in texts], dtype=object)
 
     return F.pandas_udf(encode, "array<int>")(text)
@@ -173,10 +183,10 @@ def decoded_text(ids: Column, path: str) -> Column:
         tokenizer = Tokenizer.from_str(definition.value)
         if tokenizer.decoder is None:
             names = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
-            for rows in batches:
+            for rows in _in_parts(batches):
                 yield pd.Series([" ".join(map(names.__getitem__, r.tolist())) for r in rows], dtype=object)
         else:
-            for rows in batches:
+            for rows in _in_parts(batches):
                 yield pd.Series([tokenizer.decode(r.tolist(), skip_special_tokens=False) for r in rows], dtype=object)
 
     return F.pandas_udf(decode, "string")(ids)
