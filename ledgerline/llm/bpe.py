@@ -28,7 +28,7 @@ from ledgerline.session import read_table
 # Characters of a word beyond which it is encoded as a tree.
 PIECE = 4096
 # Stretches between spaces remembered by a task.
-REMEMBERED = 100_000
+REMEMBERED = 300_000
 # Documents that a task hands on at once.
 ROWS = 500
 # The split that byte-level tokenizers use when their file names none.
