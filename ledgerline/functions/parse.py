@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import strip_space
@@ -47,3 +47,13 @@ def iso_date_or_null(text: Column) -> Column:
 def nan_to_null(x: Column) -> Column:
     """NaN is treated as missing."""
     return F.when(~F.isnan(x), x)
+
+
+def parse_json_or_null(text: Column) -> Column:
+    """JSON text as VARIANT, null if invalid; of a repeated key the last value counts.
+
+    Spark refuses objects with repeated keys unless the session allows them, so this sets
+    ``spark.sql.variant.allowDuplicateKeys``.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_parse_json(text)

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import concurrent.futures
 import json
+import queue
+import threading
 import time
 from collections.abc import Callable, Iterator
 from typing import Any
@@ -29,17 +31,40 @@ def backoff_delays(max_attempts: int = 3, base_delay: float = 0.05) -> list[floa
     return [base_delay * 2 ** (a - 1) for a in range(1, max_attempts)]
 
 
+def call_within(call: Callable[[], object], timeout: float | None) -> object:
+    """The result of ``call``, or TimeoutError after ``timeout`` seconds.
+
+    A call that hangs is left behind in a daemon thread, so it blocks neither its task nor
+    the end of the process.
+    """
+    if timeout is None:
+        return call()
+    done: queue.SimpleQueue = queue.SimpleQueue()
+
+    def run() -> None:
+        try:
+            done.put((call(), None))
+        except Exception as exc:
+            done.put((None, exc))
+
+    threading.Thread(target=run, daemon=True).start()
+    try:
+        result, error = done.get(timeout=timeout)
+    except queue.Empty:
+        raise TimeoutError(f"no answer within {timeout} s") from None
+    if error is not None:
+        raise error
+    return result
+
+
 def fetch_one(row: dict, key_col: str, fetcher: Fetcher, max_attempts: int, base_delay: float, timeout: float | None) -> dict:
     """Calls ``fetcher`` until it succeeds or ``max_attempts`` are used; never raises."""
     key = int(row[key_col])
     delays = backoff_delays(max_attempts, base_delay)
     last_error = None
     for attempt in range(1, max_attempts + 1):
-        started = time.monotonic()
         try:
-            payload = fetcher(row, attempt)
-            if timeout is not None and time.monotonic() - started > timeout:
-                raise TimeoutError(f"attempt {attempt} exceeded {timeout} s")
+            payload = call_within(lambda: fetcher(row, attempt), timeout)
             return {"key": key, "ok": True, "attempts": attempt, "payload": json.dumps(payload), "error": None}
         except Exception as exc:  # every failure is retried, then reported
             last_error = f"{type(exc).__name__}: {exc}"

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.distributions import chi2_p, t_two_sided_p
-from ledgerline.operators.aggregates import dense_crosstab
+from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.operators.quantiles import exact_quantiles
 from ledgerline.operators.scalars import lit_double, one_row
 from ledgerline.session import checkpointed
@@ -53,13 +53,19 @@ def welch_t_test(df: DataFrame, value_col: str, a: Column, b: Column, alpha: flo
 def chi_square_independence(df: DataFrame, row_col: str, col_col: str, alpha: float = 0.05) -> DataFrame:
     """Chi-square test of independence of two categorical columns.
 
-    Observed counts are the dense cross table (null keys dropped, zero cells included).
-    ``E = R * C / N``; ``dof = (rows - 1) * (cols - 1)``; with ``d = |O - E|``, or
-    ``max(|O - E| - 0.5, 0)`` (Yates) only when dof is 1, ``chi2 = sum(d^2 / E)``. The job
-    fails unless both columns have at least 2 values. Columns: ``chi2, dof, p_value,
-    significant``.
+    Null keys are dropped. ``E = R * C / N``; ``dof = (rows - 1) * (cols - 1)``; with
+    ``d = |O - E|``, or ``max(|O - E| - 0.5, 0)`` (Yates) only when dof is 1, ``chi2`` is the
+    sum of ``d^2 / E`` over all cells. Only cells with rows are counted; the empty ones add
+    up to N less the expected counts of the others. The job fails unless both columns have
+    at least 2 values. Columns: ``chi2, dof, p_value, significant``.
     """
-    table = checkpointed(dense_crosstab(df, row_col, col_col, "_o"))
+    pairs = df.where(F.col(row_col).isNotNull() & F.col(col_col).isNotNull())
+    return chi_square_of_counts(pairs.groupBy(row_col, col_col).agg(F.count("*").alias("_o")), row_col, col_col, alpha)
+
+
+def chi_square_of_counts(counts: DataFrame, row_col: str, col_col: str, alpha: float = 0.05) -> DataFrame:
+    """The test of :func:`chi_square_independence` on the cells' counts (column ``_o``)."""
+    table = checkpointed(counts.withColumn("_o", F.col("_o").cast("double")))
     shape = one_row(table.agg(
         F.count_distinct(row_col).alias("nr"), F.count_distinct(col_col).alias("nc"), F.sum("_o").alias("n")
     ))
@@ -71,10 +77,16 @@ def chi_square_independence(df: DataFrame, row_col: str, col_col: str, alpha: fl
     col_tot = table.groupBy(col_col).agg(F.sum("_o").alias("_c"))
     dof = (shape["nr"] - 1) * (shape["nc"] - 1)
     cells = table.join(row_tot, row_col).join(col_tot, col_col)
-    e = F.col("_r") * F.col("_c") / F.lit(float(shape["n"]))
-    diff = F.abs(F.col("_o") - e)
-    d = F.greatest(diff - 0.5, F.lit(0.0)) if dof == 1 else diff
-    stat = cells.agg(F.sum(d * d / e).alias("chi2")).select("chi2", F.lit(dof).cast("long").alias("dof"))
+    if dof == 1:
+        # Two by two cells: |O - E| is the same in all of them, and 1 / E adds up to this.
+        r, c, n = F.first("_r"), F.first("_c"), F.lit(shape["n"])
+        diff = F.greatest(F.abs(F.first("_o") - r * c / n) - 0.5, F.lit(0.0))
+        chi2 = diff * diff * n * n * n / (r * (n - r) * c * (n - c))
+    else:
+        e = F.col("_r") * F.col("_c") / F.lit(shape["n"])
+        d = F.col("_o") - e
+        chi2 = F.sum(d * d / e) + F.greatest(F.lit(shape["n"]) - F.sum(e), F.lit(0.0))
+    stat = cells.agg(chi2.alias("chi2")).select("chi2", F.lit(dof).cast("long").alias("dof"))
     stat = stat.withColumn("p_value", chi2_p(F.col("chi2"), F.col("dof")))
     return stat.select("chi2", "dof", "p_value", (F.col("p_value") < F.lit(alpha)).alias("significant"))
 
@@ -193,7 +205,7 @@ def box_stats(df: DataFrame, value_col: str, group_col: str, k: float = 1.5) ->
     q = q.withColumn("_lf", F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))).withColumn(
         "_hf", F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))
     )
-    joined = vals.join(q, group_col)
+    joined = vals.join(broadcast_if_small(q), group_col)
     x = F.col("_x")
     whiskers = joined.groupBy(group_col).agg(
         F.min(F.when(x >= F.col("_lf"), x)).alias("lower_whisker"),

@@ -185,12 +185,12 @@ def exact_auc(df: DataFrame, score_col: str, label_col: str) -> DataFrame:
     ranked = running_totals(per_score, [], "_s", ["_neg"])
     wins = ranked.agg(
         F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"),
-        F.sum(F.col("_pos") * (F.col("_neg_before") + F.col("_neg") * 0.5)).alias("_wins"),
+        F.sum(F.col("_pos").cast("double") * (F.col("_neg_before") + F.col("_neg") * 0.5)).alias("_wins"),
     )
     return wins.select(
         F.coalesce(F.col("n_pos"), F.lit(0)).cast("long").alias("n_pos"),
         F.coalesce(F.col("n_neg"), F.lit(0)).cast("long").alias("n_neg"),
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_wins") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"),
+        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_wins") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc"),
     )
 
 

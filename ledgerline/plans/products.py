@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.parse import parse_json_or_null
 from ledgerline.functions.text import normalize_text
 from ledgerline.operators.records import Field, validate
 from ledgerline.session import checkpointed, read_table, run_dir, spread
@@ -75,7 +76,7 @@ def fetch_collector(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_products(outcomes: DataFrame) -> DataFrame:
     """Collected products with their parsed record, errors and validity."""
     collected = spread(outcomes.where("ok").select("product_id", "body")).select(
-        "product_id", F.try_parse_json(F.col("body")).alias("record")
+        "product_id", parse_json_or_null(F.col("body")).alias("record")
     )
     checked = validate(collected, "record", PRODUCT_FIELDS)
     errs = F.when(F.col("record").isNull(), F.array(F.struct(F.lit("record").alias("loc"), F.lit("json").alias("kind")))).otherwise(
@@ -164,7 +165,7 @@ def csv_sink_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def normalize_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalized form of each raw category text of successful product bodies."""
     log = load_fetch_log(spark, tables_dir).where(F.col("http_status") == 200)
-    rec = F.try_parse_json(F.col("body"))
+    rec = parse_json_or_null(F.col("body"))
     cat = F.variant_get(rec, "$.category", "variant")
     raw = F.when(F.schema_of_variant(rec).startswith("OBJECT") & (F.schema_of_variant(cat) == "STRING"), F.try_variant_get(cat, "$", "string"))
     cats = log.select("product_id", raw.alias("raw_category")).where(F.col("raw_category").isNotNull())

@@ -34,7 +34,8 @@ from ledgerline.session import checkpointed, output_dir, reused, spread
 REPORT_COLUMNS = ["order_id", "category", "quantity", "unit_price", "discount"]
 CHURN_COLUMNS = ["churn", "monthly_charges", "contract"]
 TOP_N = 10
-SNAPSHOT_SCHEMA = "run_id string, generated_at timestamp, kind string, name string, rank int, value long"
+SNAPSHOT_SCHEMA = "run_id string, generated_at timestamp, kind string, name string, rank int, value long, title string"
+REPORT_TITLE = "Sales report"
 
 
 def impute_strict(raw: DataFrame) -> DataFrame:
@@ -118,21 +119,23 @@ def report_rows(clean: DataFrame, top_n: int = TOP_N) -> DataFrame:
     return kpi_rows.unionByName(ranked)
 
 
-def append_snapshot(rows: DataFrame, table_path: str, run_id: str, generated_at: dt.datetime) -> None:
-    """Appends one run's rows, tagged with its id and start time, partitioned by run."""
+def append_snapshot(rows: DataFrame, table_path: str, run_id: str, generated_at: dt.datetime, title: str = REPORT_TITLE) -> None:
+    """Appends one run's rows, tagged with its id, start time and title, partitioned by run."""
     tagged = rows.select(
-        F.lit(run_id).alias("run_id"), F.lit(generated_at).cast("timestamp").alias("generated_at"), "kind", "name", "rank", "value"
+        F.lit(run_id).alias("run_id"), F.lit(generated_at).cast("timestamp").alias("generated_at"), "kind", "name", "rank", "value",
+        F.lit(title).alias("title"),
     )
     tagged.write.mode("append").partitionBy("run_id").parquet(table_path)
 
 
 def read_snapshots(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rows of all stored runs; runs stored before titles were kept have a null title."""
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(table_path).select(
-        "run_id", "generated_at", "kind", "name", "rank", "value"
+        "run_id", "generated_at", "kind", "name", "rank", "value", "title"
     )
 
 
-def run_sales_report(spark: SparkSession, tables_dir: str, snapshot_path: str) -> tuple[DataFrame, str]:
+def run_sales_report(spark: SparkSession, tables_dir: str, snapshot_path: str, title: str = REPORT_TITLE, top_n: int = TOP_N) -> tuple[DataFrame, str]:
     """One report run: strict cleaning, KPIs, ranking and churn charge box statistics.
 
     The KPI and ranking rows are appended to ``snapshot_path`` under a new run id; the
@@ -144,8 +147,8 @@ def run_sales_report(spark: SparkSession, tables_dir: str, snapshot_path: str) -
     raw = load_orders(spark, tables_dir)
     telco = load_telco(spark, tables_dir)
     require_columns(telco, CHURN_COLUMNS, "telco_customers")
-    rows = checkpointed(report_rows(clean_strict(raw)))
-    append_snapshot(rows, snapshot_path, run_id, started)
+    rows = checkpointed(report_rows(clean_strict(raw), top_n))
+    append_snapshot(rows, snapshot_path, run_id, started, title)
     box = churn_charge_box_of(telco)
     box.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(f"{snapshot_path}_churn_box")
     snap = read_snapshots(spark, snapshot_path).where(F.col("run_id") == run_id)
@@ -162,7 +165,7 @@ def report_snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the report once more and returns every stored run, earlier ones included."""
     path = f"{output_dir(spark, 'sales_report')}/snapshots"
     run_sales_report(spark, tables_dir, path)
-    return read_snapshots(spark, path)
+    return read_snapshots(spark, path).drop("title")
 
 
 def kpi_display(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.parse import parse_json_or_null
 from ledgerline.session import checkpointed, read_table, run_concurrently, run_dir, spread
 
 # Forecast hours are local times written as YYYY-MM-DDTHH:MM; they are read without a
@@ -28,7 +29,7 @@ def load_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Parsed responses plus ``skip_reason`` (null for usable payloads)."""
-    fc = F.try_parse_json(F.col("forecast_json"))
+    fc = parse_json_or_null(F.col("forecast_json"))
     times = F.try_variant_get(fc, "$.hourly.time", "array<string>")
     return payloads.select(
         "payload_id", "location_id",

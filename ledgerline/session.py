@@ -49,6 +49,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def stream_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Where a stream finds table ``name``: a folder, and a filter on file names if needed.
+
+    A table stored as a folder of part files is streamed from that folder. A single file is
+    streamed from the folder around it, which holds other tables too.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    table = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = table.getFileSystem(spark._jsc.hadoopConfiguration())
+    return (path, None) if files.getFileStatus(table).isDirectory() else (tables_dir, f"{name}.parquet")
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materializes ``df`` in the shared checkpoint folder and cuts its lineage.
 

@@ -4,16 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 # The byte-order mark U+FEFF that some exports put before the header.
 BOM = "\ufeff"
 
 
 def read_text_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """A headed CSV with every field kept as text (no type inference pass)."""
-    schema = StructType([StructField(c, StringType()) for c in columns])
-    return spark.read.options(header="true", escape='"').schema(schema).csv(path)
+    """The named columns of a headed CSV, in any order there, every field kept as text."""
+    return strip_bom_names(spark.read.options(header="true", escape='"').csv(path)).select(*columns)
 
 
 def strip_bom_names(df: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.plans.events import event_type_aggregate
-from ledgerline.session import run_dir
+from ledgerline.session import run_dir, stream_location
 from ledgerline.streaming.runner import complete_result_sink, latest_complete_result, run_available, seed_result
 
 
@@ -45,7 +45,8 @@ def run_event_type_stream(
 def event_type_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchase and refund counts and mean amounts from a checkpointed stream."""
     work = run_dir(spark, "event_type_stream")
-    return run_event_type_stream(spark, tables_dir, f"{work}/checkpoint", f"{work}/result", file_glob="shop_events.parquet")
+    source, file_glob = stream_location(spark, tables_dir, "shop_events")
+    return run_event_type_stream(spark, source, f"{work}/checkpoint", f"{work}/result", file_glob=file_glob)
 
 
 # The stream's final result equals this batch aggregate.

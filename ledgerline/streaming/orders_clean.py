@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators.cleaning import apply_cleaning_rules
 from ledgerline.plans.orders import APPLY_CLEANING_RULES_SQL, CLEAN_COLUMNS, fit_history_rules
-from ledgerline.session import run_dir
+from ledgerline.session import run_dir, stream_location
 from ledgerline.streaming.runner import run_available
 
 
@@ -41,8 +41,9 @@ def orders_stream_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All order lines streamed and cleaned with rules fitted on the history in batch."""
     rules = fit_history_rules(spark, tables_dir)
     work = run_dir(spark, "orders_stream_clean")
+    source, file_glob = stream_location(spark, tables_dir, "raw_orders")
     return run_orders_stream_clean(
-        spark, tables_dir, rules, f"{work}/checkpoint", f"{work}/output", file_glob="raw_orders.parquet"
+        spark, source, rules, f"{work}/checkpoint", f"{work}/output", file_glob=file_glob
     )
 
 

@@ -31,8 +31,13 @@ def seed_result(spark: SparkSession, path: str, schema: StructType) -> None:
 
 
 def latest_complete_result(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the newest batch's first stored attempt."""
-    stored = spark.read.parquet(path)
+    """The rows of the newest batch's first finished attempt.
+
+    An attempt cut off by a failure has no ``_SUCCESS`` file and is never read.
+    """
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*/attempt=*/_SUCCESS")
+    done = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    stored = spark.read.option("basePath", path).parquet(*[f.getPath().getParent().toString() for f in done])
     newest = stored.select("batch", "attempt").distinct().orderBy(F.col("batch").desc(), F.col("attempt")).limit(1)
     return stored.join(F.broadcast(newest), ["batch", "attempt"]).drop("batch", "attempt")
 

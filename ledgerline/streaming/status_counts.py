@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.plans.logs import LOG_SCHEMA
-from ledgerline.session import run_dir
+from ledgerline.session import run_dir, stream_location
 from ledgerline.streaming.runner import complete_result_sink, latest_complete_result, run_available, seed_result
 
 
@@ -50,7 +50,8 @@ def run_status_counts(
 def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status counts of the access log, computed by a checkpointed streaming query."""
     work = run_dir(spark, "stream_status_counts")
-    return run_status_counts(spark, tables_dir, f"{work}/checkpoint", f"{work}/result", file_glob="web_logs.parquet")
+    source, file_glob = stream_location(spark, tables_dir, "web_logs")
+    return run_status_counts(spark, source, f"{work}/checkpoint", f"{work}/result", file_glob=file_glob)
 
 
 # The stream's final result equals this batch count.

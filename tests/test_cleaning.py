@@ -11,11 +11,11 @@ from ledgerline.operators.outliers import clip, iqr_bounds
 
 SALES_SCHEMA = "order_id string, order_date string, region string, category string, quantity long, unit_price string, discount double"
 FIVE_ROWS = [
-    ("A", "2025-01-01", "Seoul", "Food", 1, "1000", 0.0),
-    ("B", "2025-01-01", None, "Food", 2, None, 0.1),
-    ("C", "2025-01-01", "Busan", "Home", 3, "3000", 0.0),
-    ("D", "2025-01-01", "Seoul", "Home", 4, "-500", 0.0),
-    ("E", "2025-01-01", "Busan", "Home", 1000, "5000", 0.2),
+    ("K1", "2025-03-04", "Daegu", "Beauty", 2, "700", 0.0),
+    ("K2", "2025-03-05", None, "Beauty", 5, None, 0.5),
+    ("K3", "2025-03-05", "Jeju", "Fashion", 3, "2100", 0.0),
+    ("K4", "2025-03-06", "Daegu", "Fashion", 6, "-1", 0.0),
+    ("K5", "2025-03-07", "Jeju", "Fashion", 900, "4900", 0.5),
 ]
 
 
@@ -61,19 +61,19 @@ def test_five_row_fixture(spark):
     raw = spark.createDataFrame(FIVE_ROWS, SALES_SCHEMA)
     lines = parse_order_lines(raw)
     prices = {r["order_id"]: r["unit_price"] for r in lines.collect()}
-    assert prices["D"] is None
+    assert prices["K4"] is None
     rules = {(r["rule"], r["target"]): r["value"] for r in fit_cleaning_rules(lines.select("category", "unit_price", "quantity")).collect()}
-    assert rules[("price_median", "Food")] == 1000.0
-    assert rules[("price_median", "Home")] == 4000.0
-    assert rules[("price_fallback", "unit_price")] == 3000.0
-    assert (rules[("bound_low", "unit_price")], rules[("bound_high", "unit_price")]) == (-3500.0, 8500.0)
-    assert (rules[("bound_low", "quantity")], rules[("bound_high", "quantity")]) == (-1.0, 7.0)
+    assert rules[("price_median", "Beauty")] == 700.0
+    assert rules[("price_median", "Fashion")] == 3500.0
+    assert rules[("price_fallback", "unit_price")] == 2100.0
+    assert (rules[("bound_low", "unit_price")], rules[("bound_high", "unit_price")]) == (-3500.0, 7700.0)
+    assert (rules[("bound_low", "quantity")], rules[("bound_high", "quantity")]) == (-1.5, 10.5)
     rules_df = fit_cleaning_rules(lines.select("category", "unit_price", "quantity"))
     clean = {r["order_id"]: r for r in apply_cleaning_rules(raw, rules_df).collect()}
-    assert clean["B"]["unit_price"] == 1000.0 and clean["D"]["unit_price"] == 4000.0
-    assert clean["B"]["region"] == "Unknown"
-    assert [clean[k]["sales"] for k in "ABCDE"] == [1000.0, 1800.0, 9000.0, 16000.0, 28000.0]
-    assert all(clean[k]["flag"] == 0 for k in "ABCDE")
+    assert clean["K2"]["unit_price"] == 700.0 and clean["K4"]["unit_price"] == 3500.0
+    assert clean["K2"]["region"] == "Unknown"
+    assert [clean[r[0]]["sales"] for r in FIVE_ROWS] == [1400.0, 1750.0, 6300.0, 21000.0, 25725.0]
+    assert all(r["flag"] == 0 for r in clean.values())
     assert len(clean) == 5
 
 
@@ -86,13 +86,13 @@ def test_clipping_keeps_rows_and_nulls(spark):
 def test_rules_transfer_to_new_lines(spark):
     raw = spark.createDataFrame(FIVE_ROWS, SALES_SCHEMA)
     rules = fit_cleaning_rules(parse_order_lines(raw).select("category", "unit_price", "quantity"))
-    new = spark.createDataFrame([("A", "2025-02-01", "Seoul", "Food", 9999, None, 0.0),
+    new = spark.createDataFrame([("A", "2025-02-01", "Seoul", "Beauty", 9999, None, 0.0),
                                  ("X", "bad", None, "Toys", 2, "2000", None),
                                  ("Y", None, "Busan", None, 1, " ", 0.5)], SALES_SCHEMA)
     out = {r["order_id"]: r for r in apply_cleaning_rules(new, rules).collect()}
-    assert out["A"]["unit_price"] == 1000.0 and out["A"]["quantity"] == 7.0
+    assert out["A"]["unit_price"] == 700.0 and out["A"]["quantity"] == 10.5
     assert out["X"]["order_date"] is None and out["X"]["sales"] is None
-    assert out["Y"]["unit_price"] == 3000.0  # unseen category and null price take the fallback
+    assert out["Y"]["unit_price"] == 2100.0  # unseen category and null price take the fallback
     again = {r["order_id"]: r for r in apply_cleaning_rules(new, rules).collect()}
     assert again == out
 

@@ -1,6 +1,7 @@
 """Fetch retries, dead letters, product validation and CSV round trips."""
 
 import json
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,74 +9,80 @@ from pyspark.sql import functions as F
 from ledgerline.operators.fetch import backoff_delays, fetch_with_retry
 from ledgerline.plans.products import csv_roundtrip, fetch_outcomes, product_etl_run
 
-# Made up for the test: a key source where some keys fail once and two always fail.
-FLAKY_ONCE = {0, 17, 34, 51}
-ALWAYS_FAIL = {23, 47}
-
-
+# Made up for the test: a source that is down for multiples of 9 and slow to start for
+# other multiples of 4.
 def flaky_source(row, attempt):
     key = row["id"]
-    if key in ALWAYS_FAIL or (key in FLAKY_ONCE and attempt == 1):
-        raise ConnectionError(f"source unavailable for {key}")
-    return {"id": key, "value": key * 10}
+    if key % 9 == 0 or (key % 4 == 0 and attempt < 3):
+        raise ConnectionError(f"no answer for {key}")
+    return {"id": key, "half": key / 2}
+
+
+def hanging_source(row, attempt):
+    time.sleep(60)
 
 
 def test_backoff_doubles():
-    assert backoff_delays(3, 2.0) == [2.0, 4.0]
+    assert backoff_delays(4, 0.5) == [0.5, 1.0, 2.0]
 
 
 def test_fetch_with_retry_isolates_dead_letters(spark):
-    keys = spark.range(0, 60).select(F.col("id"))
-    out = fetch_with_retry(keys, "id", flaky_source, max_attempts=3, base_delay=0.001, partitions=4).collect()
-    ok = [r for r in out if r["ok"]]
-    dead = sorted(r["key"] for r in out if not r["ok"])
-    assert len(ok) == 58 and dead == [23, 47]
-    assert {r["key"]: r["attempts"] for r in ok if r["key"] in FLAKY_ONCE} == {k: 2 for k in FLAKY_ONCE}
-    assert all(r["attempts"] == 3 and "ConnectionError" in r["error"] for r in out if not r["ok"])
-    assert json.loads(next(r for r in ok if r["key"] == 5)["payload"]) == {"id": 5, "value": 50}
-
-
-def _fixture_log(spark):
-    # Made up for the test: five products, odd ids padded ' FOOD ', even 'BOOK', price id*1000
-    # except product 3 (-100); product 6 never succeeds, product 4 succeeds on attempt 2.
+    keys = spark.range(1, 41).select(F.col("id"))
+    out = {
+        r["key"]: r
+        for r in fetch_with_retry(keys, "id", flaky_source, max_attempts=3, base_delay=0.001, partitions=3).collect()
+    }
+    assert sorted(out) == list(range(1, 41))
+    for key, r in out.items():
+        assert r["ok"] == (key % 9 != 0)
+        assert r["attempts"] == (3 if key % 9 == 0 or key % 4 == 0 else 1)
+        assert r["ok"] or "ConnectionError" in r["error"]
+    assert json.loads(out[7]["payload"]) == {"id": 7, "half": 3.5}
+
+
+def test_hanging_call_becomes_a_dead_letter(spark):
+    started = time.monotonic()
+    row = fetch_with_retry(
+        spark.range(1), "id", hanging_source, max_attempts=2, base_delay=0.001, timeout=0.2, partitions=1
+    ).collect()[0]
+    assert not row["ok"] and "TimeoutError" in row["error"]
+    assert time.monotonic() - started < 30
+
+
+# Made up for the test: (product, attempts' http status, category, price).
+PRODUCTS = [
+    (310, [200], "\tGarden ", 24.5),
+    (122, [429, 503, 200], "TOYS", 9.9),
+    (547, [200], "toys", 0),
+    (868, [None, None, 500], "Garden", 3.0),
+]
+
+
+def _log(spark):
     rows = []
-    rid = 0
-    for pid in range(1, 6):
-        cat = " FOOD " if pid % 2 else "BOOK"
-        price = -100 if pid == 3 else pid * 1000
-        body = json.dumps({"id": pid, "name": f"Product {pid}, \"quoted\"", "category": cat, "price": price})
-        if pid == 4:
-            rid += 1
-            rows.append((rid, pid, 1, 503, "upstream returned 503", None))
-            rid += 1
-            rows.append((rid, pid, 2, 200, None, body))
-            rows.append((rid, pid, 2, 200, None, body))
-        else:
-            rid += 1
-            rows.append((rid, pid, 1, 200, None, body))
-    for a in (1, 2, 3):
-        rid += 1
-        rows.append((rid, 6, a, None if a == 3 else 500, "timeout" if a == 3 else "upstream returned 500", None))
+    for product, statuses, category, price in PRODUCTS:
+        body = json.dumps({"id": product, "name": f'No. {product}, "new"', "category": category, "price": price})
+        for attempt, status in enumerate(statuses, 1):
+            error = None if status == 200 else f"status {status}"
+            rows.append((len(rows), product, attempt, status, error, body if status == 200 else None))
+    rows.append(rows[0])
     schema = "request_id long, product_id long, attempt int, http_status int, error string, body string"
     return spark.createDataFrame(rows, schema).withColumn("requested_at", F.current_timestamp())
 
 
 def test_fetch_outcomes(spark):
-    out = {r["product_id"]: r for r in fetch_outcomes(_fixture_log(spark)).collect()}
-    assert out[4]["ok"] and out[4]["attempts"] == 2
-    assert not out[6]["ok"] and out[6]["attempts"] == 3 and "attempt 3" in out[6]["error"]
+    out = {r["product_id"]: (r["ok"], r["attempts"]) for r in fetch_outcomes(_log(spark)).collect()}
+    assert out == {310: (True, 1), 122: (True, 3), 547: (True, 1), 868: (False, 3)}
 
 
-def test_product_etl_fixture(spark, scratch):
-    valid = product_etl_run(_fixture_log(spark), scratch)
+def test_product_etl_keeps_every_product(spark, scratch):
+    valid = product_etl_run(_log(spark), scratch)
     got = sorted((r["id"], r["category"], r["price"]) for r in valid.collect())
-    assert got == [(1, "food", 1000.0), (2, "book", 2000.0), (4, "book", 4000.0), (5, "food", 5000.0)]
-    dead = spark.read.json(f"{scratch}/dead_letters").collect()
-    assert [r["id"] for r in dead] == [6]
-    rejects = spark.read.json(f"{scratch}/rejects").collect()
-    assert [r["product_id"] for r in rejects] == [3]
+    assert got == [(122, "toys", 9.9), (310, "garden", 24.5)]
+    assert [r["id"] for r in spark.read.json(f"{scratch}/dead_letters").collect()] == [868]
+    assert [r["product_id"] for r in spark.read.json(f"{scratch}/rejects").collect()] == [547]
     back = spark.read.option("header", "true").option("escape", '"').csv(f"{scratch}/products_csv")
-    assert back.count() == 4
+    assert back.count() == 2
 
 
 def test_csv_roundtrip_keeps_text(spark, scratch):

@@ -8,7 +8,7 @@ from ledgerline.plans.events import event_type_aggregate
 from ledgerline.plans.orders import CLEAN_COLUMNS
 from ledgerline.streaming.event_stats import run_event_type_stream
 from ledgerline.streaming.orders_clean import run_orders_stream_clean
-from ledgerline.streaming.status_counts import run_status_counts
+from ledgerline.streaming.status_counts import run_status_counts, stream_status_counts
 
 
 def _split_into_files(df, folder, parts):
@@ -80,3 +80,13 @@ def test_orders_stream_lands_each_line_once(spark, sf001, scratch):
     batch = apply_cleaning_rules(raw, rules).select(*CLEAN_COLUMNS)
     assert streamed.count() == raw.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_stream_reads_tables_stored_as_folders(spark, sf0001, scratch):
+    table = "web_logs"
+    rows = spark.read.parquet(f"{sf0001}/{table}.parquet")
+    rows.repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    got = stream_status_counts(spark, scratch)
+    assert {r["status"]: r["lines"] for r in got.collect()} == {
+        r["status"]: r["count"] for r in rows.groupBy("status").count().collect()
+    }
