@@ -14,12 +14,12 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
@@ -150,46 +150,16 @@ def tokenizer_definition(path: str) -> str:
         return file.read()
 
 
-def _in_parts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """Splits batches, so that the results of few documents are in memory at once."""
-    for batch in batches:
-        for i in range(0, len(batch), ROWS):
-            yield batch.iloc[i: i + ROWS]
-
-
-def token_ids(text: Column, path: str) -> Column:
-    """The ids of a text column (null: none) as array<int>, without added special tokens."""
-    spark = SparkSession.getActiveSession()
-    definition = spark.sparkContext.broadcast(tokenizer_definition(path))
-
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(definition.value)
-        for texts in _in_parts(batches):
-            yield pd.Series([np.frombuffer(encoder.ids(t or ""), dtype="<i4") for t in texts], dtype=object)
-
-    return F.pandas_udf(encode, "array<int>")(text)
-
-
-def decoded_text(ids: Column, path: str) -> Column:
-    """The text of an id column, special tokens included.
+def decoder(tokenizer: Tokenizer) -> Callable[[np.ndarray], str]:
+    """Turns an array of ids into text, special tokens included.
 
     Equals the tokenizer's own decoding; where its file names no decoder, that is the
     tokens joined by spaces.
     """
-    spark = SparkSession.getActiveSession()
-    definition = spark.sparkContext.broadcast(tokenizer_definition(path))
-
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        if tokenizer.decoder is None:
-            names = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
-            for rows in _in_parts(batches):
-                yield pd.Series([" ".join(map(names.__getitem__, r.tolist())) for r in rows], dtype=object)
-        else:
-            for rows in _in_parts(batches):
-                yield pd.Series([tokenizer.decode(r.tolist(), skip_special_tokens=False) for r in rows], dtype=object)
-
-    return F.pandas_udf(decode, "string")(ids)
+    if tokenizer.decoder is not None:
+        return lambda ids: tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+    names = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
+    return lambda ids: " ".join(map(names.__getitem__, ids.tolist()))
 
 
 def word_tokenizer(folder: str | None = None) -> str:
@@ -198,9 +168,28 @@ def word_tokenizer(folder: str | None = None) -> str:
 
 
 def encoded_documents(docs: DataFrame, path: str) -> DataFrame:
-    """(doc_id, ids, decoded) for every row of ``docs`` (doc_id, text)."""
-    encoded = docs.select("doc_id", token_ids(F.col("text"), path).alias("ids"))
-    return encoded.select("doc_id", "ids", decoded_text(F.col("ids"), path).alias("decoded"))
+    """(doc_id long, ids array<int>, decoded string) for every row of ``docs`` (doc_id, text).
+
+    Null and empty texts have no ids and decode to an empty text. Null and repeated ids are
+    kept. One Python task encodes and decodes, so ids travel once, a few documents at a time.
+    """
+    definition = docs.sparkSession.sparkContext.broadcast(tokenizer_definition(path))
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(definition.value)
+        decode = decoder(encoder.tokenizer)
+        for batch in batches:
+            for i in range(0, batch.num_rows, ROWS):
+                doc_id, text = batch.slice(i, ROWS).columns
+                ids = [np.frombuffer(encoder.ids(t.as_py() or ""), dtype="<i4") for t in text]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(ends, np.concatenate(ids))
+                decoded = pa.array(map(decode, ids), pa.string())
+                yield pa.RecordBatch.from_arrays([doc_id, lists, decoded], ["doc_id", "ids", "decoded"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        convert, "doc_id long, ids array<int>, decoded string"
+    )
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
