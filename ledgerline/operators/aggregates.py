@@ -10,40 +10,31 @@ from pyspark.sql import functions as F
 from ledgerline.operators.quantiles import running_totals
 
 
-# Largest number of distinct column values a dense table is spread over (the same bound
-# Spark applies to pivot values).
-DENSE_COLUMN_LIMIT = 10_000
+# Pieces that the column values of a dense table are dealt into.
+PAIR_BUCKETS = 64
 
 
-def margin_values(df: DataFrame, col: str, limit: int = DENSE_COLUMN_LIMIT) -> list:
-    """Sorted distinct non-null values of ``col``; fails beyond ``limit`` values."""
-    vals = [r[col] for r in df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col).limit(limit + 1).collect()]
-    if len(vals) > limit:
-        raise ValueError(f"{col} has more than {limit} distinct values; a dense table over it is not kept")
-    return vals
+def every_pair(rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """Every row of ``rows`` with every row of ``columns``, for outputs that are dense by design.
 
-
-def spread_over(rows: DataFrame, values: list, col: str) -> DataFrame:
-    """Each row of ``rows`` once per value in ``values`` (a column named ``col``).
-
-    The values are a short literal list, like the values of a pivot; every row generates
-    its own copies, so no join is involved.
+    The column values are dealt into buckets and each row visits every bucket, so the pairs
+    are made by a join on the bucket, whatever the number of values.
     """
-    if not values:
-        return rows.where(F.lit(False)).withColumn(col, F.lit(None).cast("string"))
-    return rows.withColumn(col, F.explode(F.array(*[F.lit(v) for v in values])))
+    visits = rows.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(PAIR_BUCKETS - 1))))
+    dealt = columns.withColumn("_bucket", F.pmod(F.xxhash64(*columns.columns), F.lit(PAIR_BUCKETS)).cast("int"))
+    return visits.join(dealt, "_bucket").drop("_bucket")
 
 
 def dense_crosstab(df: DataFrame, row_col: str, col_col: str, count_col: str = "count") -> DataFrame:
     """Counts per (row, column) pair for every pair of the two margins, zero when absent.
 
     Rows with a null in either key are dropped. The pair counts come from a partial
-    aggregate; the distinct column values (bounded, as for a pivot) are spread over the
-    distinct row values, so the output is exactly the dense table.
+    aggregate; the distinct column values are paired with the distinct row values, so the
+    output is exactly the dense table.
     """
     kept = df.select(row_col, col_col).where(F.col(row_col).isNotNull() & F.col(col_col).isNotNull())
     counts = kept.groupBy(row_col, col_col).agg(F.count(F.lit(1)).alias(count_col))
-    dense = spread_over(counts.select(row_col).distinct(), margin_values(counts, col_col), col_col)
+    dense = every_pair(counts.select(row_col).distinct(), counts.select(col_col).distinct())
     return dense.join(counts, on=[row_col, col_col], how="left").select(
         row_col, col_col, F.coalesce(F.col(count_col), F.lit(0)).cast("long").alias(count_col)
     )

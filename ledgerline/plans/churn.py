@@ -18,7 +18,7 @@ from ledgerline.operators.outliers import long_form
 from ledgerline.operators.quantiles import exact_quantiles, running_totals
 from ledgerline.operators.stats import box_stats, chi_square_independence, welch_t_test
 from ledgerline.operators.scalars import one_row
-from ledgerline.session import checkpointed, read_table
+from ledgerline.session import checkpointed, read_table, run_dir
 
 # Churn label texts, after trimming and lower-casing, that mean churned (1) or retained (0).
 POSITIVE_LABELS = ["yes", "true", "1"]
@@ -53,7 +53,7 @@ def telco_null_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def analysis_table(raw: DataFrame) -> DataFrame:
     """Null tokens read and text columns typed from all their values; then churn and
-    contract as trimmed text and monthly charges as a number (unparsable text null)."""
+    contract as trimmed text and the charges as numbers (unparsable text null)."""
     tokened = with_null_tokens(raw)
     types = infer_text_types(tokened)
     special = {
@@ -61,6 +61,8 @@ def analysis_table(raw: DataFrame) -> DataFrame:
         "contract": strip_space(F.col("contract").cast("string")),
         "monthly_charges": to_number_or_null(F.col("monthly_charges").cast("string")),
     }
+    if "total_charges" in tokened.columns:
+        special["total_charges"] = to_number_or_null(F.col("total_charges").cast("string"))
     cols = []
     for name in tokened.columns:
         if name in special:
@@ -78,26 +80,30 @@ def label_of(churn: Column) -> Column:
     return F.when(n.isin(POSITIVE_LABELS), F.lit(1)).when(n.isin(NEGATIVE_LABELS), F.lit(0))
 
 
-# Most unmappable labels spelled out in the error; the total count is always given.
+# Most unmappable labels spelled out in the error; a longer list is written out whole.
 LISTED_BAD_LABELS = 1000
 
 
 def check_labels(df: DataFrame, churn_col: str = LABEL_COLUMN) -> DataFrame:
     """Fails listing the sorted distinct unmappable normalized labels; returns ``df``.
 
-    The distinct bad values are found by a distributed aggregate; the message spells out
-    the first ones in sorted order and states how many there are in all.
+    The distinct bad values are found by a distributed aggregate; the message spells them
+    out, or the first ones and the folder that holds the whole sorted list.
     """
     bad = (
         df.select(normalize_text(F.col(churn_col)).alias("_n"), label_of(F.col(churn_col)).alias("_l"))
         .where(F.col("_l").isNull())
         .select("_n").distinct()
     )
-    first = bad.orderBy(F.col("_n").asc_nulls_first()).limit(LISTED_BAD_LABELS).collect()
+    first = bad.orderBy(F.col("_n").asc_nulls_first()).limit(LISTED_BAD_LABELS + 1).collect()
     if first:
-        total = bad.count() if len(first) == LISTED_BAD_LABELS else len(first)
+        more = ""
+        if len(first) > LISTED_BAD_LABELS:
+            first = first[:LISTED_BAD_LABELS]
+            path = run_dir(df.sparkSession, "unmappable_labels")
+            bad.orderBy(F.col("_n").asc_nulls_first()).select(F.col("_n").alias("label")).write.json(path)
+            more = f" and more; all are listed in {path}"
         shown = ", ".join("null" if r["_n"] is None else repr(r["_n"]) for r in first)
-        more = f" ({total} distinct values in all)" if total > len(first) else ""
         raise UnmappableLabelError(f"churn labels that cannot be mapped to 0 or 1: {shown}{more}")
     return df
 

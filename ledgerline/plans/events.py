@@ -37,3 +37,46 @@ EVENT_TYPE_STATS_SQL = """
 SELECT event_type, COUNT(event_id) AS cnt, AVG(CASE WHEN NOT isnan(amount) THEN amount END) AS avg
 FROM shop_events WHERE event_type IN ('purchase', 'refund') GROUP BY event_type ORDER BY cnt DESC, event_type
 """
+
+
+def cart_conversion_of(events: DataFrame) -> DataFrame:
+    """Per day, cart events that led to a purchase by the same user within 24 hours.
+
+    Purchases are reduced to the first and last of each user and day. A cart is converted
+    if the last purchase of its day is not before it, or the first of the next day is at
+    most 24 hours later. So carts and purchases meet by user and day, and a busy user's
+    events are spread over days. Replayed rows count once.
+    """
+    day = F.to_date("event_time")
+    carts = events.where(F.col("event_type") == "cart").distinct().withColumn("cart_date", day)
+    bought = events.where(F.col("event_type") == "purchase").groupBy("user_id", day.alias("day")).agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last")
+    )
+    reachable = bought.select("user_id", F.inline(F.array(
+        F.struct(F.col("day").alias("cart_date"), F.col("last").alias("same_day"), F.lit(None).cast("timestamp_ntz").alias("next_day")),
+        F.struct(F.date_sub("day", 1).alias("cart_date"), F.lit(None).cast("timestamp_ntz").alias("same_day"), F.col("first").alias("next_day")),
+    ))).groupBy("user_id", "cart_date").agg(F.max("same_day").alias("same_day"), F.max("next_day").alias("next_day"))
+    within = (F.col("same_day") >= F.col("event_time")) | (F.col("next_day") <= F.col("event_time") + F.expr("INTERVAL 24 HOURS"))
+    marked = carts.join(reachable, ["user_id", "cart_date"], "left").withColumn("ok", F.coalesce(within, F.lit(False)))
+    return marked.groupBy("cart_date").agg(
+        F.count(F.lit(1)).alias("carts"),
+        F.count_if("ok").alias("converted"),
+        (100 * F.count_if("ok") / F.count(F.lit(1))).alias("conversion_rate"),
+        F.sum(F.when(F.col("ok"), 0.0).otherwise(F.coalesce(nan_to_null(F.col("amount")), F.lit(0.0)))).alias("open_value"),
+    )
+
+
+def cart_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carts per day, how many led to a purchase within 24 hours, and the value left open."""
+    return cart_conversion_of(load_events(spark, tables_dir))
+
+
+CART_CONVERSION_SQL = """
+WITH c AS (SELECT DISTINCT * FROM shop_events WHERE event_type = 'cart'),
+m AS (SELECT *, EXISTS (SELECT 1 FROM shop_events p WHERE p.event_type = 'purchase' AND p.user_id = c.user_id
+                        AND p.event_time >= c.event_time AND p.event_time <= c.event_time + INTERVAL 24 HOUR) AS ok FROM c)
+SELECT event_time::DATE AS cart_date, COUNT(*) AS carts, COUNT(*) FILTER (WHERE ok) AS converted,
+       100.0::DOUBLE * COUNT(*) FILTER (WHERE ok) / COUNT(*) AS conversion_rate,
+       SUM(CASE WHEN ok OR amount IS NULL OR isnan(amount) THEN 0.0::DOUBLE ELSE amount END) AS open_value
+FROM m GROUP BY 1
+"""

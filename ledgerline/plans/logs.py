@@ -6,13 +6,17 @@ characters 12-13 of its timestamp text, whatever the separator or zone suffix.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ledgerline.functions.parse import iso_date_or_null
 from ledgerline.functions.text import hour_from_text, starts_with_char
 from ledgerline.operators.aggregates import top_k
 from ledgerline.session import read_table
+from ledgerline.sources.csv import read_text_csv
 
 LOG_FIELDS = ["timestamp", "ip", "path", "status"]
 LOG_SCHEMA = StructType([StructField(c, StringType()) for c in LOG_FIELDS])
@@ -190,3 +194,29 @@ WITH k AS (SELECT CASE WHEN lower(path) LIKE '%/' AND length(path) > 1 THEN subs
 SELECT page, COUNT(DISTINCT path) AS variants, list_sort(list(DISTINCT path)) AS spellings, COUNT(*) AS lines
 FROM k GROUP BY page HAVING COUNT(DISTINCT path) > 1
 """
+
+
+def ingest_exports(spark: SparkSession, exports: list[str], table: str) -> DataFrame:
+    """Loads CSV exports of the access log into a new table divided by day; returns the table.
+
+    Each export is a file, or a folder of files written alike, with a header of its own.
+    A line's day is the start of its timestamp text; lines without a valid date share the
+    null day. Fails when the table holds another number of lines than the exports.
+    """
+    lines = reduce(DataFrame.unionByName, [read_text_csv(spark, path, LOG_FIELDS) for path in exports])
+    dated = lines.withColumn("log_date", iso_date_or_null(F.substring("timestamp", 1, 10)))
+    # Gathers each day into few files and splits very busy days.
+    dated.hint("rebalance", "log_date").write.partitionBy("log_date").parquet(table)
+    stored = spark.read.schema(dated.schema).parquet(table)
+    if stored.count() != lines.count():
+        raise RuntimeError(f"{table} does not hold as many lines as the exports")
+    return stored
+
+
+def daily_traffic(logs: DataFrame) -> DataFrame:
+    """Requests, answers with a 5xx status and different clients per ``log_date``."""
+    return logs.groupBy("log_date").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(starts_with_char(F.col("status"), "5")).alias("server_errors"),
+        F.count_distinct(F.when(F.col("ip") != "", F.col("ip"))).alias("clients"),
+    )

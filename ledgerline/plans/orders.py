@@ -18,7 +18,7 @@ from ledgerline.operators.cleaning import (
     parse_order_lines,
     save_rules,
 )
-from ledgerline.operators.aggregates import margin_values, spread_over
+from ledgerline.operators.aggregates import every_pair
 from ledgerline.operators.joins import join_many_to_one
 from ledgerline.operators.outliers import iqr_bounds
 from ledgerline.operators.quantiles import exact_quantiles, join_on_groups
@@ -182,7 +182,9 @@ def category_summary_of(clean: DataFrame) -> DataFrame:
 def category_region_pivot_of(clean: DataFrame) -> DataFrame:
     kept = clean.where(F.col("category").isNotNull())
     sums = kept.groupBy("category", "region").agg(F.sum("sales").alias("_s"))
-    dense = spread_over(kept.select("category").distinct(), margin_values(clean, "region"), "region")
+    dense = every_pair(
+        kept.select("category").distinct(), clean.select("region").where(F.col("region").isNotNull()).distinct()
+    )
     return dense.join(sums, ["category", "region"], "left").select(
         "category", "region", F.bround(F.coalesce(F.col("_s"), F.lit(0.0)), 1).alias("sales")
     )

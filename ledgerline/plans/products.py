@@ -7,12 +7,13 @@ its record is the body of the lowest such attempt.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.parse import parse_json_or_null
-from ledgerline.functions.text import normalize_text
-from ledgerline.operators.records import Field, validate
+from ledgerline.functions.text import normalize_text, strip_space
+from ledgerline.operators.records import INTEGER_TYPES, Field, validate
+from ledgerline.operators.run_summary import store_summary
 from ledgerline.session import checkpointed, read_table, run_dir, spread
 
 PRODUCT_FIELDS = (
@@ -102,7 +103,10 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def product_etl_run(log: DataFrame, out: str) -> DataFrame:
-    """Extract, validate and load; verifies every count law and returns valid products."""
+    """Extract, validate and load; verifies every count law and returns valid products.
+
+    The run's counts are stored beside its outputs, in ``summary``.
+    """
     spark = log.sparkSession
     outcomes = checkpointed(fetch_outcomes(log))
     validated = checkpointed(validate_products(outcomes))
@@ -126,6 +130,10 @@ def product_etl_run(log: DataFrame, out: str) -> DataFrame:
         raise RuntimeError("valid plus invalid differs from collected")
     if saved_count != roundtrip:
         raise RuntimeError(f"Parquet round trip lost rows: wrote {saved_count}, read {roundtrip}")
+    store_summary(spark, f"{out}/summary", "product_etl", {
+        "collected": counts["collected"], "extract_failed": counts["failed"], "valid": v["valid"], "invalid": v["invalid"],
+        "saved_count": saved_count, "roundtrip_count": roundtrip,
+    })
     return saved.select("id", "name", "category", "price")
 
 
@@ -206,3 +214,60 @@ SELECT id, name, lower(regexp_replace(category, '^[\s\pZ\x{FEFF}]+|[\s\pZ\x{FEFF
 FROM v
 WHERE id IS NOT NULL AND tname = 'VARCHAR' AND tcat = 'VARCHAR' AND price IS NOT NULL AND NOT isnan(price) AND price > 0
 """
+
+
+# Text that counts as a price: digits with an optional fraction.
+PLAIN_DECIMAL = r"^([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+
+
+def logged_price(body: Column) -> Column:
+    """The price in a logged JSON body if it is a number above 0 or text of one, else null."""
+    price = F.try_variant_get(parse_json_or_null(body), "$.price", "variant")
+    kind = F.schema_of_variant(price)
+    text = strip_space(F.try_variant_get(price, "$", "string"))
+    number = F.when(kind == "STRING", F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))).when(
+        kind.isin(INTEGER_TYPES) | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), F.try_variant_get(price, "$", "double")
+    )
+    return F.when(number > 0, number)
+
+
+def price_history(log: DataFrame) -> DataFrame:
+    """Every successful fetch with its price, the last known price before it and the change.
+
+    A product's fetches are ordered day by day: windows cover one product and day, and what
+    a day starts with comes from the last prices of the days before. So a product fetched
+    very often is spread over its days. Fetches logged twice count once.
+    """
+    fetches = log.where(F.col("http_status") == 200).select("product_id", "request_id", "requested_at", "body").distinct()
+    priced = checkpointed(spread(fetches).select(
+        "product_id", "request_id", "requested_at", logged_price(F.col("body")).alias("price"), F.to_date("requested_at").alias("_day")
+    ))
+    order = F.struct("requested_at", "request_id")
+    days = priced.groupBy("product_id", "_day").agg(F.max_by("price", F.when(F.col("price").isNotNull(), order)).alias("_close"))
+    earlier = Window.partitionBy("product_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    opening = days.select("product_id", "_day", F.last("_close", ignorenulls=True).over(earlier).alias("_open"))
+    before = Window.partitionBy("product_id", "_day").orderBy("requested_at", "request_id").rowsBetween(Window.unboundedPreceding, -1)
+    out = priced.join(opening, ["product_id", "_day"]).withColumn(
+        "previous_price", F.coalesce(F.last("price", ignorenulls=True).over(before), F.col("_open"))
+    )
+    return out.select(
+        "product_id", "request_id", "requested_at", "price", "previous_price", (F.col("price") - F.col("previous_price")).alias("price_change")
+    )
+
+
+def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prices of all successful fetches of the recurring price collection, over time."""
+    return price_history(read_table(spark, tables_dir, "product_refetch_log"))
+
+
+PRODUCT_PRICE_HISTORY_SQL = r"""
+WITH f AS (SELECT DISTINCT product_id, request_id, requested_at, body FROM product_refetch_log WHERE http_status = 200),
+j AS (SELECT *, CASE WHEN json_valid(body) THEN json_type(body, '$.price') END AS kind,
+             CASE WHEN json_valid(body) THEN trim(json_extract_string(body, '$.price')) END AS txt FROM f),
+p AS (SELECT *, CASE WHEN kind IN ('UBIGINT', 'BIGINT', 'DOUBLE') OR (kind = 'VARCHAR' AND regexp_matches(txt, '^([0-9]+[.]?[0-9]*|[.][0-9]+)$'))
+                     THEN TRY_CAST(txt AS DOUBLE) END AS number FROM j),
+q AS (SELECT product_id, request_id, requested_at, CASE WHEN number > 0 THEN number END AS price FROM p)
+SELECT product_id, request_id, requested_at, price,
+       LAST_VALUE(price IGNORE NULLS) OVER w AS previous_price, price - LAST_VALUE(price IGNORE NULLS) OVER w AS price_change
+FROM q WINDOW w AS (PARTITION BY product_id ORDER BY requested_at, request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.formatting import thousands
-from ledgerline.functions.parse import price_or_null
+from ledgerline.functions.parse import iso_date_or_null, price_or_null
 from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.operators.outliers import clip, iqr_bounds
 from ledgerline.operators.quantiles import exact_quantiles
@@ -65,8 +65,11 @@ def quality_rules_report(filled: DataFrame) -> DataFrame:
     })
 
 
-def clean_strict(raw: DataFrame) -> DataFrame:
-    """Strictly cleaned lines with ``amount``; fails on missing columns or broken rules."""
+def clean_strict(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Strictly cleaned lines with ``amount``; fails on missing columns or broken rules.
+
+    Columns named in ``keep`` are handed on unchanged.
+    """
     require_columns(raw, REPORT_COLUMNS, "raw_orders")
     filled = impute_strict(spread(raw))
     with reused(filled) as kept:
@@ -76,7 +79,7 @@ def clean_strict(raw: DataFrame) -> DataFrame:
         "order_id", "region", "category",
         clip(F.col("quantity"), lit_double(b["quantity"][0]), lit_double(b["quantity"][1])).alias("quantity"),
         clip(F.col("unit_price"), lit_double(b["unit_price"][0]), lit_double(b["unit_price"][1])).alias("unit_price"),
-        "discount",
+        "discount", *keep,
     )
     return clipped.withColumn("amount", F.col("quantity") * F.col("unit_price") * (F.lit(1.0) - F.col("discount")))
 
@@ -242,3 +245,30 @@ WHERE (table_name = 'raw_orders' AND missing_column NOT IN (SELECT column_name F
    OR (table_name = 'telco_customers' AND missing_column NOT IN (SELECT column_name FROM (DESCRIBE telco_customers)))
 ORDER BY table_name, missing_column
 """
+
+
+def daily_trend_of(clean: DataFrame) -> DataFrame:
+    """Sales per calendar date of lines with ``order_date``, ``order_id`` and ``amount``.
+
+    Dates without lines between the first and the last are zero. ``week_average`` covers a
+    date and the six before it, fewer at the start. Lines without a date are left out.
+    """
+    daily = checkpointed(clean.where(F.col("order_date").isNotNull()).groupBy("order_date").agg(
+        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_sales"), F.count_distinct("order_id").alias("order_count")
+    ))
+    span = daily.agg(F.min("order_date").alias("low"), F.max("order_date").alias("high")).where("low is not null")
+    calendar = span.select(F.explode(F.sequence("low", "high")).alias("order_date"))
+    filled = calendar.join(daily, "order_date", "left").fillna(0, ["total_sales", "order_count"])
+    # One row per calendar date reaches this window.
+    week = Window.orderBy("order_date").rowsBetween(-6, 0)
+    return filled.select(
+        "order_date", "total_sales", "order_count",
+        F.when(F.col("order_count") == 0, 0.0).otherwise(F.try_divide("total_sales", "order_count")).alias("average_order"),
+        F.avg("total_sales").over(week).alias("week_average"),
+    )
+
+
+def daily_sales_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net sales, orders and average order value per day, with a seven-day average."""
+    clean = clean_strict(load_orders(spark, tables_dir), keep=("order_date",))
+    return daily_trend_of(clean.withColumn("order_date", iso_date_or_null(F.col("order_date"))))

@@ -49,6 +49,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as an object of it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
 def stream_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
     """Where a stream finds table ``name``: a folder, and a filter on file names if needed.
 
@@ -56,8 +62,7 @@ def stream_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[st
     streamed from the folder around it, which holds other tables too.
     """
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    table = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = table.getFileSystem(spark._jsc.hadoopConfiguration())
+    files, table = file_system(spark, path)
     return (path, None) if files.getFileStatus(table).isDirectory() else (tables_dir, f"{name}.parquet")
 
 

@@ -10,8 +10,11 @@ BOM = "\ufeff"
 
 
 def read_text_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The named columns of a headed CSV, in any order there, every field kept as text."""
-    return strip_bom_names(spark.read.options(header="true", escape='"').csv(path)).select(*columns)
+    """The named columns of a headed CSV, in any order there, every field kept as text.
+
+    Quoted values may hold line breaks, so each file is read by one task.
+    """
+    return strip_bom_names(spark.read.options(header="true", escape='"', multiLine="true").csv(path)).select(*columns)
 
 
 def strip_bom_names(df: DataFrame) -> DataFrame:
