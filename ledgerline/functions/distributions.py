@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 _EPS = 1e-15
 _TINY = 1e-300
-_MAX_ITER = 10_000
+_MAX_ITER = 10_000_000
 
 
 def _beta_continued_fraction(a: float, b: float, x: float) -> float:
@@ -41,8 +41,8 @@ def _beta_continued_fraction(a: float, b: float, x: float) -> float:
         delta = d * c
         h *= delta
         if abs(delta - 1.0) < _EPS:
-            break
-    return h
+            return h
+    raise ArithmeticError(f"incomplete beta function did not converge for a={a}, b={b}, x={x}")
 
 
 def regularized_beta(x: float, a: float, b: float) -> float:

@@ -255,8 +255,9 @@ def exact_quantiles(
         lo, hi = F.col(f"_lo{k}"), F.col(f"_hi{k}")
         if method == LINEAR:
             h = (F.col("n") - 1).cast("double") * F.lit(float(q))
-            frac = h - F.floor(h)
-            cols.append(F.when(frac == 0, lo).otherwise(lo + (hi - lo) * frac).alias(name))
+            # The terms and their order are those of Spark's percentile, so both ways agree to the last digit.
+            between = (F.ceil(h) - h) * lo + (h - F.floor(h)) * hi
+            cols.append(F.when((h == F.floor(h)) | (lo == hi), lo).otherwise(between).alias(name))
         else:
             cols.append(lo.alias(name))
     return out.select(*g, "n", *cols)

@@ -96,3 +96,12 @@ def test_distinct_bound_path_with_many_repeats(spark):
         exp = np.quantile(vals, [0.25, 0.5, 0.9])
         assert got[grp]["n"] == len(vals)
         assert [got[grp][k] for k in "abc"] == pytest.approx(list(exp))
+
+
+def test_both_ways_agree_to_the_last_digit(spark):
+    rows = spark.range(4_000).select((F.col("id") % 97).alias("g"), (F.rand(5) * 1e4).alias("v"))
+    rows = spark.createDataFrame(rows.collect(), rows.schema)
+    probs, names = [0.1, 0.25, 0.5, 0.75], ["a", "b", "c", "d"]
+    small = exact_quantiles(rows, "v", probs, names, ["g"])
+    large = exact_quantiles(rows, "v", probs, names, ["g"], in_memory_limit=None)
+    assert sorted(small.collect()) == sorted(large.collect())
