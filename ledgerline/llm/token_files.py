@@ -31,113 +31,130 @@ RECORD = 2048 * BLOCK
 SLOTS = 1024
 # Share of the probability (of 2^16) that a context's prediction gets, by its confidence.
 SHARE = np.array([0, 20000, 36000, 46000, 52000, 56000, 58000, 60000], dtype=np.int64)
+# Ids fall into sizes: below 256, then one for each bit length. The first id of each size, and
+# the bits that tell its ids apart.
+FIRST = np.array([0, *(1 << n for n in range(8, 16))])
+BITS = np.array([8, *range(8, 16)])
+# Share (of 2^16) that a size has at least, so that every id has an interval of its own.
+LEAST = 200
+# Ids after which the shares of the sizes are counted anew.
+REFRESH = 16
 
 
 class Mixer:
-    """Predictions for many blocks at once; one row of each array is one block."""
+    """Predictions for many blocks at once; one column of each array is one block."""
 
     def __init__(self, blocks: int):
-        self.row = np.arange(blocks) * SLOTS
-        self.after_one = np.zeros(blocks * SLOTS, dtype=np.int64)
-        self.after_two = np.zeros(blocks * SLOTS, dtype=np.int64)
-        self.sizes = np.ones((blocks, 17), dtype=np.int64)
-        self.last = np.zeros(blocks, dtype=np.int64)
-        self.before = np.zeros(blocks, dtype=np.int64)
+        self.column = np.arange(blocks)
+        self.row = self.column * SLOTS
+        self.after_one = np.zeros(blocks * SLOTS, dtype=np.int32)
+        self.after_two = np.zeros(blocks * SLOTS, dtype=np.int32)
+        self.sizes = np.ones(len(FIRST) * blocks, dtype=np.int64)
+        self.last = self.before = np.zeros(blocks, dtype=np.int64)
+        self.steps = 0
 
     def predict(self) -> None:
-        """Sets the predicted ids and the upper bounds of their probability intervals."""
+        """Sets the predicted ids and the upper bounds (of 2^16) of their probability intervals."""
         self.one = self.row + ((self.last * 40503 >> 6) & (SLOTS - 1))
         self.two = self.row + (((self.last * 40503 + self.before * 30011) >> 7) & (SLOTS - 1))
         self.old_one, self.old_two = self.after_one[self.one], self.after_two[self.two]
         self.id_one, self.id_two = self.old_one >> 3, self.old_two >> 3
         self.bound_two = SHARE[self.old_two & 7]
-        rest = 65536 - self.bound_two
-        self.bound_one = self.bound_two + (rest * SHARE[self.old_one & 7] >> 16)
+        self.bound_one = self.bound_two + ((65536 - self.bound_two) * SHARE[self.old_one & 7] >> 16)
         # Where both contexts say the same, their shares add up.
         self.bound_two = np.where(self.id_one == self.id_two, self.bound_one, self.bound_two)
-
-    def update(self, ids: np.ndarray) -> None:
+        if self.steps % REFRESH == 0:
+            sums = np.cumsum(self.sizes.reshape(len(FIRST), -1), axis=0)
+            self.bounds = np.zeros((len(FIRST) + 1, len(self.row)), dtype=np.int64)
+            self.bounds[1:] = sums * (65536 - LEAST * len(FIRST)) // sums[-1] + LEAST * np.arange(1, len(FIRST) + 1)[:, None]
+        self.steps += 1
+
+    def other(self, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of a size start, and the width of each, for ids that no context predicted."""
+        at = size * len(self.row) + self.column
+        bounds, room = self.bounds.ravel(), 65536 - self.bound_one
+        start = bounds[at]
+        width = room * (bounds[at + len(self.row)] - start) >> BITS[size]
+        return (self.bound_one << 16) + room * start, width
+
+    def update(self, ids: np.ndarray, size: np.ndarray) -> None:
+        self.sizes[size * len(self.row) + self.column] += 8
         for table, slot, old, guess in (
             (self.after_one, self.one, self.old_one, self.id_one),
             (self.after_two, self.two, self.old_two, self.id_two),
         ):
             sure = old & 7
             table[slot] = np.where(
-                (guess == ids) & (sure > 0), (ids << 3) | np.minimum(sure + 1, 7),
-                np.where(sure > 2, old - 2, (ids << 3) | 1),
+                (guess == ids) & (sure > 0), old + (sure < 7), np.where(sure > 2, old - 2, (ids << 3) | 1)
             )
         self.before, self.last = self.last, ids
 
-    def size_bounds(self, rows: np.ndarray) -> np.ndarray:
-        """Cumulative probabilities (of 2^16) of the bit lengths 0 to 16 in some blocks."""
-        sums = np.cumsum(self.sizes[rows], axis=1)
-        bounds = np.zeros((len(rows), 18), dtype=np.int64)
-        bounds[:, 1:] = sums * (65536 - 17) // sums[:, -1:] + np.arange(1, 18)
-        return bounds
-
-
-def _bit_length(ids: np.ndarray) -> np.ndarray:
-    return np.frexp(ids.astype(np.float64))[1].astype(np.int64)
-
 
 class Writer:
-    """Range encoders with 48-bit bounds that put out 16 bits at a time."""
+    """Range encoders with 64-bit bounds that put out 16 bits at a time."""
 
     def __init__(self, blocks: int, steps: int):
-        self.low = np.zeros(blocks, dtype=np.int64)
-        self.span = np.full(blocks, (1 << 48) - 1, dtype=np.int64)
-        self.words = np.zeros((blocks, 3 * steps + 4), dtype=np.int64)
+        self.low = np.zeros(blocks, dtype=np.uint64)
+        self.span = np.full(blocks, (1 << 64) - 1, dtype=np.uint64)
+        # The first word takes a carry and stays zero.
+        self.words = np.zeros((3 * steps + 2, blocks), dtype=np.int32)
         self.count = np.ones(blocks, dtype=np.int64)
 
-    def put(self, rows: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
-        unit = self.span[rows] >> 16
-        low, span = self.low[rows] + start * unit, size * unit
-        carry = rows[low >> 48 > 0]
-        self.words[carry, self.count[carry] - 1] += 1
-        low &= (1 << 48) - 1
-        short = span < 1 << 32
-        some = rows[short]
-        self.words[some, self.count[some]] = low[short] >> 32
-        self.count[some] += 1
-        self.low[rows] = np.where(short, (low << 16) & ((1 << 48) - 1), low)
-        self.span[rows] = np.where(short, span << 16, span)
+    def _raise(self, amount: np.ndarray | np.uint64) -> None:
+        low = self.low + amount
+        carry = np.nonzero(low < self.low)[0]
+        self.words[self.count[carry] - 1, carry] += 1
+        self.low = low
+
+    def put(self, start: np.ndarray, width: np.ndarray) -> None:
+        """Codes one interval (of 2^32) in every block."""
+        unit = self.span >> 32
+        self._raise(start.view(np.uint64) * unit)
+        self.span = width.view(np.uint64) * unit
+        while len(short := np.nonzero(self.span < 1 << 48)[0]):
+            low, count = self.low[short], self.count[short]
+            self.words[count, short] = low >> 48
+            self.count[short] = count + 1
+            self.low[short] = low << 16
+            self.span[short] <<= 16
 
     def finish(self) -> list[bytes]:
-        rows = np.arange(len(self.low))
-        for shift in (32, 16, 0):
-            self.words[rows, self.count] = self.low >> shift & 0xFFFF
-            self.count += 1
-        for i in range(self.words.shape[1] - 1, 0, -1):
-            self.words[:, i - 1] += self.words[:, i] >> 16
-        words = (self.words & 0xFFFF).astype("<u2")
-        return [w[1:n].tobytes() for w, n in zip(words, self.count)]
+        # The highest 16 bits of some value in the interval are enough: readers add zeros.
+        self._raise(np.uint64((1 << 48) - 1))
+        self.words[self.count, np.arange(len(self.low))] = self.low >> 48
+        words = self.words[: self.count.max() + 1]
+        for i in range(len(words) - 1, 0, -1):
+            words[i - 1] += words[i] >> 16
+        columns = np.ascontiguousarray((words & 0xFFFF).astype("<u2").T)
+        return [w[1: n + 1].tobytes() for w, n in zip(columns, self.count)]
 
 
 class Reader:
     """Range decoders for what ``Writer`` put out."""
 
     def __init__(self, blocks: list[bytes]):
-        width = max(map(len, blocks)) // 2 + 4
-        self.words = np.zeros((len(blocks), width), dtype=np.int64)
-        for row, data in zip(self.words, blocks):
-            row[: len(data) // 2] = np.frombuffer(data, dtype="<u2")
-        self.code = (self.words[:, 0] << 32) | (self.words[:, 1] << 16) | self.words[:, 2]
-        self.count = np.full(len(blocks), 3)
-        self.span = np.full(len(blocks), (1 << 48) - 1, dtype=np.int64)
-
-    def peek(self, rows: np.ndarray) -> np.ndarray:
-        # Both numbers are below 2^48, so the quotient of the floats is exact when cut.
-        return np.minimum((self.code[rows] / (self.span[rows] >> 16)).astype(np.int64), 65535)
-
-    def take(self, rows: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
-        unit = self.span[rows] >> 16
-        code, span = self.code[rows] - start * unit, size * unit
-        short = span < 1 << 32
-        some = rows[short]
-        code[short] = code[short] << 16 | self.words[some, self.count[some]]
-        self.count[some] += 1
-        self.code[rows] = code
-        self.span[rows] = np.where(short, span << 16, span)
+        columns = np.zeros((len(blocks), max(map(len, blocks)) // 2 + 4), dtype="<u2")
+        for column, data in zip(columns, blocks):
+            column[: len(data) // 2] = np.frombuffer(data, dtype="<u2")
+        self.words = np.ascontiguousarray(columns.T).astype(np.uint64)
+        self.code = self.words[0] << 48 | self.words[1] << 32 | self.words[2] << 16 | self.words[3]
+        self.count = np.full(len(blocks), 4)
+        self.span = np.full(len(blocks), (1 << 64) - 1, dtype=np.uint64)
+
+    def peek(self) -> np.ndarray:
+        """A value (of 2^32) inside the next interval of every block."""
+        return (self.code // (self.span >> 32)).view(np.int64)
+
+    def take(self, start: np.ndarray, width: np.ndarray) -> None:
+        unit = self.span >> 32
+        self.code -= start.view(np.uint64) * unit
+        self.span = width.view(np.uint64) * unit
+        while len(short := np.nonzero(self.span < 1 << 48)[0]):
+            count = self.count[short]
+            # Only damaged blocks are read beyond their end.
+            self.code[short] = self.code[short] << 16 | self.words[np.minimum(count, len(self.words) - 1), short]
+            self.count[short] = count + 1
+            self.span[short] <<= 16
 
 
 def compress(ids: np.ndarray) -> list[bytes]:
@@ -145,55 +162,38 @@ def compress(ids: np.ndarray) -> list[bytes]:
     blocks = -(-len(ids) // BLOCK)
     table = np.zeros((blocks, BLOCK), dtype=np.int64)
     table.ravel()[: len(ids)] = ids
-    mixer, writer = Mixer(blocks), Writer(blocks, min(BLOCK, len(ids)))
-    every = np.arange(blocks)
-    for column in np.ascontiguousarray(table.T)[: len(ids)]:
+    table = np.ascontiguousarray(table.T)[: len(ids)]
+    mixer, writer = Mixer(blocks), Writer(blocks, len(table))
+    for column, size in zip(table, np.searchsorted(FIRST, table, side="right") - 1):
         mixer.predict()
-        by_two = (column == mixer.id_two) & (mixer.bound_two > 0)
-        by_one = ~by_two & (column == mixer.id_one) & (mixer.bound_one > mixer.bound_two)
-        start = np.where(by_two, 0, np.where(by_one, mixer.bound_two, mixer.bound_one))
-        end = np.where(by_two, mixer.bound_two, np.where(by_one, mixer.bound_one, 65536))
-        writer.put(every, start, end - start)
-        rows = np.nonzero(~(by_two | by_one))[0]
-        if len(rows):
-            rest = column[rows]
-            length = _bit_length(rest)
-            bounds = mixer.size_bounds(rows)
-            at = np.arange(len(rows))
-            writer.put(rows, bounds[at, length], bounds[at, length + 1] - bounds[at, length])
-            bits = np.maximum(length - 1, 0)
-            writer.put(rows, (rest - (1 << bits) * (length > 0)) << (16 - bits), 1 << (16 - bits))
-            mixer.sizes[rows, length] += 8
-        mixer.update(column)
+        start, width = mixer.other(size)
+        start += (column - FIRST[size]) * width
+        two, one = mixer.bound_two << 16, mixer.bound_one << 16
+        by_one = (column == mixer.id_one) & (one > two)
+        start, width = np.where(by_one, two, start), np.where(by_one, one - two, width)
+        by_two = (column == mixer.id_two) & (two > 0)
+        writer.put(np.where(by_two, 0, start), np.where(by_two, two, width))
+        mixer.update(column, size)
     return writer.finish()
 
 
 def expand(blocks: list[bytes], total: int) -> np.ndarray:
     """The ``total`` ids that ``compress`` coded."""
     mixer, reader = Mixer(len(blocks)), Reader(blocks)
-    every = np.arange(len(blocks))
     out = np.zeros((min(BLOCK, total), len(blocks)), dtype=np.int64)
     for step in range(len(out)):
         mixer.predict()
-        value = reader.peek(every)
-        by_two = value < mixer.bound_two
-        by_one = ~by_two & (value < mixer.bound_one)
-        start = np.where(by_two, 0, np.where(by_one, mixer.bound_two, mixer.bound_one))
-        end = np.where(by_two, mixer.bound_two, np.where(by_one, mixer.bound_one, 65536))
-        reader.take(every, start, end - start)
-        ids = np.where(by_two, mixer.id_two, mixer.id_one)
-        rows = np.nonzero(~(by_two | by_one))[0]
-        if len(rows):
-            bounds = mixer.size_bounds(rows)
-            length = (bounds[:, 1:] <= reader.peek(rows)[:, None]).sum(axis=1)
-            at = np.arange(len(rows))
-            reader.take(rows, bounds[at, length], bounds[at, length + 1] - bounds[at, length])
-            bits = np.maximum(length - 1, 0)
-            low = reader.peek(rows) >> (16 - bits)
-            reader.take(rows, low << (16 - bits), 1 << (16 - bits))
-            ids[rows] = low + (1 << bits) * (length > 0)
-            mixer.sizes[rows, length] += 8
-        mixer.update(ids)
+        value = reader.peek()
+        two, one = mixer.bound_two << 16, mixer.bound_one << 16
+        size = (mixer.bounds[1:-1] <= (value - one) // (65536 - mixer.bound_one)).sum(axis=0)
+        start, width = mixer.other(size)
+        place = (value - start) // width
+        ids, start = FIRST[size] + place, start + place * width
+        by_one, by_two = value < one, value < two
+        ids = np.where(by_two, mixer.id_two, np.where(by_one, mixer.id_one, ids))
+        start = np.where(by_two, 0, np.where(by_one, two, start))
+        reader.take(start, np.where(by_two, two, np.where(by_one, one - two, width)))
+        mixer.update(ids, np.searchsorted(FIRST, ids, side="right") - 1)
         out[step] = ids
     return np.ascontiguousarray(out.T).ravel()[:total]
 
