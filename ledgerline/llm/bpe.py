@@ -28,7 +28,7 @@ from ledgerline.session import read_table
 # Characters of a word beyond which it is encoded as a tree.
 PIECE = 4096
 # Stretches between spaces remembered by a task.
-REMEMBERED = 300_000
+REMEMBERED = 400_000
 # Documents that a task hands on at once.
 ROWS = 500
 # The split that byte-level tokenizers use when their file names none.
@@ -51,7 +51,7 @@ class Encoder(dict):
 
     def __init__(self, definition: str):
         super().__init__()
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
         parts = json.loads(definition)
         steps = parts["pre_tokenizer"].get("pretokenizers", [parts["pre_tokenizer"]])
         patterns = [s["pattern"]["Regex"] for s in steps if s["type"] == "Split"]
@@ -80,21 +80,18 @@ class Encoder(dict):
         """Ids of a text without special tokens, encoded word by word."""
         if self.normalizer is not None:
             text = text.lower() if self.lower and text.isascii() else self.normalizer.normalize_str(text)
-        ids = array("I")
-        for word in self.words(text):
-            found = self.known.get(word)
-            if found is None:
-                if word.isascii() and word.isprintable():
-                    letters = word.replace(" ", BYTE_LETTERS[32])
-                else:
-                    letters = word.encode("utf-8", "replace").decode("latin-1").translate(BYTE_TABLE)
-                if len(letters) > PIECE:
-                    found = self.tree(letters)
-                else:
-                    found = [t.id for t in self.model.tokenize(letters)]
-                    self.known[word] = found
-            ids.extend(found)
-        return ids.tobytes()
+        found = [self.known.get(word) or self.of_word(word) for word in self.words(text)]
+        return found[0] if len(found) == 1 else b"".join(found)
+
+    def of_word(self, word: str) -> bytes:
+        if word.isascii() and word.isprintable():
+            letters = word.replace(" ", BYTE_LETTERS[32])
+        else:
+            letters = word.encode("utf-8", "replace").decode("latin-1").translate(BYTE_TABLE)
+        if len(letters) > PIECE:
+            return array("I", self.tree(letters)).tobytes()
+        self.known[word] = found = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
+        return found
 
     def ids(self, text: str) -> bytes:
         """Ids of a text; special tokens spelled out in it get their own id."""
