@@ -3,10 +3,11 @@
 Texts are turned into templates: a number becomes ``<number>``, a unit of measure
 ``<unit>``, and a capitalised word inside a sentence ``<name>``; other words are lower-cased
 and lose the punctuation around them. A question copied with other values keeps its
-template. Windows of ``WINDOW`` template words are hash-joined against the benchmark, and
-the windows that meet are checked for slot consistency: within a document, a value of the
-question must always be replaced by the same value. Everything runs as built-in column
-functions.
+template. A second reading ignores case and takes names literally, so that copies in upper
+or lower case are found as well. Windows of ``WINDOW`` template words are hash-joined
+against the benchmark, and the windows that meet are checked for slot consistency: within a
+document, a value of the question must always be replaced by the same value. Everything runs
+as built-in column functions.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from ledgerline.session import read_table
 # A power of two: window hashes are built by doubling.
 WINDOW = 8
 MIN_COVERAGE = 0.6
+# The readings of a text: capitalised words are names, or case is ignored.
+NAMES, CASELESS = 0, 1
 UNITS = (
     "mm cm m km in ft yd mi inch inches foot feet yard yards mile miles metre metres meter meters "
     "mg g kg t oz lb lbs gram grams pound pounds ton tons ml l litre litres liter liters "
@@ -35,13 +38,15 @@ def words_of(text: Column) -> Column:
 
 
 def with_template(source: DataFrame, text: str, prefix: str = "") -> DataFrame:
-    """Adds the words of a text and their template.
+    """Adds the words of a text and their template, as the column ``reading`` says.
 
     In a template numbers, units after a number, and capitalised words are placeholders.
-    Each step is a projection of its own, so that its result is computed once.
+    The caseless reading has lower-case words only, so none of them is a name. Each step is
+    a projection of its own, so that its result is computed once.
     """
     words, template = f"{prefix}words", f"{prefix}template"
-    out = source.withColumn(words, words_of(F.col(text))).withColumn(template, F.transform(words, F.lower))
+    read = F.when(F.col("reading") == NAMES, F.col(text)).otherwise(F.lower(text))
+    out = source.withColumn(words, words_of(read)).withColumn(template, F.transform(words, F.lower))
     out = out.withColumn(template, F.zip_with(
         words, template,
         lambda word, small: F.when(word < ":", "<number>").when(word != small, "<name>").otherwise(small),
@@ -58,7 +63,7 @@ def _with_windows(templates: DataFrame) -> DataFrame:
     Hashes of runs are joined in pairs, to runs of two, four and eight words. The last
     hashes cover fewer words, so they never equal one of a whole window.
     """
-    out = templates.withColumn("windows", F.transform("template", lambda w: F.xxhash64(w)))
+    out = templates.withColumn("windows", F.transform("template", lambda w: F.xxhash64("reading", w)))
     length = 1
     while length < WINDOW:
         later = F.slice("windows", 1 + length, F.size("template"))
@@ -68,17 +73,18 @@ def _with_windows(templates: DataFrame) -> DataFrame:
 
 
 def _question_windows(benchmark: DataFrame) -> DataFrame:
-    """(item_id, item_text, n_windows, item_at, window) of the windows that can identify a question.
+    """(item_id, item_text, reading, n_windows, item_at, window) of the windows that can identify a question.
 
     Windows in which fewer than half the words are literal words say too little.
     """
     items = benchmark.select("item_id", F.col("text").alias("item_text")).where("item_text is not null").distinct()
+    items = items.withColumn("reading", F.explode(F.array(F.lit(NAMES), F.lit(CASELESS))))
     telling = F.expr(
         "filter(transform(windows, (w, i) -> struct(i as item_at, w as window)), x -> "
         f"x.item_at + {WINDOW} <= size(template) and 2 * size(filter(slice(template, x.item_at + 1, {WINDOW}), t -> t not like '<%')) >= {WINDOW})"
     )
     windows = _with_windows(with_template(items, "item_text")).withColumn("telling", telling)
-    return windows.select("item_id", "item_text", F.size("telling").alias("n_windows"), F.inline_outer("telling"))
+    return windows.select("item_id", "item_text", "reading", F.size("telling").alias("n_windows"), F.inline_outer("telling"))
 
 
 def _slot_pairs() -> Column:
@@ -96,7 +102,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVER
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. ``coverage`` is the share
     of the question's windows found in the document, at least ``min_coverage``; ``exact``
-    tells whether all numbers, units and names are the question's own. At most one slot
+    tells whether all numbers, units and names are the question's own, in any case. At most one slot
     value in five may be replaced inconsistently. Questions shorter than WINDOW words, null
     texts and null ids have no result; rows that share an id are judged one by one and give
     one row.
@@ -105,12 +111,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVER
     texts = docs.where("doc_id is not null and text is not null").select(
         "doc_id", F.xxhash64("text").alias("text_key"), "text"
     )
+    readings = texts.withColumn("reading", F.explode(F.array(F.lit(NAMES), F.lit(CASELESS))))
     matches = (
-        _with_windows(with_template(texts, "text"))
+        _with_windows(with_template(readings, "text"))
         # The outer form: for an inner explode Spark also evaluates its input in a filter.
         .select("doc_id", "text_key", F.posexplode_outer("windows").alias("at", "window"))
-        .join(broadcast_if_small(questions.select("item_id", "n_windows", "item_at", "window")), "window")
-        .groupBy("doc_id", "text_key", "item_id")
+        .join(broadcast_if_small(questions.select("item_id", "reading", "n_windows", "item_at", "window")), "window")
+        .groupBy("doc_id", "text_key", "item_id", "reading")
         .agg(
             (F.count_distinct("item_at") / F.first("n_windows")).alias("coverage"),
             F.collect_list(F.struct("at", "item_at")).alias("matches"),
@@ -131,7 +138,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVER
         slots.groupBy("doc_id", "item_id")
         .agg(
             F.max("coverage").alias("coverage"),
-            F.max(F.forall("pairs", lambda p: p["asked"] == p["found"])).alias("exact"),
+            # Names are no slots of the caseless reading; one that was changed shows in the coverage.
+            F.max(
+                F.forall("pairs", lambda p: p["asked"] == p["found"]) & ((F.col("reading") == NAMES) | (F.col("coverage") == 1))
+            ).alias("exact"),
             F.min(F.size("pairs") - 1.2 * F.col("asked")).alias("conflicts"),
         )
         .where("conflicts <= 0")

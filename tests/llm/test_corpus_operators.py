@@ -91,6 +91,20 @@ def test_questions_are_found_with_other_values(spark):
     assert {(r.doc_id, r.item_id, r.exact) for r in found} == {(1, 8, True), (2, 8, False)}
 
 
+def leaked(spark, texts, questions):
+    found = decontamination.leaks(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame(list(enumerate(questions)), "item_id long, text string"),
+    )
+    return {(r.doc_id, r.item_id, r.exact) for r in found.collect()}
+
+
+def test_questions_are_found_in_any_case(spark):
+    question = "On Monday Tomas buys 12 kg of rice for Ines and on Friday Pavel takes 4 bags of it to Olga"
+    texts = [f"{prose(1, 30)} {question.upper()} {prose(2, 9)}", question.lower(), question.lower().replace("12", "31")]
+    assert leaked(spark, texts, [question]) == {(0, 0, True), (1, 0, True), (2, 0, False)}
+
+
 @pytest.mark.parametrize("path", [bpe.word_tokenizer, token_files.byte_tokenizer])
 def test_encoding_equals_the_library(path):
     pick = random.Random(3)
