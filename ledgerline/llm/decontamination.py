@@ -5,15 +5,16 @@ Texts are turned into templates: a number becomes ``<number>``, a unit of measur
 and lose the punctuation around them. A question copied with other values keeps its
 template. A second reading ignores case and takes names literally, so that copies in upper
 or lower case are found as well. Windows of ``WINDOW`` template words are hash-joined
-against the benchmark, and the windows that meet are checked for slot consistency: within a
-document, a value of the question must always be replaced by the same value. Everything runs
-as built-in column functions.
+against the benchmark, and the windows that meet are checked for slot consistency: within one
+copy of the question, a value must always be replaced by the same value. Everything runs as
+built-in column functions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerline.llm.storage import stored
 from ledgerline.operators.joins import broadcast_if_small
@@ -73,7 +74,7 @@ def _with_windows(templates: DataFrame) -> DataFrame:
 
 
 def _question_windows(benchmark: DataFrame) -> DataFrame:
-    """(item_id, item_text, reading, n_windows, item_at, window) of the windows that can identify a question.
+    """(item_id, item_text, reading, length, n_windows, item_at, window) of the windows that can identify a question.
 
     Windows in which fewer than half the words are literal words say too little.
     """
@@ -84,17 +85,57 @@ def _question_windows(benchmark: DataFrame) -> DataFrame:
         f"x.item_at + {WINDOW} <= size(template) and 2 * size(filter(slice(template, x.item_at + 1, {WINDOW}), t -> t not like '<%')) >= {WINDOW})"
     )
     windows = _with_windows(with_template(items, "item_text")).withColumn("telling", telling)
-    return windows.select("item_id", "item_text", "reading", F.size("telling").alias("n_windows"), F.inline_outer("telling"))
+    return windows.select(
+        "item_id", "item_text", "reading", F.size("template").alias("length"), F.size("telling").alias("n_windows"),
+        F.inline_outer("telling"),
+    )
+
+
+def _occurrences(matches: DataFrame, min_coverage: float) -> DataFrame:
+    """Groups the matches of a question in a document into places where it may stand.
+
+    A match tells where the question would start: ``at - item_at``. Starts less than a
+    question's length apart belong together, so words may be missing or added. As ranges of
+    that length can cut a copy in two, they are laid twice, shifted by half. The whole
+    document counts as one more place, for a question that is scattered over it. Within a
+    place, each window of the question is matched once, by the start that most windows share.
+    """
+    question = ["doc_id", "text_key", "item_id", "reading"]
+    start, length = F.col("at") - F.col("item_at"), F.col("length")
+    places = F.array(
+        F.struct(F.lit(0).alias("grid"), F.floor(start / length).alias("cell")),
+        F.struct(F.lit(1).alias("grid"), F.floor(start / length + 0.5).alias("cell")),
+        F.struct(F.lit(2).alias("grid"), F.lit(0).cast("long").alias("cell")),
+    )
+    each = matches.select(*question, "n_windows", "length", F.inline("matches"))
+    placed = each.select("*", start.alias("start"), F.explode(places).alias("place"))
+    support = F.count("*").over(Window.partitionBy(*question, "place", "start"))
+    return (
+        placed.withColumn("support", support)
+        .groupBy(*question, "place", "item_at")
+        .agg(F.first("n_windows").alias("n_windows"), F.max_by("at", F.struct("support", -F.col("start"))).alias("at"))
+        .groupBy(*question, "place")
+        .agg(
+            (F.count("*") / F.first("n_windows")).alias("coverage"),
+            F.sort_array(F.collect_list(F.struct("item_at", "at"))).alias("matches"),
+        )
+        .where(F.col("coverage") >= min_coverage)
+        .groupBy(*question)
+        .agg(F.collect_set(F.struct("coverage", "matches")).alias("occurrences"))
+    )
 
 
 def _slot_pairs() -> Column:
-    """Distinct (question value, document value) pairs of all placeholders that met."""
+    """For each occurrence, the distinct (question value, document value) pairs of all placeholders that met."""
     pair = (
         "filter(transform(sequence(0, {n}), k -> struct("
         "get(item_words, m.item_at + k) as asked, get(words, m.at + k) as found,"
         " get(item_template, m.item_at + k) as kind)), p -> p.kind like '<%')"
     ).format(n=WINDOW - 1)
-    return F.expr(f"array_distinct(flatten(transform(matches, m -> {pair})))")
+    return F.expr(
+        "transform(occurrences, o -> struct(o.coverage as coverage,"
+        f" array_distinct(flatten(transform(o.matches, m -> {pair}))) as pairs))"
+    )
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
@@ -103,7 +144,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVER
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. ``coverage`` is the share
     of the question's windows found in the document, at least ``min_coverage``; ``exact``
     tells whether all numbers, units and names are the question's own, in any case. At most one slot
-    value in five may be replaced inconsistently. Questions shorter than WINDOW words, null
+    value in five may be replaced inconsistently; of several copies, one that holds is enough. Questions shorter than WINDOW words, null
     texts and null ids have no result; rows that share an id are judged one by one and give
     one row.
     """
@@ -116,36 +157,29 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVER
         _with_windows(with_template(readings, "text"))
         # The outer form: for an inner explode Spark also evaluates its input in a filter.
         .select("doc_id", "text_key", F.posexplode_outer("windows").alias("at", "window"))
-        .join(broadcast_if_small(questions.select("item_id", "reading", "n_windows", "item_at", "window")), "window")
+        .join(broadcast_if_small(questions.drop("item_text")), "window")
         .groupBy("doc_id", "text_key", "item_id", "reading")
         .agg(
-            (F.count_distinct("item_at") / F.first("n_windows")).alias("coverage"),
+            F.first("n_windows").alias("n_windows"),
+            F.first("length").alias("length"),
+            F.count_distinct("item_at").alias("n_found"),
             F.collect_list(F.struct("at", "item_at")).alias("matches"),
         )
-        .where(F.col("coverage") >= min_coverage)
+        .where(F.col("n_found") / F.col("n_windows") >= min_coverage)
     )
-    found = stored(matches, "benchmark-matches")
+    found = stored(_occurrences(matches, min_coverage), "benchmark-matches")
     items = questions.select("item_id", "item_text").distinct()
     near = found.join(broadcast_if_small(items), "item_id")
     met = with_template(texts.join(broadcast_if_small(near), ["doc_id", "text_key"]), "text")
-    slots = (
-        with_template(met, "item_text", "item_")
-        .withColumn("pairs", _slot_pairs())
-        .withColumn("asked", F.size(F.array_distinct("pairs.asked")))
-    )
-    # The filter follows the aggregation: below it, Spark would evaluate the pairs again.
+    slots = with_template(met, "item_text", "item_").select(
+        "doc_id", "item_id", "reading", F.explode(_slot_pairs()).alias("copy")
+    ).select("doc_id", "item_id", "reading", "copy.*")
+    # Names are no slots of the caseless reading; one that was changed shows in the coverage.
+    own = F.forall("pairs", lambda p: p["asked"] == p["found"]) & ((F.col("reading") == NAMES) | (F.col("coverage") == 1))
     return (
-        slots.groupBy("doc_id", "item_id")
-        .agg(
-            F.max("coverage").alias("coverage"),
-            # Names are no slots of the caseless reading; one that was changed shows in the coverage.
-            F.max(
-                F.forall("pairs", lambda p: p["asked"] == p["found"]) & ((F.col("reading") == NAMES) | (F.col("coverage") == 1))
-            ).alias("exact"),
-            F.min(F.size("pairs") - 1.2 * F.col("asked")).alias("conflicts"),
-        )
-        .where("conflicts <= 0")
-        .drop("conflicts")
+        slots.where(F.size("pairs") <= 1.2 * F.size(F.array_distinct("pairs.asked")))
+        .groupBy("doc_id", "item_id")
+        .agg(F.max("coverage").alias("coverage"), F.max(own).alias("exact"))
     )
 
 

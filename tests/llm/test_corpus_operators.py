@@ -105,6 +105,15 @@ def test_questions_are_found_in_any_case(spark):
     assert leaked(spark, texts, [question]) == {(0, 0, True), (1, 0, True), (2, 0, False)}
 
 
+def test_each_copy_of_a_question_is_judged_by_itself(spark):
+    question = "Tomas buys 12 kg of rice for the village feast and then shares it between 4 houses near the river"
+    copies = [question.replace("Tomas", a).replace("12", b).replace("4", c) for a, b, c in [("Ines", "90", "15"), ("Olga", "7", "3")]]
+    twice = "Tom has 5 red apples in the basket under the table and Ana has 7 red apples in the basket under the table"
+    mixed = question.replace("12 kg", "90 lb")
+    texts = [f"{question}. {copies[0]}", f"{copies[0]}. {prose(1, 40)}. {copies[1]}", twice, mixed]
+    assert leaked(spark, texts, [question, twice]) == {(0, 0, True), (1, 0, False), (2, 1, True), (3, 0, False)}
+
+
 @pytest.mark.parametrize("path", [bpe.word_tokenizer, token_files.byte_tokenizer])
 def test_encoding_equals_the_library(path):
     pick = random.Random(3)
