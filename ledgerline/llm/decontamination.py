@@ -1,8 +1,8 @@
 """Removal of documents that hold benchmark questions, also with other numbers or names.
 
 Texts are turned into templates: a number becomes ``<number>``, a unit of measure
-``<unit>``, and a capitalised word inside a sentence ``<name>``; other words are lower-cased
-and lose the punctuation around them. A question copied with other values keeps its
+``<unit>``, and a run of capitalised words ``<name>``; other words are lower-cased and lose
+the punctuation around them. So 1,200 or New York is one placeholder, just as 4 or Paris. A question copied with other values keeps its
 template. A second reading ignores case and takes names literally, so that copies in upper
 or lower case are found as well. Windows of ``WINDOW`` template words are hash-joined
 against the benchmark, and the windows that meet are checked for slot consistency: within one
@@ -33,9 +33,16 @@ UNITS = (
 ).split()
 
 
-def words_of(text: Column) -> Column:
-    """Runs of letters and digits of a text, in order."""
-    return F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda w: w != "")
+# A number keeps its separators: 3.5, 1,200, 10:30. Nothing here backtracks, so texts can be long.
+NUMBER = r"\p{N}[\p{L}\p{N}]*+(?:[-.,:/'’  ]\p{N}[\p{L}\p{N}]*+)*+"
+WORD = r"[\p{L}\p{N}]++"
+CAPITALISED = r"\p{Ll}*+[\p{Lu}\p{Lt}][\p{L}\p{N}]*+"
+NAME = rf"{CAPITALISED}(?:[^\p{{L}}\p{{N}}]++{CAPITALISED})*+"
+
+
+def words_of(text: Column, *kinds: str) -> Column:
+    """The stretches of a text that match one of the patterns, in order."""
+    return F.regexp_extract_all(text, F.lit("|".join(kinds)), F.lit(0))
 
 
 def with_template(source: DataFrame, text: str, prefix: str = "") -> DataFrame:
@@ -46,8 +53,9 @@ def with_template(source: DataFrame, text: str, prefix: str = "") -> DataFrame:
     a projection of its own, so that its result is computed once.
     """
     words, template = f"{prefix}words", f"{prefix}template"
-    read = F.when(F.col("reading") == NAMES, F.col(text)).otherwise(F.lower(text))
-    out = source.withColumn(words, words_of(read)).withColumn(template, F.transform(words, F.lower))
+    caseless = words_of(F.lower(text), NUMBER, WORD)
+    read = F.when(F.col("reading") == NAMES, words_of(F.col(text), NAME, NUMBER, WORD)).otherwise(caseless)
+    out = source.withColumn(words, read).withColumn(template, F.transform(words, F.lower))
     out = out.withColumn(template, F.zip_with(
         words, template,
         lambda word, small: F.when(word < ":", "<number>").when(word != small, "<name>").otherwise(small),
@@ -59,34 +67,40 @@ def with_template(source: DataFrame, text: str, prefix: str = "") -> DataFrame:
 
 
 def _with_windows(templates: DataFrame) -> DataFrame:
-    """Adds ``windows``: for each template word, a hash of the WINDOW words from there on.
+    """Adds ``windows``: for each template word, a hash of the ``width`` words from there on.
 
-    Hashes of runs are joined in pairs, to runs of two, four and eight words. The last
-    hashes cover fewer words, so they never equal one of a whole window.
+    Hashes of runs are joined in pairs, to runs of two, four and eight words; for other widths
+    the last pair overlaps. The last hashes cover fewer words, so they never equal one of a
+    whole window.
     """
-    out = templates.withColumn("windows", F.transform("template", lambda w: F.xxhash64("reading", w)))
+    out = templates.withColumn("windows", F.transform("template", lambda w: F.xxhash64("reading", "width", w)))
     length = 1
     while length < WINDOW:
-        later = F.slice("windows", 1 + length, F.size("template"))
-        out = out.withColumn("windows", F.zip_with("windows", later, lambda a, b: F.xxhash64(a, b)))
+        more = F.col("width") - length
+        later = F.slice("windows", 1 + F.least(F.lit(length), more), F.size("template"))
+        longer = F.zip_with("windows", later, lambda a, b: F.xxhash64(a, b))
+        out = out.withColumn("windows", F.when(more > 0, longer).otherwise(F.col("windows")))
         length *= 2
     return out
 
 
 def _question_windows(benchmark: DataFrame) -> DataFrame:
-    """(item_id, item_text, reading, length, n_windows, item_at, window) of the windows that can identify a question.
+    """(item_id, item_text, reading, width, length, n_windows, item_at, window) of the windows that can identify a question.
 
-    Windows in which fewer than half the words are literal words say too little.
+    Windows with fewer than WINDOW / 2 literal words say too little. A question whose template
+    is shorter than WINDOW, as names and numbers of several parts are one word there, is one window.
     """
     items = benchmark.select("item_id", F.col("text").alias("item_text")).where("item_text is not null").distinct()
+    items = items.where(F.size(words_of(F.col("item_text"), WORD)) >= WINDOW)
     items = items.withColumn("reading", F.explode(F.array(F.lit(NAMES), F.lit(CASELESS))))
     telling = F.expr(
         "filter(transform(windows, (w, i) -> struct(i as item_at, w as window)), x -> "
-        f"x.item_at + {WINDOW} <= size(template) and 2 * size(filter(slice(template, x.item_at + 1, {WINDOW}), t -> t not like '<%')) >= {WINDOW})"
+        f"x.item_at + width <= size(template) and 2 * size(filter(slice(template, x.item_at + 1, width), t -> t not like '<%')) >= {WINDOW})"
     )
-    windows = _with_windows(with_template(items, "item_text")).withColumn("telling", telling)
+    templates = with_template(items, "item_text").withColumn("width", F.least(F.lit(WINDOW), F.size("template")))
+    windows = _with_windows(templates).withColumn("telling", telling)
     return windows.select(
-        "item_id", "item_text", "reading", F.size("template").alias("length"), F.size("telling").alias("n_windows"),
+        "item_id", "item_text", "reading", "width", F.size("template").alias("length"), F.size("telling").alias("n_windows"),
         F.inline_outer("telling"),
     )
 
@@ -126,12 +140,18 @@ def _occurrences(matches: DataFrame, min_coverage: float) -> DataFrame:
 
 
 def _slot_pairs() -> Column:
-    """For each occurrence, the distinct (question value, document value) pairs of all placeholders that met."""
+    """For each occurrence, the distinct (question value, document value) pairs of all placeholders that met.
+
+    A name at either end of the question is ``open``: in the document, capitalised words around
+    the question may have joined it.
+    """
     pair = (
-        "filter(transform(sequence(0, {n}), k -> struct("
+        f"filter(transform(sequence(0, least({WINDOW}, size(item_template)) - 1), k -> struct("
         "get(item_words, m.item_at + k) as asked, get(words, m.at + k) as found,"
-        " get(item_template, m.item_at + k) as kind)), p -> p.kind like '<%')"
-    ).format(n=WINDOW - 1)
+        " get(item_template, m.item_at + k) as kind,"
+        " get(item_template, m.item_at + k) = '<name>' and m.item_at + k in (0, size(item_template) - 1) as open"
+        ")), p -> p.kind like '<%')"
+    )
     return F.expr(
         "transform(occurrences, o -> struct(o.coverage as coverage,"
         f" array_distinct(flatten(transform(o.matches, m -> {pair}))) as pairs))"
@@ -152,12 +172,14 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVER
     texts = docs.where("doc_id is not null and text is not null").select(
         "doc_id", F.xxhash64("text").alias("text_key"), "text"
     )
-    readings = texts.withColumn("reading", F.explode(F.array(F.lit(NAMES), F.lit(CASELESS))))
+    # Few rows: a reading and a width are worth a pass only if some question needs them.
+    needed = questions.where("window is not null").select("reading", "width").distinct()
+    readings = texts.crossJoin(F.broadcast(needed))
     matches = (
         _with_windows(with_template(readings, "text"))
         # The outer form: for an inner explode Spark also evaluates its input in a filter.
         .select("doc_id", "text_key", F.posexplode_outer("windows").alias("at", "window"))
-        .join(broadcast_if_small(questions.drop("item_text")), "window")
+        .join(broadcast_if_small(questions.drop("item_text", "width")), "window")
         .groupBy("doc_id", "text_key", "item_id", "reading")
         .agg(
             F.first("n_windows").alias("n_windows"),
@@ -173,11 +195,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVER
     met = with_template(texts.join(broadcast_if_small(near), ["doc_id", "text_key"]), "text")
     slots = with_template(met, "item_text", "item_").select(
         "doc_id", "item_id", "reading", F.explode(_slot_pairs()).alias("copy")
-    ).select("doc_id", "item_id", "reading", "copy.*")
+    ).select("doc_id", "item_id", "reading", "copy.*").withColumn("inner", F.filter("pairs", lambda p: ~p["open"]))
     # Names are no slots of the caseless reading; one that was changed shows in the coverage.
     own = F.forall("pairs", lambda p: p["asked"] == p["found"]) & ((F.col("reading") == NAMES) | (F.col("coverage") == 1))
     return (
-        slots.where(F.size("pairs") <= 1.2 * F.size(F.array_distinct("pairs.asked")))
+        slots.where(F.size("inner") <= 1.2 * F.size(F.array_distinct("inner.asked")))
         .groupBy("doc_id", "item_id")
         .agg(F.max("coverage").alias("coverage"), F.max(own).alias("exact"))
     )

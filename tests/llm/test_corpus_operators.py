@@ -114,6 +114,16 @@ def test_each_copy_of_a_question_is_judged_by_itself(spark):
     assert leaked(spark, texts, [question, twice]) == {(0, 0, True), (1, 0, False), (2, 1, True), (3, 0, False)}
 
 
+def test_values_may_have_other_numbers_of_parts(spark):
+    question = "Paris sells 4 tons of old paper to Rome for 900 euros and pays 7 drivers from Bern for the trip"
+    changed = question
+    for old, new in [("Paris", "New York"), ("4", "3.5"), ("Rome", "Los Angeles"), ("900", "1,200.50"), ("7", "12"), ("Bern", "San Jose")]:
+        changed = changed.replace(old, new)
+    texts = [f"{prose(1, 9)}. {changed}.", f"Exercise {changed}", "LOUD WORDS " * 50_000 + question]
+    assert leaked(spark, texts, [question]) == {(0, 0, False), (1, 0, False), (2, 0, True)}
+    assert leaked(spark, [question], [changed]) == {(0, 0, False)}
+
+
 @pytest.mark.parametrize("path", [bpe.word_tokenizer, token_files.byte_tokenizer])
 def test_encoding_equals_the_library(path):
     pick = random.Random(3)
