@@ -23,8 +23,8 @@ from ledgerline.session import read_table
 # A power of two: window hashes are built by doubling.
 WINDOW = 8
 MIN_COVERAGE = 0.6
-# The readings of a text: capitalised words are names, or case is ignored.
-NAMES, CASELESS = 0, 1
+# The readings of a text: capitalised words are names; case is ignored; nothing is a placeholder.
+NAMES, CASELESS, LITERAL = 0, 1, 2
 UNITS = (
     "mm cm m km in ft yd mi inch inches foot feet yard yards mile miles metre metres meter meters "
     "mg g kg t oz lb lbs gram grams pound pounds ton tons ml l litre litres liter liters "
@@ -34,7 +34,7 @@ UNITS = (
 
 
 # A number keeps its separators: 3.5, 1,200, 10:30. Nothing here backtracks, so texts can be long.
-NUMBER = r"\p{N}[\p{L}\p{N}]*+(?:[-.,:/'’  ]\p{N}[\p{L}\p{N}]*+)*+"
+NUMBER = r"\p{N}[\p{L}\p{N}]*+(?:[-.,:/'’\u00a0\u202f]\p{N}[\p{L}\p{N}]*+)*+"
 WORD = r"[\p{L}\p{N}]++"
 CAPITALISED = r"\p{Ll}*+[\p{Lu}\p{Lt}][\p{L}\p{N}]*+"
 NAME = rf"{CAPITALISED}(?:[^\p{{L}}\p{{N}}]++{CAPITALISED})*+"
@@ -49,8 +49,9 @@ def with_template(source: DataFrame, text: str, prefix: str = "") -> DataFrame:
     """Adds the words of a text and their template, as the column ``reading`` says.
 
     In a template numbers, units after a number, and capitalised words are placeholders.
-    The caseless reading has lower-case words only, so none of them is a name. Each step is
-    a projection of its own, so that its result is computed once.
+    The caseless reading has lower-case words only, so none of them is a name; the template of
+    the literal reading is these words. Each step is a projection of its own, so that its
+    result is computed once.
     """
     words, template = f"{prefix}words", f"{prefix}template"
     caseless = words_of(F.lower(text), NUMBER, WORD)
@@ -58,7 +59,7 @@ def with_template(source: DataFrame, text: str, prefix: str = "") -> DataFrame:
     out = source.withColumn(words, read).withColumn(template, F.transform(words, F.lower))
     out = out.withColumn(template, F.zip_with(
         words, template,
-        lambda word, small: F.when(word < ":", "<number>").when(word != small, "<name>").otherwise(small),
+        lambda word, small: F.when((word < ":") & (F.col("reading") != LITERAL), "<number>").when(word != small, "<name>").otherwise(small),
     ))
     return out.withColumn(template, F.zip_with(
         template, F.slice(F.concat(F.array(F.lit("")), template), 1, F.size(words)),
@@ -89,16 +90,19 @@ def _question_windows(benchmark: DataFrame) -> DataFrame:
 
     Windows with fewer than WINDOW / 2 literal words say too little. A question whose template
     is shorter than WINDOW, as names and numbers of several parts are one word there, is one window.
+    Questions with less than WINDOW words, or without a telling window, are matched word by word.
     """
     items = benchmark.select("item_id", F.col("text").alias("item_text")).where("item_text is not null").distinct()
-    items = items.where(F.size(words_of(F.col("item_text"), WORD)) >= WINDOW)
-    items = items.withColumn("reading", F.explode(F.array(F.lit(NAMES), F.lit(CASELESS))))
+    items = items.withColumn("reading", F.explode(F.array(F.lit(NAMES), F.lit(CASELESS), F.lit(LITERAL))))
+    items = items.where((F.col("reading") == LITERAL) | (F.size(words_of(F.col("item_text"), WORD)) >= WINDOW))
     telling = F.expr(
         "filter(transform(windows, (w, i) -> struct(i as item_at, w as window)), x -> "
-        f"x.item_at + width <= size(template) and 2 * size(filter(slice(template, x.item_at + 1, width), t -> t not like '<%')) >= {WINDOW})"
+        f"x.item_at + width <= size(template) and (reading = {LITERAL} or 2 * size(filter(slice(template, x.item_at + 1, width), t -> t not like '<%')) >= {WINDOW}))"
     )
     templates = with_template(items, "item_text").withColumn("width", F.least(F.lit(WINDOW), F.size("template")))
     windows = _with_windows(templates).withColumn("telling", telling)
+    others = F.max(F.when(F.col("reading") != LITERAL, F.size("telling"))).over(Window.partitionBy("item_id", "item_text"))
+    windows = windows.withColumn("others", F.coalesce(others, F.lit(0))).where((F.col("reading") != LITERAL) | (F.col("others") == 0))
     return windows.select(
         "item_id", "item_text", "reading", "width", F.size("template").alias("length"), F.size("telling").alias("n_windows"),
         F.inline_outer("telling"),
@@ -164,9 +168,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVER
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. ``coverage`` is the share
     of the question's windows found in the document, at least ``min_coverage``; ``exact``
     tells whether all numbers, units and names are the question's own, in any case. At most one slot
-    value in five may be replaced inconsistently; of several copies, one that holds is enough. Questions shorter than WINDOW words, null
-    texts and null ids have no result; rows that share an id are judged one by one and give
-    one row.
+    value in five may be replaced inconsistently; of several copies, one that holds is enough. Questions of
+    less than WINDOW words, or with hardly any word but values and names, are found as verbatim
+    copies in any case; a question of one word is found wherever that word stands. Null texts
+    and null ids have no result; rows that share an id are judged one by one and give one row.
     """
     questions = stored(_question_windows(benchmark.where("item_id is not null")), "question-windows")
     texts = docs.where("doc_id is not null and text is not null").select(

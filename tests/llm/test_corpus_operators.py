@@ -124,6 +124,13 @@ def test_values_may_have_other_numbers_of_parts(spark):
     assert leaked(spark, [question], [changed]) == {(0, 0, False)}
 
 
+def test_short_questions_and_lists_of_values_are_found_verbatim(spark):
+    questions = ["Who wrote Faust?", "17 + 4 * 3 - 2 = ?", "12 31 7 5 90 44 8 61 3 15", "...", "What is the capital city of Peru?"]
+    texts = [f"{prose(i, 20)}. {q} {prose(i + 9, 5)}" for i, q in enumerate(questions)]
+    texts += [questions[0].upper(), "Who wrote Emma?", "18 + 4 * 3 - 2", "13 32 8 6 91 45 9 62 4 16"]
+    assert leaked(spark, texts, questions) == {(0, 0, True), (1, 1, True), (2, 2, True), (4, 4, True), (5, 0, True)}
+
+
 @pytest.mark.parametrize("path", [bpe.word_tokenizer, token_files.byte_tokenizer])
 def test_encoding_equals_the_library(path):
     pick = random.Random(3)
