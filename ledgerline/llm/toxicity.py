@@ -1,7 +1,7 @@
 """Toxicity scores from document labels by multiple-instance learning.
 
 Labels say whether a document is toxic, not where. Each sentence gets a probability from
-its words, and a document is toxic unless all its sentences are harmless (noisy-or):
+its words and their stems, and a document is toxic unless all its sentences are harmless (noisy-or):
 ``1 - prod(1 - p)``. Word weights are fitted to the document labels through that formula,
 so the gradient goes to the sentences that explain a label. The same sentence scores then
 locate the offending sentences.
@@ -25,6 +25,7 @@ from ledgerline.session import read_table
 
 SENTENCE_END = re.compile(r"(?<=[.!?\n])\s+|\n")
 WORDS = re.compile(r"[^\W\d_]+").findall
+STEM = 5
 
 
 class ToxicityModel(NamedTuple):
@@ -32,6 +33,17 @@ class ToxicityModel(NamedTuple):
     bias: float
 
 
+def signs(sentence: str) -> set[str]:
+    """The words of a lower-cased sentence and the stems of longer words.
+
+    A stem is the first ``STEM`` letters and a hyphen, so words count together whatever their
+    ending. A stem that several words of the sentence share has a second entry.
+    """
+    words = WORDS(sentence)
+    stems = Counter(w[:STEM] + "-" for w in words if len(w) > STEM)
+    return {*words, *stems, *(f"{stem}2" for stem, n in stems.items() if n > 1)}
+
+
 def _noisy_or(logits: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sentence probabilities and, per document, the log of the chance that none is toxic."""
     p = 1 / (1 + np.exp(-logits))
@@ -39,15 +51,15 @@ def _noisy_or(logits: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def fit(texts: list[str], labels: list[int], min_docs: int = 3, steps: int = 300, decay: float = 2e-4) -> ToxicityModel:
-    """Fits word weights by gradient steps (Adam) on the labels' log-likelihood.
+    """Fits the weights of words and stems by gradient steps (Adam) on the labels' log-likelihood.
 
-    Only words of at least ``min_docs`` documents get a weight. Both classes count equally.
+    Only words and stems of at least ``min_docs`` documents get a weight. Both classes count equally.
     With one class only, the model gives its share everywhere.
     """
     toxic = np.array(labels, dtype=float)
     if not len(toxic) or toxic.min() == toxic.max():
         return ToxicityModel({}, 20.0 if len(toxic) and toxic[0] else -20.0)
-    bags = [[set(WORDS(s)) for s in SENTENCE_END.split(t.lower()) if s] or [set()] for t in texts]
+    bags = [[signs(s) for s in SENTENCE_END.split(t.lower()) if s] or [set()] for t in texts]
     seen = Counter(w for bag in bags for w in set().union(*bag))
     names = sorted(w for w, n in seen.items() if n >= min_docs)
     index = {w: i for i, w in enumerate(names)}
@@ -84,7 +96,7 @@ def sentence_scores(text: str, model: ToxicityModel) -> list[tuple[str, float]]:
     """Every sentence of a text with the probability that it is toxic."""
     out = []
     for s in SENTENCE_END.split(text):
-        known = [model.weights[w] for w in set(WORDS(s.lower())) if w in model.weights]
+        known = [model.weights[w] for w in signs(s.lower()) if w in model.weights]
         out.append((s, 1 / (1 + math.exp(-max(-50.0, min(50.0, model.bias + sum(known)))))))
     return out
 

@@ -199,6 +199,16 @@ def test_toxic_sentences_are_located():
     assert worst[0] == "You grobnar."
 
 
+def test_toxic_words_are_known_by_their_stem():
+    # "grobnar" is a made-up insult; each text has it with an ending of its own.
+    endings = [a + b for a in WORDS for b in ("x", "y", "z")][:41]
+    texts = [". ".join(prose(100 * i + k, 8) for k in range(5)) for i in range(120)]
+    texts = [t.replace(". ", f". grobnar{endings[i // 3]} ", 1) if i % 3 == 0 else t for i, t in enumerate(texts)]
+    model = toxicity.fit(texts, [int(i % 3 == 0) for i in range(120)])
+    assert toxicity.document_score(f"{prose(1, 9)}. You grobnar{endings[40]}. {prose(2, 9)}.", model) > 0.7
+    assert toxicity.document_score(prose(3, 40), model) < 0.3
+
+
 def test_main_text_without_clutter(spark, sf0001):
     trees = html_text.learn(spark.read.parquet(f"{sf0001}/pages.parquet"))
     page = (
