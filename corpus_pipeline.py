@@ -16,8 +16,14 @@ from ledgerline.session import read_table
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents without any letter, whose language can't be told."""
-    found = language_id.identify(docs, language_id.learn(docs))
+    """Drops documents without any letter, whose language can't be told.
+
+    Where no document is labelled, no language is known and all documents with a letter stay.
+    """
+    model = language_id.learn(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, model)
     return found.where(F.col("language.lang") != language_id.UNDETERMINED).select(*docs.columns)
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerline.llm import (
     bpe, chat_format, decontamination, fingerprints, html_text, language_id, simhash, substring_dedup, token_files, toxicity,
 )
@@ -186,6 +187,12 @@ def test_languages_of_held_out_text(spark):
     assert all(r.language.lang == (r.lang if r.doc_id < 90 else "und") for r in got)
 
 
+def test_unlabelled_documents_stay_in_the_corpus(spark):
+    rows = [(1, "some words", None), (2, "123 ...", None), (3, None, None), (4, "日本語", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.with_known_language(spark, docs, "").collect()} == {1, 4}
+
+
 def test_toxic_sentences_are_located():
     pick = random.Random(5)
     # "grobnar" is a made-up insult.
