@@ -251,13 +251,13 @@ def training_rows(page: str, seed: int) -> list[tuple[float, list[float]]]:
 
 
 def learn(pages: DataFrame, sample_pages: int = 400) -> Trees | None:
-    """Fits the trees on at most ``sample_pages`` pages, picked by a hash of their html.
+    """Fits the trees on at most ``sample_pages`` pages, picked by a hash of their html, long pages last.
 
     None if no page marks its article; then every page is taken whole.
     """
     sample = (
-        pages.where("html ilike '%<article%' or html ilike '%<main%'").where(F.length("html") < 20_000)
-        .select("html").orderBy(F.xxhash64("html"), "html").limit(sample_pages)
+        pages.where("html ilike '%<article%' or html ilike '%<main%'")
+        .select("html").orderBy(F.length("html") >= 20_000, F.xxhash64("html"), "html").limit(sample_pages)
     )
 
     def rows(batches):

@@ -229,6 +229,15 @@ def test_main_text_without_clutter(spark, sf0001):
     assert html_text.main_text(None, trees) == ""
 
 
+def test_long_pages_teach_what_clutter_is(spark):
+    page = "<html><body><nav>{}</nav><article><p>{}</p></article><div class='sidebar'><p>{}</p></div></body></html>"
+    rows = [(page.format(prose(7000 + i, 9), "</p><p>".join(prose(90 * i + k, 60) for k in range(90)), prose(8000 + i, 12)),) for i in range(12)]
+    assert min(len(html) for html, in rows) > 20_000
+    trees = html_text.learn(spark.createDataFrame(rows, "html string"))
+    text = html_text.main_text(rows[0][0], trees)
+    assert prose(0, 60) in text and prose(8000, 12) not in text
+
+
 def test_chat_layouts_become_the_same_turns(spark):
     # Made-up records in four layouts, one invalid.
     bodies = [
