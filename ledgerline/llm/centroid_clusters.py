@@ -145,10 +145,12 @@ def clustered(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
     found = stored(vectors.select("vec_id", assigned(F.col("vector"), centroids).alias("near")).select("vec_id", "near.*"), "clusters")
     sums = {r.cluster: r.inertia for r in found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
     digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
-    named = vectors.sparkSession.createDataFrame(
-        [(i, sums.get(i, 0), sum(sums.values()), digest) for i, digest in enumerate(digests)],
-        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string",
-    )
+    named = vectors.sparkSession.createDataFrame(pa.table({
+        "cluster": pa.array(range(len(digests)), pa.int32()),
+        "cluster_inertia": pa.array([sums.get(i, 0) for i in range(len(digests))], pa.int64()),
+        "inertia": pa.array([sum(sums.values())] * len(digests), pa.int64()),
+        "centroid_sha256": pa.array(digests, pa.string()),
+    }))
     return found.join(F.broadcast(named), "cluster").select("vec_id", "cluster", "distance", *named.columns[1:])
 
 
