@@ -38,7 +38,7 @@ from ledgerline.session import read_table
 
 LENGTH = 100
 TRIGGER = 24
-MAX_SORTED = 500
+MAX_SORTED = 25_000
 _SPAN = LENGTH - TRIGGER + 1
 _BASE = 0x9E3779B97F4A7C15
 _SLICE = 1 << 16
