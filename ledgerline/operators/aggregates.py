@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +13,8 @@ from ledgerline.operators.quantiles import running_totals
 
 # Pieces that the column values of a dense table are dealt into.
 PAIR_BUCKETS = 64
+# Cells of a dense table that the driver may fill in.
+DRIVER_PAIRS = 10_000
 
 
 def every_pair(rows: DataFrame, columns: DataFrame) -> DataFrame:
@@ -25,6 +28,32 @@ def every_pair(rows: DataFrame, columns: DataFrame) -> DataFrame:
     return visits.join(dealt, "_bucket").drop("_bucket")
 
 
+def dense_sums(sums: DataFrame, row_col: str, col_col: str, sum_col: str) -> DataFrame:
+    """``sums`` (one row per pair) with a row for every pair of a non-null row and column value.
+
+    Missing sums are 0. A column value counts even if its row value is null. A small table is
+    completed on the driver, a larger one by ``every_pair``.
+    """
+    found = sums.select(row_col, col_col, sum_col).limit(DRIVER_PAIRS + 1).collect()
+    rows = sorted({r[0] for r in found if r[0] is not None})
+    columns = sorted({r[1] for r in found if r[1] is not None})
+    if len(found) <= DRIVER_PAIRS and len(rows) * len(columns) <= DRIVER_PAIRS:
+        known = {(r[0], r[1]): r[2] for r in found}
+        dense = [(r, c, known.get((r, c)) or 0.0) for r in rows for c in columns]
+        types = (pa.string(), pa.string(), pa.float64())
+        columns_of = list(zip(*dense)) or [()] * 3
+        return sums.sparkSession.createDataFrame(
+            pa.table({n: pa.array(v, t) for n, v, t in zip((row_col, col_col, sum_col), columns_of, types)})
+        )
+    dense = every_pair(
+        sums.select(row_col).where(F.col(row_col).isNotNull()).distinct(),
+        sums.select(col_col).where(F.col(col_col).isNotNull()).distinct(),
+    )
+    return dense.join(sums, [row_col, col_col], "left").select(
+        row_col, col_col, F.coalesce(F.col(sum_col), F.lit(0.0)).alias(sum_col)
+    )
+
+
 def dense_crosstab(df: DataFrame, row_col: str, col_col: str, count_col: str = "count") -> DataFrame:
     """Counts per (row, column) pair for every pair of the two margins, zero when absent.
 

@@ -7,7 +7,8 @@ batches and streams are cleaned exactly like the history they were fitted on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.parse import iso_date_or_null, price_or_null
@@ -18,10 +19,10 @@ from ledgerline.operators.cleaning import (
     parse_order_lines,
     save_rules,
 )
-from ledgerline.operators.aggregates import every_pair
+from ledgerline.operators.aggregates import dense_sums
 from ledgerline.operators.joins import join_many_to_one
 from ledgerline.operators.outliers import iqr_bounds
-from ledgerline.operators.quantiles import exact_quantiles, join_on_groups
+from ledgerline.operators.quantiles import IN_MEMORY_DISTINCT_LIMIT, exact_quantiles, join_on_groups
 from ledgerline.operators.scalars import lit_double
 from ledgerline.session import checkpointed, read_table, reused, run_concurrently, run_dir, spread
 
@@ -150,13 +151,16 @@ def apply_cleaning_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_cleaning_rules(new_lines, rules).select(*CLEAN_COLUMNS)
 
 
-def cleaned_lines(spark: SparkSession, tables_dir: str, store_rules: bool = False) -> DataFrame:
+def rules_of_all_lines(raw: DataFrame) -> DataFrame:
+    """Rules fitted on all lines, read from the three columns they depend on."""
+    with reused(parse_order_lines(raw).select("category", "unit_price", "quantity")) as lines:
+        return fit_cleaning_rules(lines)
+
+
+def cleaned_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines cleaned with rules fitted on all lines, without category names."""
-    raw = spread(load_orders(spark, tables_dir))
-    with reused(raw) as kept:
-        rules = fit_rules_on(kept)
-        rules = save_rules(rules, f"{run_dir(spark, 'cleaning_rules')}/all_lines") if store_rules else checkpointed(rules)
-    return apply_cleaning_rules(raw, rules).select(*CLEAN_COLUMNS)
+    raw = load_orders(spark, tables_dir)
+    return apply_cleaning_rules(spread(raw), rules_of_all_lines(raw)).select(*CLEAN_COLUMNS)
 
 
 def enrich(lines: DataFrame, categories: DataFrame) -> DataFrame:
@@ -165,65 +169,73 @@ def enrich(lines: DataFrame, categories: DataFrame) -> DataFrame:
     return join_many_to_one(lines, dim, ["category"], "category_info").select(*lines.columns, "category_name")
 
 
-def category_summary_of(clean: DataFrame) -> DataFrame:
+def category_summary_of(clean: DataFrame, rows: int | None = None) -> DataFrame:
+    """Lines, mean and median price and total sales per category.
+
+    If ``rows``, the number of lines, is known and small enough for any category's prices to
+    fit in memory, one aggregate computes everything.
+    """
     kept = clean.where(F.col("category").isNotNull())
-    med = exact_quantiles(kept, "unit_price", [0.5], ["_median"], ["category"]).select("category", "_median")
-    agg = kept.groupBy("category").agg(
+    aggs = [
         F.count("order_id").alias("orders"),
         F.avg("unit_price").alias("_avg"),
         F.coalesce(F.sum("sales"), F.lit(0.0)).alias("_total"),
-    )
-    return agg.join(med, "category").select(
+    ]
+    if rows is not None and rows <= IN_MEMORY_DISTINCT_LIMIT:
+        agg = kept.groupBy("category").agg(*aggs, F.percentile("unit_price", 0.5).alias("_median"))
+    else:
+        med = exact_quantiles(kept, "unit_price", [0.5], ["_median"], ["category"]).select("category", "_median")
+        agg = kept.groupBy("category").agg(*aggs).join(med, "category")
+    return agg.select(
         "category", "orders", F.bround("_avg", 1).alias("avg_price"), F.bround("_median", 1).alias("median_price"),
         F.bround("_total", 1).alias("total_sales"),
     )
 
 
 def category_region_pivot_of(clean: DataFrame) -> DataFrame:
-    kept = clean.where(F.col("category").isNotNull())
-    sums = kept.groupBy("category", "region").agg(F.sum("sales").alias("_s"))
-    dense = every_pair(
-        kept.select("category").distinct(), clean.select("region").where(F.col("region").isNotNull()).distinct()
-    )
-    return dense.join(sums, ["category", "region"], "left").select(
-        "category", "region", F.bround(F.coalesce(F.col("_s"), F.lit(0.0)), 1).alias("sales")
-    )
+    """Sales of every category in every region that occurs, also among lines without a category."""
+    sums = clean.groupBy("category", "region").agg(F.sum("sales").alias("sales"))
+    return dense_sums(sums, "category", "region", "sales").withColumn("sales", F.bround("sales", 1))
 
 
-def audit_of(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    def nulls(df: DataFrame, cols: list[str]):
-        return sum((F.count(F.when(F.col(c).isNull(), 1)) for c in cols), F.lit(0))
+def _audit_figures(columns: list[str]) -> list[Column]:
+    nulls = sum((F.count(F.when(F.col(c).isNull(), 1)) for c in columns), F.lit(0))
+    return [
+        F.count(F.lit(1)).alias("rows"), nulls.cast("long").alias("null_cells"),
+        F.max("quantity").cast("double").alias("max_quantity"),
+    ]
 
-    before = raw.agg(
-        F.lit("before").alias("stage"), F.count(F.lit(1)).alias("rows"),
-        nulls(raw, RAW_COLUMNS).cast("long").alias("null_cells"), F.max("quantity").cast("double").alias("max_quantity"),
-    )
-    after = clean.agg(
-        F.lit("after").alias("stage"), F.count(F.lit(1)).alias("rows"),
-        nulls(clean, CLEAN_COLUMNS).cast("long").alias("null_cells"), F.max("quantity").cast("double").alias("max_quantity"),
-    )
+
+def audit_of(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    before = raw.agg(F.lit("before").alias("stage"), *_audit_figures(RAW_COLUMNS))
+    after = clean.agg(F.lit("after").alias("stage"), *_audit_figures(CLEAN_COLUMNS))
     return before.unionByName(after)
 
 
 def sales_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learns and stores rules, cleans every line and adds category names.
 
-    The category summary, category-by-region pivot and before/after audit of the same
-    cleaned lines are written beside the stored rules.
+    The cleaned lines are written once. The rows returned, the category summary and the
+    category-by-region pivot are read from there; the before/after audit is counted while
+    they are written.
     """
-    raw = load_orders(spark, tables_dir)
-    cleaned = cleaned_lines(spark, tables_dir, store_rules=True)
     out = run_dir(spark, "sales_cleaning")
-    with reused(cleaned) as clean:
-        summary = category_summary_of(clean)
-        pivot = category_region_pivot_of(clean)
-        audit = audit_of(raw, clean)
-        run_concurrently([
-            lambda: summary.write.parquet(f"{out}/category_summary"),
-            lambda: pivot.write.parquet(f"{out}/category_region_pivot"),
-            lambda: audit.write.parquet(f"{out}/audit"),
-        ])
-    return enrich(cleaned, load_categories(spark, tables_dir))
+    raw = load_orders(spark, tables_dir)
+    with reused(parse_order_lines(raw).select("category", "unit_price", "quantity")) as lines:
+        rules = fit_cleaning_rules(lines)
+        save_rules(rules, f"{out}/rules")
+    before, after = Observation(), Observation()
+    cleaned = apply_cleaning_rules(spread(raw).observe(before, *_audit_figures(RAW_COLUMNS)), rules).select(*CLEAN_COLUMNS)
+    cleaned.observe(after, *_audit_figures(CLEAN_COLUMNS)).write.parquet(f"{out}/lines")
+    clean = spark.read.schema(cleaned.schema).parquet(f"{out}/lines")
+    figures = [{"stage": "before", **before.get}, {"stage": "after", **after.get}]
+    audit = spark.createDataFrame(pa.Table.from_pylist(figures))
+    run_concurrently([
+        lambda: category_summary_of(clean, after.get["rows"]).write.parquet(f"{out}/category_summary"),
+        lambda: category_region_pivot_of(clean).write.parquet(f"{out}/category_region_pivot"),
+        lambda: audit.write.parquet(f"{out}/audit"),
+    ])
+    return enrich(clean, load_categories(spark, tables_dir))
 
 
 def category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

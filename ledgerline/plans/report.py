@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.formatting import thousands
 from ledgerline.functions.parse import iso_date_or_null, price_or_null
-from ledgerline.operators.joins import broadcast_if_small
+from ledgerline.operators.cleaning import fill_prices, fills_and_bounds
 from ledgerline.operators.outliers import clip, iqr_bounds
 from ledgerline.operators.quantiles import exact_quantiles
 from ledgerline.operators.scalars import lit_double, one_row
@@ -38,22 +38,36 @@ SNAPSHOT_SCHEMA = "run_id string, generated_at timestamp, kind string, name stri
 REPORT_TITLE = "Sales report"
 
 
+def _priced(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("unit_price", price_or_null(F.col("unit_price").cast("string")))
+
+
+def strict_fills(lines: DataFrame) -> tuple[DataFrame | dict[str, float], float | None, dict | None]:
+    """Category medians, the median of all prices once these are filled in, and IQR bounds.
+
+    The bounds hold for the filled lines. They are None where there are too many categories
+    to count values by category on the driver; the caller then computes them from the lines.
+    """
+    found = fills_and_bounds(lines, fallback_after_filling=True)
+    if found is not None:
+        return {c: m for c, m in found.medians.items() if m is not None}, found.fallback, found.bounds
+    med = exact_quantiles(lines.where(F.col("category").isNotNull()), "unit_price", [0.5], ["median"], ["category"])
+    med = checkpointed(med.where(F.col("median").isNotNull()).select("category", "median"))
+    overall = one_row(exact_quantiles(fill_prices(lines, med, None), "unit_price", [0.5], ["m"]).select("m"))["m"]
+    return med, overall, None
+
+
+def _filled(lines: DataFrame, medians: DataFrame | dict[str, float], overall: float | None) -> DataFrame:
+    discount = F.coalesce(F.col("discount").cast("double"), F.lit(0.0))
+    return fill_prices(lines, medians, overall).drop("_filled_from").withColumn("discount", discount)
+
+
 def impute_strict(raw: DataFrame) -> DataFrame:
     """Parses prices, fills them by category median then by the median of the filled
     prices, and sets a null discount to 0 (the report's order of filling)."""
-    lines = raw.withColumn("unit_price", price_or_null(F.col("unit_price").cast("string")))
-    med = exact_quantiles(lines.where(F.col("category").isNotNull()), "unit_price", [0.5], ["_cat_median"], ["category"])
-    # Only the small median tables are materialized; the filled lines stay a narrow
-    # projection of the scan that every consumer recomputes cheaply.
-    med = checkpointed(med.where(F.col("_cat_median").isNotNull()).select("category", "_cat_median"))
-    first = lines.join(broadcast_if_small(med), "category", "left").withColumn(
-        "unit_price", F.coalesce(F.col("unit_price"), F.col("_cat_median"))
-    ).drop("_cat_median")
-    overall = one_row(exact_quantiles(first, "unit_price", [0.5], ["m"]).select("m"))["m"]
-    return first.withColumns({
-        "unit_price": F.coalesce(F.col("unit_price"), lit_double(overall)),
-        "discount": F.coalesce(F.col("discount").cast("double"), F.lit(0.0)),
-    })
+    lines = _priced(raw)
+    medians, overall, _ = strict_fills(lines)
+    return _filled(lines, medians, overall)
 
 
 def quality_rules_report(filled: DataFrame) -> DataFrame:
@@ -71,10 +85,14 @@ def clean_strict(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Columns named in ``keep`` are handed on unchanged.
     """
     require_columns(raw, REPORT_COLUMNS, "raw_orders")
-    filled = impute_strict(spread(raw))
-    with reused(filled) as kept:
-        enforce(quality_rules_report(kept))
-        b = {r["column_name"]: (r["low"], r["high"]) for r in iqr_bounds(kept, ["quantity", "unit_price"]).collect()}
+    with reused(_priced(raw).select("category", "quantity", "unit_price", "discount")) as kept:
+        medians, overall, b = strict_fills(kept)
+        # A price stays missing only where there is none at all to fill it with.
+        enforce(quality_rules_report(kept.withColumn("unit_price", F.coalesce("unit_price", lit_double(overall)))))
+        if b is None:
+            needed = _filled(kept, medians, overall)
+            b = {r["column_name"]: (r["low"], r["high"]) for r in iqr_bounds(needed, ["quantity", "unit_price"]).collect()}
+    filled = _filled(_priced(spread(raw)), medians, overall)
     clipped = filled.select(
         "order_id", "region", "category",
         clip(F.col("quantity"), lit_double(b["quantity"][0]), lit_double(b["quantity"][1])).alias("quantity"),
