@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.parse import nan_to_null
-from ledgerline.session import read_table
+from ledgerline.operators.scalars import one_row
+from ledgerline.session import checkpointed, read_table
 
 # Event types reported, compared as exact text.
 REPORTED_TYPES = ["purchase", "refund"]
@@ -80,3 +81,48 @@ SELECT event_time::DATE AS cart_date, COUNT(*) AS carts, COUNT(*) FILTER (WHERE
        SUM(CASE WHEN ok OR amount IS NULL OR isnan(amount) THEN 0.0::DOUBLE ELSE amount END) AS open_value
 FROM m GROUP BY 1
 """
+
+
+def purchase_cohorts_of(events: DataFrame) -> DataFrame:
+    """How many buyers of each first-purchase month buy in that and every later month.
+
+    Replayed events count once. Purchases are summed by user and month first, so a busy buyer
+    is combined before the shuffle and takes up one row a month after it.
+    """
+    bought = events.where(F.col("event_type") == "purchase").distinct()
+    monthly = checkpointed(bought.groupBy("user_id", F.trunc("event_time", "month").alias("purchase_month")).agg(
+        F.coalesce(F.sum(nan_to_null(F.col("amount"))), F.lit(0.0)).alias("amount")
+    ))
+    first = monthly.groupBy("user_id").agg(F.min("purchase_month").alias("cohort_month"))
+    active = monthly.join(first, "user_id").groupBy("cohort_month", "purchase_month").agg(
+        F.count(F.lit(1)).alias("buyers"), F.sum("amount").alias("amount")
+    )
+    latest = one_row(monthly.agg(F.max("purchase_month").alias("month")))["month"]
+    months = F.explode(F.sequence("cohort_month", F.lit(latest).cast("date"), F.expr("INTERVAL 1 MONTH")))
+    cohorts = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    every_month = cohorts.select("cohort_month", months.alias("purchase_month"), "cohort_size")
+    buyers = F.coalesce("buyers", F.lit(0))
+    return every_month.join(active, ["cohort_month", "purchase_month"], "left").select(
+        "cohort_month", "purchase_month", "cohort_size", buyers.alias("buyers"),
+        (100 * buyers / F.col("cohort_size")).alias("retention"), F.coalesce("amount", F.lit(0.0)).alias("amount"),
+    )
+
+
+def purchase_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retention and sales of buyers by the month of their first purchase."""
+    return purchase_cohorts_of(load_events(spark, tables_dir))
+
+
+PURCHASE_COHORTS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM shop_events WHERE event_type = 'purchase'),
+m AS (SELECT user_id, date_trunc('month', event_time)::DATE AS purchase_month,
+             COALESCE(SUM(CASE WHEN NOT isnan(amount) THEN amount END), 0) AS amount FROM p GROUP BY ALL),
+u AS (SELECT user_id, MIN(purchase_month) AS cohort_month FROM m GROUP BY 1),
+c AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM u GROUP BY 1),
+g AS (SELECT cohort_month, cohort_size, unnest(generate_series(cohort_month::TIMESTAMP, (SELECT MAX(purchase_month) FROM m)::TIMESTAMP,
+             INTERVAL 1 MONTH))::DATE AS purchase_month FROM c),
+a AS (SELECT cohort_month, purchase_month, COUNT(*) AS buyers, SUM(amount) AS amount FROM m JOIN u USING (user_id) GROUP BY ALL)
+SELECT cohort_month, purchase_month, cohort_size, COALESCE(buyers, 0) AS buyers, 100.0 * COALESCE(buyers, 0) / cohort_size AS retention,
+       COALESCE(amount, 0) AS amount
+FROM g LEFT JOIN a USING (cohort_month, purchase_month)
+"""

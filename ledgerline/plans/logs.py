@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerline.functions.parse import iso_date_or_null
 from ledgerline.functions.text import hour_from_text, starts_with_char
 from ledgerline.operators.aggregates import top_k
-from ledgerline.session import read_table
+from ledgerline.session import checkpointed, read_table
 from ledgerline.sources.csv import read_text_csv
 
 LOG_FIELDS = ["timestamp", "ip", "path", "status"]
@@ -220,3 +220,74 @@ def daily_traffic(logs: DataFrame) -> DataFrame:
         F.count_if(starts_with_char(F.col("status"), "5")).alias("server_errors"),
         F.count_distinct(F.when(F.col("ip") != "", F.col("ip"))).alias("clients"),
     )
+
+
+VISIT_GAP_SECONDS = 30 * 60
+_DATE_AND_TIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+
+
+def logged_second(timestamp: Column) -> Column:
+    """Seconds from 1970 to the date and time that a log line begins with, zones ignored.
+
+    Null unless the first 19 characters are an existing date and time, a space or T between.
+    """
+    text = F.left(timestamp, F.lit(19))
+    part = [F.substring(text, at, 2).cast("int") for at in (12, 15, 18)]
+    seconds = F.datediff(F.left(text, F.lit(10)).try_cast("date"), F.lit("1970-01-01").cast("date")).cast("long") * 86_400
+    return F.when(text.rlike(_DATE_AND_TIME), seconds + part[0] * 3_600 + part[1] * 60 + part[2])
+
+
+def visits(logs: DataFrame, gap: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """(ip, start, last, requests, errors) of each visit, times in seconds.
+
+    A visit ends where a client stays away for more than ``gap`` seconds. A client's lines are
+    combined by second and ordered day by day, and days are joined by their last request and
+    their last visit's start. So the busiest client takes up at most a day's seconds in one
+    place.
+    """
+    time = logged_second(F.col("timestamp"))
+    errors = F.count(F.when(F.col("status").startswith("5"), 1)).alias("errors")
+    seconds = logs.where("ip != ''").select("ip", time.alias("t"), "status").where("t is not null").groupBy("ip", "t").agg(
+        F.count(F.lit(1)).alias("requests"), errors
+    ).withColumn("day", F.floor(F.col("t") / 86_400))
+    in_day = Window.partitionBy("ip", "day").orderBy("t")
+    before = F.lag("t").over(in_day)
+    # The first request of a day may continue a visit, which only the days before can tell.
+    marked = checkpointed(seconds.withColumn("start", F.when(F.col("t") - before > gap, F.col("t"))).withColumn(
+        "start", F.last("start", ignorenulls=True).over(in_day)
+    ))
+    days = marked.groupBy("ip", "day").agg(F.min("t").alias("first"), F.max("t").alias("end"), F.max("start").alias("last_start"))
+    by_day = Window.partitionBy("ip").orderBy("day")
+    continues = F.coalesce(F.col("first") - F.lag("end").over(by_day) <= gap, F.lit(False))
+    days = days.withColumn("opening", F.when(~continues, F.col("first"))).withColumn(
+        "closing", F.coalesce("last_start", "opening")
+    )
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("ip", "day", F.coalesce("opening", F.last("closing", ignorenulls=True).over(earlier)).alias("opening"))
+    placed = marked.join(days, ["ip", "day"]).withColumn("start", F.coalesce("start", "opening"))
+    return placed.groupBy("ip", "start").agg(
+        F.max("t").alias("last"), F.sum("requests").alias("requests"), F.sum("errors").alias("errors")
+    )
+
+
+def site_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits per day: their number, requests, mean length and those that met a server error."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("start") / 86_400).cast("int"))
+    return visits(load_logs(spark, tables_dir)).groupBy(day.alias("visit_date")).agg(
+        F.count(F.lit(1)).alias("visits"), F.sum("requests").alias("requests"),
+        F.count(F.when(F.col("requests") == 1, 1)).alias("single_request_visits"),
+        F.avg(F.col("last") - F.col("start")).alias("mean_seconds"), F.count(F.when(F.col("errors") > 0, 1)).alias("error_visits"),
+    )
+
+
+SITE_VISITS_SQL = """
+WITH l AS (SELECT ip, status, CASE WHEN regexp_matches(left("timestamp", 19), '^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$')
+                                   THEN TRY_STRPTIME(replace(left("timestamp", 19), 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS t
+           FROM web_logs WHERE ip != ''),
+b AS (SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY ip ORDER BY t) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens FROM l WHERE t IS NOT NULL),
+n AS (SELECT *, SUM(opens) OVER (PARTITION BY ip ORDER BY t RANGE UNBOUNDED PRECEDING) AS visit FROM b),
+v AS (SELECT MIN(t) AS first, MAX(t) AS last, COUNT(*) AS requests, COUNT(*) FILTER (WHERE status LIKE '5%') AS errors FROM n GROUP BY ip, visit)
+SELECT first::DATE AS visit_date, COUNT(*) AS visits, SUM(requests)::BIGINT AS requests, COUNT(*) FILTER (WHERE requests = 1) AS single_request_visits,
+       AVG(epoch(last) - epoch(first)) AS mean_seconds, COUNT(*) FILTER (WHERE errors > 0) AS error_visits
+FROM v GROUP BY 1
+"""

@@ -7,8 +7,11 @@ its record is the body of the lowest such attempt.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.parse import parse_json_or_null
 from ledgerline.functions.text import normalize_text, strip_space
@@ -98,8 +101,11 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.options(**CSV_READ_OPTIONS).csv(path)
+def read_csv_inferred(spark: SparkSession, path: str, text_columns: Sequence[str] = ()) -> DataFrame:
+    """A headed CSV with inferred types, but for ``text_columns``, whose values may be all digits."""
+    found = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    kept = T.StructType([T.StructField(f.name, T.StringType() if f.name in text_columns else f.dataType) for f in found.schema])
+    return spark.read.options(**CSV_READ_OPTIONS).schema(kept).csv(path)
 
 
 def product_etl_run(log: DataFrame, out: str) -> DataFrame:
@@ -154,9 +160,9 @@ def csv_roundtrip(df: DataFrame, path: str, schema: str = PRODUCT_SCHEMA) -> Dat
     multiset of row hashes, which also requires the same column types."""
     spark = df.sparkSession
     write_csv(df, path)
-    back = read_csv_inferred(spark, path)
     cols = [c.split()[0] for c in schema.split(", ")]
     types = [c.split()[1] for c in schema.split(", ")]
+    back = read_csv_inferred(spark, path, [c for c, t in zip(cols, types) if t == "string"])
     typed = back.select(*[F.col(c).cast(t).alias(c) for c, t in zip(cols, types)])
     if row_checksum(df, cols) != row_checksum(typed, cols):
         raise RuntimeError("CSV round trip changed rows")

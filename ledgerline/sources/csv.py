@@ -2,19 +2,57 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # The byte-order mark U+FEFF that some exports put before the header.
 BOM = "\ufeff"
 
 
-def read_text_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def files_by_line_breaks(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
+    """The CSV files under ``path`` without and with line breaks inside quoted values.
+
+    A line of a file without such breaks holds an even number of quotes, as quotes inside a
+    value are doubled. One pass over the lines, read by as many tasks as the size calls for.
+    """
+    odd = (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2 == 1
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), odd.alias("odd"))
+    found = lines.groupBy("file").agg(F.bool_or("odd").alias("odd")).withColumn(
+        "file", F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    ).orderBy("file").collect()
+    return [r.file for r in found if not r.odd], [r.file for r in found if r.odd]
+
+
+# Stands for a quoted empty value while a CSV is read.
+_EMPTY = "\x01\x02"
+
+
+def read_text_csv(spark: SparkSession, path: str, columns: list[str], keep_empty: bool = False) -> DataFrame:
     """The named columns of a headed CSV, in any order there, every field kept as text.
 
-    Quoted values may hold line breaks, so each file is read by one task.
+    Quoted values may hold line breaks. Only files that have such values are read whole by
+    one task each; all others are split like any text. Empty fields are null; with
+    ``keep_empty``, quoted ones are empty text.
     """
-    return strip_bom_names(spark.read.options(header="true", escape='"', multiLine="true").csv(path)).select(*columns)
+    plain, broken = files_by_line_breaks(spark, path)
+    empty = {"emptyValue": _EMPTY} if keep_empty else {}
+    parts = [
+        strip_bom_names(spark.read.options(header="true", escape='"', multiLine=str(whole).lower(), **empty).csv(files)).select(*columns)
+        for files, whole in ((plain, False), (broken, True)) if files
+    ]
+    if not parts:
+        return spark.createDataFrame([], StructType([StructField(c, StringType()) for c in columns]))
+    found = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return found.replace(_EMPTY, "") if keep_empty else found
+
+
+def read_typed_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """A headed CSV with columns of known types. An unquoted empty field is null, a quoted one empty text."""
+    text = read_text_csv(spark, path, list(types), keep_empty=True)
+    return text.select(*(F.col(c) if t == "string" else F.col(c).cast(t).alias(c) for c, t in types.items()))
 
 
 def strip_bom_names(df: DataFrame) -> DataFrame:
