@@ -6,6 +6,8 @@ Input is ``telco_customers``: a subscriber export whose text columns use '', ' '
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -177,23 +179,24 @@ def churn_charge_box(spark: SparkSession, tables_dir: str) -> DataFrame:
     return churn_charge_box_of(load_telco(spark, tables_dir))
 
 
-def exact_auc(df: DataFrame, score_col: str, label_col: str) -> DataFrame:
-    """ROC AUC over all (positive, negative) pairs, ties counting one half.
+def exact_auc(df: DataFrame, score_col: str, label_col: str, groups: Sequence[str] = ()) -> DataFrame:
+    """ROC AUC over all (positive, negative) pairs, ties counting one half, for each group.
 
     Rows collapse to ``(score, positives, negatives)``; the negatives ranked below each
-    score come from distributed prefix sums, so no pair is ever formed. Columns:
+    score come from distributed prefix sums, so no pair is ever formed. Columns: the groups and
     ``n_pos, n_neg, auc`` (auc null when a class is empty).
     """
     s = df.where(F.col(score_col).isNotNull() & ~F.isnan(score_col) & F.col(label_col).isNotNull())
-    per_score = s.groupBy(F.col(score_col).cast("double").alias("_s")).agg(
+    per_score = s.groupBy(*groups, F.col(score_col).cast("double").alias("_s")).agg(
         F.count(F.when(F.col(label_col) == 1, 1)).alias("_pos"), F.count(F.when(F.col(label_col) == 0, 1)).alias("_neg")
     )
-    ranked = running_totals(per_score, [], "_s", ["_neg"])
-    wins = ranked.agg(
+    ranked = running_totals(per_score, groups, "_s", ["_neg"])
+    wins = ranked.groupBy(*groups).agg(
         F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"),
         F.sum(F.col("_pos").cast("double") * (F.col("_neg_before") + F.col("_neg") * 0.5)).alias("_wins"),
     )
     return wins.select(
+        *groups,
         F.coalesce(F.col("n_pos"), F.lit(0)).cast("long").alias("n_pos"),
         F.coalesce(F.col("n_neg"), F.lit(0)).cast("long").alias("n_neg"),
         F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_wins") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc"),

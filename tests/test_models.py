@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from ledgerline.plans import churn_study, retail_model
+from ledgerline.plans import churn, churn_study, retail_model
 from ledgerline.plans.churn import exact_auc
 
 
@@ -23,6 +23,52 @@ def test_model_roundtrip_predictions_equal(spark, sf001):
     assert all(abs(r["before"] - r["after"]) <= 1e-9 for r in rows)
 
 
+def test_unchanged_input_is_trained_on_once(spark, sf001):
+    analysis = churn_study.study_table(spark, sf001)
+    first = churn_study.trained_model(analysis)
+    assert churn_study.trained_model(analysis.repartition(5)) == first
+    changed = analysis.withColumn("gender", F.when(F.col("gender").isNotNull(), F.col("gender")))
+    assert churn_study.input_digest(changed) == churn_study.input_digest(analysis)
+    assert churn_study.input_digest(analysis.limit(50)) != churn_study.input_digest(analysis)
+
+
+def test_churn_study_figures_are_those_of_its_parts(spark, sf001):
+    row = churn_study.churn_analysis(spark, sf001).first()
+    t, chi = churn.churn_charges_t_test(spark, sf001).first(), churn.contract_churn_chi_square(spark, sf001).first()
+    scored = churn_study.churn_model(spark, sf001)
+    labels = [(r["probability"], r["label"]) for r in scored.collect()]
+    pairs = [(a > b) + (a == b) / 2 for a, x in labels if x == 1 for b, y in labels if y == 0]
+    assert (row["t_stat"], row["t_p_value"]) == (t["t_stat"], t["p_value"])
+    assert (row["chi2"], row["chi2_dof"], row["chi2_p_value"]) == (chi["chi2"], chi["dof"], chi["p_value"])
+    assert row["auc"] == math.fsum(pairs) / len(pairs) and row["n_test"] == len(labels)
+
+
+def test_drivers_rank_features_by_lost_auc(spark, sf001):
+    rows = churn_study.churn_drivers(spark, sf001).collect()
+    roles = churn.churn_features(spark, sf001).where("role in ('numeric', 'categorical')").collect()
+    assert sorted(r["feature"] for r in rows) == sorted(r["column_name"] for r in roles)
+    assert [r["importance_rank"] for r in rows] == list(range(1, len(rows) + 1))
+    assert [r["importance"] for r in rows] == sorted((r["importance"] for r in rows), reverse=True)
+    assert all(r["importance"] == r["baseline_auc"] - r["shuffled_auc"] for r in rows)
+    assert rows[0]["importance"] > 0.02
+
+
+def test_a_constant_feature_has_no_importance(spark, sf001):
+    saved = churn_study.trained_model(churn_study.study_table(spark, sf001))
+    test = saved.split().where("split = 'test'").drop("split").withColumn("contract", F.lit("One year"))
+    base = exact_auc(churn_study.churn_probability(saved.model(), test), "probability", "label").first()["auc"]
+    for r in churn_study.shuffled_aucs(saved.model(), test, ["contract"], repeats=2).collect():
+        assert abs(r["auc"] - base) <= 1e-9
+
+
+def test_risk_list_ranks_everyone_still_subscribed(spark, sf001):
+    rows = churn_study.churn_risk_list(spark, sf001).collect()
+    staying = sorted((r for r in rows if r["label"] == 0), key=lambda r: (-r["probability"], r["customer_id"]))
+    assert [r["risk_rank"] for r in staying] == list(range(1, len(staying) + 1))
+    assert all(r["risk_rank"] is None for r in rows if r["label"] == 1)
+    assert len({r["customer_id"] for r in rows}) == len(rows)
+
+
 def test_amount_regression_floor(spark, sf001):
     r = retail_model.amount_regression(spark, sf001).collect()[0]
     share = r["n_test"] / (r["n_train"] + r["n_test"])
