@@ -111,22 +111,23 @@ def fingerprint_groups(fingerprints: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """Every row of ``docs`` (doc_id, text, others) with fp and component_id instead of the text.
+    """Every row of ``docs`` (doc_id, text, others) with a column ``near`` instead of the text.
 
-    ``component_id`` is the smallest doc_id of the group, also for a document without any
-    near copy. Texts without words have fingerprint 0 and are grouped like any other. Null
-    ids are kept; they never name a group unless a group has no other id.
+    ``near`` is a struct<fingerprint, component_id> and replaces a column of that name.
+    ``component_id`` is the smallest doc_id of the group, also for a document without any near
+    copy. Texts without words have fingerprint 0 and are grouped like any other. Null ids are
+    kept; they never name a group unless a group has no other id.
     """
-    others = [c for c in docs.columns if c != "text"]
-    marked = checkpointed(docs.select(*others, fingerprint(F.col("text"), words).alias("fp")))
-    each = marked.groupBy("fp").agg(F.min("doc_id").alias("first_doc"))
+    row = F.struct(*(c for c in docs.columns if c not in ("text", "near"))).alias("row")
+    marked = checkpointed(docs.select(row, fingerprint(F.col("text"), words).alias("fp")))
+    each = marked.groupBy("fp").agg(F.min("row.doc_id").alias("first_doc"))
     groups = fingerprint_groups(each.select("fp"))
     rooted = each.join(groups, each.fp == groups.node, "left").select(
         "fp", "first_doc", F.coalesce("component", "fp").alias("root")
     )
     lowest = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
     named = rooted.join(lowest, "root").select("fp", "component_id")
-    return marked.join(named, "fp").select(*others, "fp", "component_id")
+    return marked.join(named, "fp").select("row.*", F.struct(F.col("fp").alias("fingerprint"), "component_id").alias("near"))
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
@@ -135,7 +136,7 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     The row with the smallest id of each group stays; of rows that share that id, one.
     """
     keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    groups = near_duplicate_groups(keyed.select("doc_id", "_text_key", "text"))
+    groups = near_duplicate_groups(keyed.select("doc_id", "_text_key", "text")).select("doc_id", "_text_key", "near.component_id")
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(
         F.min("_text_key").alias("_kept_key")
     )
@@ -148,4 +149,4 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = near_duplicate_groups(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    return groups.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("near.fingerprint")), 16, "0").alias("fingerprint"), "near.component_id")
