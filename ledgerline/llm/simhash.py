@@ -103,9 +103,9 @@ def fingerprint_groups(fingerprints: DataFrame) -> DataFrame:
     # A fixed number of partitions, as adaptive execution would merge these small rows into
     # a few tasks before each becomes dozens.
     parts = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = fingerprints.repartition(parts, "fp").select("fp", F.explode(_grid_cells("fp")).alias("key"))
+    cells = fingerprints.repartition(parts).select("fp", F.explode(_grid_cells("fp")).alias("key"))
     near = checkpointed(_links_through(cells).select("fp").distinct())
-    exact = near.repartition(parts, "fp").select("fp", F.explode(_flips("fp")).alias("key"))
+    exact = near.repartition(parts).select("fp", F.explode(_flips("fp")).alias("key"))
     links = _links_through(exact).where("fp != low").select(F.col("fp").alias("src"), F.col("low").alias("dst"))
     return connected_components(links)
 
