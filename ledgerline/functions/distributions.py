@@ -82,8 +82,8 @@ def regularized_gamma_upper(a: float, x: float) -> float:
             term *= x / ap
             total += term
             if abs(term) < abs(total) * _EPS:
-                break
-        return max(0.0, 1.0 - total * math.exp(log_front))
+                return max(0.0, 1.0 - total * math.exp(log_front))
+        raise ArithmeticError(f"incomplete gamma function did not converge at a={a}, x={x}")
     b = x + 1.0 - a
     c = 1.0 / _TINY
     d = 1.0 / b
@@ -99,8 +99,8 @@ def regularized_gamma_upper(a: float, x: float) -> float:
         delta = d * c
         h *= delta
         if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(log_front) * h
+            return math.exp(log_front) * h
+    raise ArithmeticError(f"incomplete gamma function did not converge at a={a}, x={x}")
 
 
 def chi_square_upper_tail(stat: float, dof: float) -> float | None:

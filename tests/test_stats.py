@@ -171,3 +171,11 @@ def test_monthly_totals_fill_gaps(spark):
     df = spark.createDataFrame(rows, "d date, v double")
     got = [(str(r["month"]), r["amount"]) for r in monthly_totals(df, "d", "v").collect()]
     assert got == [("2024-01-01", 1.0), ("2024-02-01", 0.0), ("2024-03-01", 0.0), ("2024-04-01", 5.0)]
+
+
+def test_chi_square_tail_converges_or_fails():
+    for dof in (1, 40, 2_000, 100_000):
+        # The median lies just below dof - 2/3, so the tail there is close to one half.
+        assert abs(chi_square_upper_tail(dof * (1 - 2 / (9 * dof)) ** 3, dof) - 0.5) < 0.01
+    with pytest.raises(ArithmeticError):
+        chi_square_upper_tail(1e15, 1e15)
