@@ -1,7 +1,10 @@
 """Corpus operators against plain restatements of what they compute, odd rows included."""
 
+import html
 import os
 import random
+import re
+import time
 
 import numpy as np
 import pytest
@@ -217,7 +220,8 @@ def test_toxic_words_are_known_by_their_stem():
 
 
 def test_main_text_without_clutter(spark, sf0001):
-    trees = html_text.learn(spark.read.parquet(f"{sf0001}/pages.parquet"))
+    pages = spark.read.parquet(f"{sf0001}/pages.parquet")
+    trees = html_text.learn(pages)
     page = (
         "<body><nav><a href=/>Home</a></nav><article><h1>Salt &amp; rice</h1><p>First  part of a text that goes on\n for long."
         "<p>Second part, <b>bold</b> and as long as the first one.<script>var a='</p>'</script>"
@@ -226,16 +230,47 @@ def test_main_text_without_clutter(spark, sf0001):
     assert html_text.main_text(page, trees) == (
         "Salt & rice\n\nFirst part of a text that goes on for long.\n\nSecond part, bold and as long as the first one."
     )
-    assert html_text.main_text(None, trees) == ""
-
-
-def test_long_pages_teach_what_clutter_is(spark):
-    page = "<html><body><nav>{}</nav><article><p>{}</p></article><div class='sidebar'><p>{}</p></div></body></html>"
+    linked = (
+        "<article><h2><a href=a>A heading</a></h2><p>Words before <a href=b>a link</a> and words after it.</p><ul><li><a href=c>One thing</a>"
+        "<li>Another <a href=d>thing</a></ul><p>Rice <span class='ad'>Buy now</span> and salt.</p></article>"
+    )
+    assert html_text.main_text(linked, trees) == (
+        "A heading\n\nWords before a link and words after it.\n\nOne thing\n\nAnother thing\n\nRice and salt."
+    )
+    assert html_text.main_text(None, trees) == html_text.main_text("<nav>Home</nav>", trees) == ""
+    assert html_text.main_text("just a few words", trees) == "just a few words"
+    # Pages of the table hold nothing but their article, menus, adverts and footers.
+    for (page,) in pages.select("html").collect():
+        article = re.search("<article>(.*)</article>", page or "", re.S)
+        if article:
+            assert "".join(html_text.main_text(page, trees).split()) == "".join(html.unescape(re.sub(r"<[^>]*>", "", article[1])).split())
+
+
+def test_names_of_clutter_are_learned_from_the_pages(spark):
+    # "qworp" is a made-up class that stands beside articles on these long pages.
+    page = "<html><body><nav>{}</nav><article><p>{}</p></article><div class='qworp'><p>{}</p></div></body></html>"
     rows = [(page.format(prose(7000 + i, 9), "</p><p>".join(prose(90 * i + k, 60) for k in range(90)), prose(8000 + i, 12)),) for i in range(12)]
-    assert min(len(html) for html, in rows) > 20_000
+    assert min(len(row[0]) for row in rows) > 20_000
     trees = html_text.learn(spark.createDataFrame(rows, "html string"))
     text = html_text.main_text(rows[0][0], trees)
     assert prose(0, 60) in text and prose(8000, 12) not in text
+    inside = f"<article><p>{prose(1, 60)}</p><div class='qworp'><p>{prose(2, 12)}</p></div><p>{prose(3, 60)}</p></article>"
+    assert html_text.main_text(inside, trees) == f"{prose(1, 60)}\n\n{prose(3, 60)}"
+
+
+def test_pages_without_marked_articles_lose_their_menus(spark):
+    page = "<body><div class='menu'><p>{}</p></div><div><h1>{}</h1><p>{}</p><p>{}</p></div><div class='sidebar'><p>{}</p></div></body>"
+    rows = [(page.format(*(prose(10 * i + k, n) for k, n in enumerate([9, 5, 70, 50, 20]))),) for i in range(60)]
+    trees = html_text.learn(spark.createDataFrame(rows, "html string"))
+    assert html_text.main_text(rows[0][0], trees) == "\n\n".join([prose(1, 5), prose(2, 70), prose(3, 50)])
+    assert html_text.learn(spark.createDataFrame([(None,)], "html string")) is None
+
+
+@pytest.mark.parametrize("piece", ["<a ", "</p>", "<b></i>", "<p class=\"x", "<td>", "<b><p></p>", "<!--", "<svg ", "<a ='"])
+def test_broken_markup_is_read_in_linear_time(piece):
+    started = time.process_time()
+    html_text.parse(piece * (400_000 // len(piece)))
+    assert time.process_time() - started < 10
 
 
 def test_chat_layouts_become_the_same_turns(spark):
