@@ -17,6 +17,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
+from functools import cache
 from itertools import combinations
 from typing import NamedTuple
 
@@ -33,7 +34,8 @@ class Layout(NamedTuple):
     """Where the turns of a record are.
 
     ``turns`` lists (role, path of the text); a role that starts with ``$`` is itself a path.
-    Paths with ``[]`` read one turn from each list element. ``optional`` paths may be absent.
+    Paths with ``[]`` read one turn from each list element; a second ``[]`` joins the parts of
+    its text. ``optional`` paths may be absent.
     """
 
     name: str
@@ -44,6 +46,7 @@ class Layout(NamedTuple):
 LAYOUTS = (
     Layout("turn rows", (("$role", "text"),)),
     Layout("messages", (("$messages[].role", "messages[].content"),)),
+    Layout("messages in parts", (("$messages[].role", "messages[].content[].text"),), ("messages[].content", "messages[].content[]")),
     Layout("conversations", (("$conversations[].from", "conversations[].value"),)),
     Layout("instruction", (("system", "system"), ("user", "instruction"), ("user", "input"), ("assistant", "output")),
            ("system", "input")),
@@ -55,14 +58,19 @@ ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assi
 
 def fingerprint(paths: set[str]) -> str:
     """Hash of the field paths that any layout uses; other fields don't matter."""
-    known = {p for layout in LAYOUTS for p in _paths(layout)}
-    return hashlib.sha256("\n".join(sorted(paths & known)).encode()).hexdigest()[:16]
+    return hashlib.sha256("\n".join(sorted(paths & _known_paths())).encode()).hexdigest()[:16]
 
 
 def _paths(layout: Layout) -> set[str]:
-    return {p for role, text in layout.turns for p in (text, role[1:] if role[0] == "$" else text)}
+    return {p for role, text in layout.turns for p in (text, role[1:] if role[0] == "$" else text)} | set(layout.optional)
 
 
+@cache
+def _known_paths() -> set[str]:
+    return {p for layout in LAYOUTS for p in _paths(layout)}
+
+
+@cache
 def layouts_by_fingerprint() -> dict[str, Layout]:
     """Every layout under the fingerprint of each set of fields it accepts."""
     found = {}
@@ -91,23 +99,37 @@ def value_paths(value: object, prefix: str = "") -> set[str]:
     return {prefix}
 
 
+def said_text(value: object) -> str:
+    """The text of a JSON value: null is empty, and a list's parts are joined.
+
+    Parts without a text, such as images, say nothing. Other values keep their JSON notation.
+    """
+    if value is None or isinstance(value, str):
+        return value or ""
+    if isinstance(value, list):
+        return "".join(said_text(part.get("text") if isinstance(part, dict) else part) for part in value)
+    return json.dumps(value, ensure_ascii=False)
+
+
 def record_turns(body: str | None) -> list[tuple[str, str]] | None:
-    """The turns of one JSON record, or None if it is invalid or no layout fits."""
+    """The turns of one JSON record, or None if it is invalid, nested too deep, or no layout fits."""
     try:
         record = json.loads(body or "")
-    except ValueError:
-        return None
-    layout = layouts_by_fingerprint().get(fingerprint(value_paths(record)))
-    if layout is None:
+        layout = layouts_by_fingerprint().get(fingerprint(value_paths(record)))
+        if layout is None or not isinstance(record, dict):
+            return None
+        turns = []
+        for role, text in layout.turns:
+            if "[]." in text:
+                field, part = text.split("[].", 1)
+                part, named = part.split("[]")[0], role.split("[].")[1]
+                if not all(isinstance(m, dict) for m in record[field]):
+                    return None
+                turns += [(said_text(m.get(named)), said_text(m.get(part))) for m in record[field]]
+            elif text in record:
+                turns.append((said_text(record[role[1:]]) if role[0] == "$" else role, said_text(record[text])))
+    except (ValueError, RecursionError):
         return None
-    turns = []
-    for role, text in layout.turns:
-        if "[]." in text:
-            field, part = text.split("[].")
-            named = role.split("[].")[1]
-            turns += [(str(m.get(named) or ""), str(m.get(part) or "")) for m in record[field]]
-        elif text in record:
-            turns.append((str(record[role[1:]] or "") if role[0] == "$" else role, str(record[text] or "")))
     return [(ROLES.get(r, r), t) for r, t in turns]
 
 

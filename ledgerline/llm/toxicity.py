@@ -18,7 +18,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ledgerline.llm.training_split import held_out
 from ledgerline.session import read_table
@@ -107,18 +106,23 @@ def document_score(text: str | None, model: ToxicityModel) -> float:
     return -math.expm1(harmless)
 
 
-def learn(docs: DataFrame, labels: DataFrame, sample_docs: int = 4_000) -> ToxicityModel:
+def learn(docs: DataFrame, labels: DataFrame, sample_docs: int = 4_000, text_chars: int = 50_000) -> ToxicityModel:
     """Fits a model on labelled documents that are not held out.
 
     The sample is bounded: at most ``sample_docs`` documents of either class, picked by a
-    hash of the id, with short documents first. A document with several labels counts as
-    toxic if one of them says so.
+    hash of the id, with short documents first, and ``text_chars`` characters of each. A document
+    with several labels counts as toxic if one of them says so.
     """
     marks = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     lengths = docs.select("doc_id", F.length("text").alias("size")).join(marks.where("toxic is not null"), "doc_id")
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.col("size") > 4_000, F.xxhash64("doc_id"), "size"))
-    picked = lengths.withColumn("place", place).where(F.col("place") <= sample_docs).select("doc_id", "toxic").distinct()
-    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic").collect()
+    # A limit behind a sort is taken in every task first, so no task sorts a whole class.
+    harmless, toxic = (
+        lengths.where(kind).orderBy(F.col("size") > 4_000, F.xxhash64("doc_id"), "size").limit(sample_docs)
+        for kind in ("toxic = 0", "toxic <> 0")
+    )
+    picked = harmless.union(toxic).select("doc_id", "toxic").distinct()
+    texts = docs.select("doc_id", F.left("text", F.lit(text_chars)).alias("text"))
+    rows = texts.join(F.broadcast(picked), "doc_id").select("text", "toxic").collect()
     rows.sort(key=lambda r: (r["text"] or "", r["toxic"]))
     return fit([r["text"] or "" for r in rows], [r["toxic"] for r in rows])
 
