@@ -131,25 +131,34 @@ FROM web_logs WHERE ip IS NOT NULL GROUP BY ip ORDER BY requests DESC, ip LIMIT
 
 
 def log_report_of(logs: DataFrame) -> DataFrame:
-    """Report rows ``section, item, rank, value``: total, 5xx rate, top paths, hours, top IPs."""
-    rate = error_rate_of(logs)
-    head = rate.select(F.inline(F.array(
-        F.struct(F.lit("total").alias("section"), F.lit(None).cast("string").alias("item"),
-                 F.lit(None).cast("int").alias("rank"), F.col("total").cast("double").alias("value")),
-        F.struct(F.lit("error_rate_5xx").alias("section"), F.lit(None).cast("string").alias("item"),
-                 F.lit(None).cast("int").alias("rank"), F.col("error_rate_pct").alias("value")),
-    )))
-    paths = top_k(logs, "path", TOP_N, "n").select(
-        F.lit("top_path").alias("section"), F.col("path").alias("item"), "rank", F.col("n").cast("double").alias("value")
-    )
-    ips = top_k(logs, "ip", TOP_N, "n").select(
-        F.lit("top_ip").alias("section"), F.col("ip").alias("item"), "rank", F.col("n").cast("double").alias("value")
+    """Report rows ``section, item, rank, value``: total, 5xx rate, top paths, hours, top IPs.
+
+    All sections come from one reading of the log. Paths and clients are ranked within the
+    counts; only the first rows of each task reach the ranking. Hours and statuses are ranked by
+    themselves, so all of them stay.
+    """
+    counts = log_counts_of(logs)
+    dimension, value = F.col("dimension"), F.col("value")
+    alone = F.when(dimension.isin("hour", "status"), value)
+    place = F.row_number().over(Window.partitionBy(dimension, alone).orderBy(F.col("lines").desc(), value))
+    first = counts.where(value.isNotNull() | (dimension == "total")).withColumn("place", place).where(F.col("place") <= TOP_N)
+    listed = dimension.isin("path", "ip", "hour")
+    # An empty log has no counts at all, but a total.
+    nothing = logs.sparkSession.range(1).select(
+        F.lit("total").alias("dimension"), F.lit(None).cast("string").alias("value"), F.lit(0).cast("long").alias("lines"), F.lit(1).alias("place")
     )
-    hours = requests_by_hour_of(logs).select(
-        F.lit("hour").alias("section"), F.col("hour").alias("item"), F.lit(None).cast("int").alias("rank"),
-        F.col("requests").cast("double").alias("value"),
+    sums = first.unionByName(nothing).groupBy(
+        F.when(dimension == "hour", "hour").when(listed, F.concat(F.lit("top_"), dimension)).otherwise("total").alias("section"),
+        F.when(listed, value).alias("item"),
+        F.when(dimension.isin("path", "ip"), F.col("place")).alias("rank"),
+    ).agg(
+        F.sum(F.when(dimension != "status", F.col("lines")).otherwise(0)).alias("lines"),
+        F.sum(F.when((dimension == "status") & starts_with_char(value, "5"), F.col("lines")).otherwise(0)).alias("errors"),
     )
-    return head.unionByName(paths).unionByName(hours).unionByName(ips)
+    rate = F.when(F.col("lines") > 0, F.lit(100.0) * F.col("errors") / F.col("lines"))
+    row = F.struct("section", "item", "rank", F.col("lines").cast("double").alias("value"))
+    error_row = F.struct(F.lit("error_rate_5xx").alias("section"), "item", "rank", rate.alias("value"))
+    return sums.select(F.inline(F.when(F.col("section") == "total", F.array(row, error_row)).otherwise(F.array(row))))
 
 
 def log_report(spark: SparkSession, tables_dir: str) -> DataFrame:

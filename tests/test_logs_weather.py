@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections import Counter
 
 import duckdb
 from pyspark.sql import functions as F
@@ -18,6 +19,25 @@ def test_empty_log(spark):
     assert [(x["section"], x["value"]) for x in rows if x["section"] == "total"] == [("total", 0.0)]
 
 
+def test_report_reads_the_log_once(spark, tmp_path):
+    # Made up for the test: 40 paths of which some tie, one client with most requests, odd statuses.
+    rows = [
+        (f"2025-01-01 {i % 24:02d}:00:00", f"10.0.0.{i % 7 if i % 3 else 1}", f"/{i * i % 40}", ["200", "503", None, "5", " 500"][i % 5])
+        for i in range(600)
+    ] + [(None, None, None, None)] * 90
+    spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(str(tmp_path / "log"))
+    report = log_report_of(spark.read.parquet(str(tmp_path / "log")))
+    got = {(r.section, r.rank, r.item): r.value for r in report.collect()}
+    want = {("total", None, None): 690.0, ("error_rate_5xx", None, None): 100.0 * 240 / 690}
+    want |= {("hour", None, f"{h:02d}"): 25.0 for h in range(24)}
+    for section, field in [("top_path", 2), ("top_ip", 1)]:
+        ranked = sorted(Counter(r[field] for r in rows if r[field]).items(), key=lambda x: (-x[1], x[0]))
+        want |= {(section, k, item): float(n) for k, (item, n) in enumerate(ranked[:5], 1)}
+    assert got == want
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 1 and "WindowGroupLimit" in report._jdf.queryExecution().executedPlan().toString()
+
+
 def test_log_counts_sum_to_total(spark):
     # Made up for the test: log lines with odd statuses, repeats and missing fields.
     rows = [
