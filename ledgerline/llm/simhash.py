@@ -90,9 +90,13 @@ def _flips(fp: str) -> Column:
 
 
 def _links_through(keys: DataFrame) -> DataFrame:
-    """(fp, low): each fingerprint with the smallest one it shares a key with, if another."""
+    """(fp, low): each fingerprint with the smallest one it shares a key with, if another.
+
+    The sides are always merged: their size is estimated before each fingerprint becomes
+    dozens of rows, so that a broadcast join could bring them all to the driver.
+    """
     lowest = keys.groupBy("key").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low < high")
-    return keys.join(lowest.select("key", "low"), "key").select("fp", "low")
+    return keys.join(lowest.select("key", "low").hint("merge"), "key").select("fp", "low")
 
 
 def fingerprint_groups(fingerprints: DataFrame) -> DataFrame:

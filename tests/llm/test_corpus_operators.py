@@ -8,6 +8,7 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -318,3 +319,10 @@ def test_formatted_turns_hide_control_strings(spark):
     assert all(p.formatted.count("<|") == 2 for p in pieces)
     back = {r.conv_id: r for r in chat_format.formatted_conversations(turns).collect()}
     assert (back[1].n_turns, back[1].loss_chars, back[2].loss_chars) == (2, len(text), 0)
+
+
+def test_rows_of_fingerprints_are_not_brought_to_the_driver(spark):
+    fps = spark.range(50).select(F.col("id").alias("fp"))
+    keys = fps.select("fp", F.explode(simhash._flips("fp")).alias("key"))
+    plan = simhash._links_through(keys)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
