@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerline.llm import simhash
@@ -61,3 +62,10 @@ def test_documents_with_benchmark_questions_go(spark, docs, scratch):
     found = corpus_pipeline.without_benchmark(spark, docs, scratch)
     assert found.columns == docs.columns
     assert sorted(r["row"] for r in found.collect()) == [0, 1, 2, 4, 5, 6, 7, 8, 9]
+
+
+def test_near_copies_are_found_without_a_broadcast_of_grid_cells(spark):
+    fps = spark.range(50).select(F.col("id").alias("fp"))
+    cells = fps.select("fp", F.explode(simhash._grid_cells("fp")).alias("key"))
+    plan = simhash._links_through(cells)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
