@@ -2,8 +2,11 @@
 
 import math
 
+import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from ledgerline.ml import churn_model
 from ledgerline.plans import churn, churn_study, retail_model
 from ledgerline.plans.churn import exact_auc
 
@@ -75,3 +78,14 @@ def test_amount_regression_floor(spark, sf001):
     assert abs(share - 0.2) <= 0.01
     assert r["r2"] >= 0.8
     assert r["rmse"] >= r["mae"] >= 0
+
+
+@pytest.fixture()
+def small_forest(monkeypatch):
+    monkeypatch.setitem(churn_model.FOREST, "numTrees", 3)
+
+
+def test_a_fitted_model_scores_after_metrics_were_observed(spark, sf0001, small_forest):
+    spark.range(3).observe(Observation("seen"), F.count(F.lit(1)).alias("n")).collect()
+    model, split = churn_model.train_model(churn_study.study_table(spark, sf0001))
+    assert churn_model.churn_probability(model, split).where("probability between 0 and 1").count() == split.count()
