@@ -89,3 +89,10 @@ def test_a_fitted_model_scores_after_metrics_were_observed(spark, sf0001, small_
     spark.range(3).observe(Observation("seen"), F.count(F.lit(1)).alias("n")).collect()
     model, split = churn_model.train_model(churn_study.study_table(spark, sf0001))
     assert churn_model.churn_probability(model, split).where("probability between 0 and 1").count() == split.count()
+
+
+def test_the_risk_list_is_made_after_metrics_were_observed(spark, sf0001, small_forest):
+    spark.range(3).observe(Observation("seen"), F.count(F.lit(1)).alias("n")).collect()
+    raw = churn.load_telco(spark, sf0001)
+    model, _ = churn_model.train_model(churn.analysis_table(raw))
+    assert churn_study.risk_list(model, raw).count() == raw.select("customer_id").distinct().count()
