@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline.ml import churn_model
 from ledgerline.plans import churn, churn_study, retail_model
 from ledgerline.plans.churn import exact_auc
+from ledgerline.session import dealt
 
 
 def test_churn_model_quality_and_split(spark, sf001):
@@ -96,3 +97,31 @@ def test_the_risk_list_is_made_after_metrics_were_observed(spark, sf0001, small_
     raw = churn.load_telco(spark, sf0001)
     model, _ = churn_model.train_model(churn.analysis_table(raw))
     assert churn_study.risk_list(model, raw).count() == raw.select("customer_id").distinct().count()
+
+
+def test_many_rows_are_dealt_to_tasks_and_few_are_not(spark):
+    rows = spark.range(3000).coalesce(1)
+    slots = spark.sparkContext.defaultParallelism
+    assert dealt(rows, 3000, 3000, 9000).rdd.getNumPartitions() == 1
+    assert dealt(rows, 3000, 1500, 9000).rdd.getNumPartitions() == min(2, slots)
+    assert dealt(rows, 3000, 1, 3000).rdd.getNumPartitions() == slots
+    assert dealt(rows, 3000, 1, 10).rdd.getNumPartitions() == max(300, slots)
+
+
+def partitions_given_to(monkeypatch, module, name, place):
+    """The partitions of the table that a function gets as its argument ``place``."""
+    seen, real = [], getattr(module, name)
+
+    def watched(*args):
+        seen.append(args[place].rdd.getNumPartitions())
+        return real(*args)
+
+    monkeypatch.setattr(module, name, watched)
+    return seen
+
+
+def test_the_forest_is_trained_in_many_tasks(spark, sf0001, small_forest, monkeypatch):
+    monkeypatch.setattr(churn_model, "TASK_ROWS", (1, 10))
+    seen = partitions_given_to(monkeypatch, churn_model, "fit_churn_model", 0)
+    churn_model.train_model(churn_study.study_table(spark, sf0001))
+    assert seen[0] > 5
