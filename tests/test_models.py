@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline.ml import churn_model
 from ledgerline.plans import churn, churn_study, retail_model
 from ledgerline.plans.churn import exact_auc
-from ledgerline.session import dealt
+from ledgerline.session import checkpointed, dealt
 
 
 def test_churn_model_quality_and_split(spark, sf001):
@@ -125,3 +125,14 @@ def test_the_forest_is_trained_in_many_tasks(spark, sf0001, small_forest, monkey
     seen = partitions_given_to(monkeypatch, churn_model, "fit_churn_model", 0)
     churn_model.train_model(churn_study.study_table(spark, sf0001))
     assert seen[0] > 5
+
+
+def test_subscribers_are_scored_in_many_tasks(spark, sf0001, small_forest, monkeypatch):
+    monkeypatch.setattr(churn_study, "SCORED_ROWS", (1, 10))
+    raw = churn.load_telco(spark, sf0001)
+    model, split = churn_model.train_model(churn.analysis_table(raw))
+    seen = partitions_given_to(monkeypatch, churn_study, "churn_probability", 1)
+    churn_study.risk_list(model, raw).collect()
+    test = split.where("split = 'test'").withColumn("row_id", F.monotonically_increasing_id())
+    churn_study.shuffled_aucs(model, checkpointed(test), ["contract"], repeats=2).collect()
+    assert len(seen) == 2 and min(seen) > 5
