@@ -17,6 +17,8 @@ CATEGORICAL = ["region", "category", "payment_method", "customer_gender"]
 # Boosting settings: 150 rounds at learning rate 0.1, seed 42; trees of depth 5 over 64
 # bins, checkpointed every 10 rounds to keep the lineage short.
 BOOSTING = {"maxIter": 150, "stepSize": 0.1, "seed": SEED, "maxDepth": 5, "maxBins": 64, "checkpointInterval": 10}
+# Training rows of a task, at least and at most; all rounds read them from memory.
+TASK_ROWS = (20_000, 1_000_000)
 
 
 def regression_pipeline(label_col: str = "amount") -> Pipeline:

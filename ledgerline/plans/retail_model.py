@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.ml.regression import fit_amount_model, split_rows, holdout_metrics
+from ledgerline.ml.regression import TASK_ROWS, fit_amount_model, split_rows, holdout_metrics
 from ledgerline.operators.outliers import keep_between, single_column_bounds
 from ledgerline.operators.scalars import one_row
 from ledgerline.operators.stats import (
@@ -28,7 +28,7 @@ from ledgerline.plans.retail import (
     load_retail,
     outlier_filtered,
 )
-from ledgerline.session import checkpointed, reused, run_concurrently, run_dir
+from ledgerline.session import checkpointed, dealt, reused, run_concurrently, run_dir
 
 PREDICTION_TOLERANCE = 1e-6
 
@@ -42,7 +42,8 @@ def train_amount_regression(kept: DataFrame, model_path: str) -> DataFrame:
     train = split.where(F.col("split") == "train").drop("split")
     # Row ids of a checkpointed table are stable, so both models see the same rows.
     test = checkpointed(split.where(F.col("split") == "test").drop("split").withColumn("_rid", F.monotonically_increasing_id()))
-    model = fit_amount_model(train)
+    n_train = train.count()
+    model = fit_amount_model(dealt(train, n_train, *TASK_ROWS))
     model.write().save(model_path)
     reloaded = PipelineModel.load(model_path)
     pred = checkpointed(model.transform(test).select("_rid", "amount", "prediction"))
@@ -50,7 +51,7 @@ def train_amount_regression(kept: DataFrame, model_path: str) -> DataFrame:
     differs = pred.join(again, "_rid").where(F.abs(F.col("prediction") - F.col("_again")) > PREDICTION_TOLERANCE).count()
     if differs:
         raise RuntimeError(f"reloaded regression model predicts differently on {differs} rows")
-    return holdout_metrics(pred, train.count())
+    return holdout_metrics(pred, n_train)
 
 
 def amount_regression(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from ledgerline.ml import churn_model
+from ledgerline.ml import churn_model, regression
 from ledgerline.plans import churn, churn_study, retail_model
 from ledgerline.plans.churn import exact_auc
 from ledgerline.session import checkpointed, dealt
@@ -136,3 +136,11 @@ def test_subscribers_are_scored_in_many_tasks(spark, sf0001, small_forest, monke
     test = split.where("split = 'test'").withColumn("row_id", F.monotonically_increasing_id())
     churn_study.shuffled_aucs(model, checkpointed(test), ["contract"], repeats=2).collect()
     assert len(seen) == 2 and min(seen) > 5
+
+
+def test_the_regression_is_trained_in_many_tasks(spark, sf0001, scratch, monkeypatch):
+    monkeypatch.setattr(retail_model, "TASK_ROWS", (1, 10))
+    monkeypatch.setitem(regression.BOOSTING, "maxIter", 2)
+    seen = partitions_given_to(monkeypatch, retail_model, "fit_amount_model", 0)
+    retail_model.train_amount_regression(retail_model.load_retail(spark, sf0001).limit(100), f"{scratch}/model")
+    assert seen[0] > 5
