@@ -13,6 +13,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -88,6 +89,30 @@ def likeness(a: Column, b: Column) -> Column:
     return F.pandas_udf(compute, "double")(a, b)
 
 
+_COMPARED = pa.struct([
+    ("fingerprint", pa.string()), ("others", pa.list_(pa.struct([("fingerprint", pa.string()), ("likeness", pa.float64())]))),
+])
+
+
+def compared(text: Column, *others: Column) -> Column:
+    """The fingerprint of a text, and those of other texts with their likeness to it.
+
+    A struct<fingerprint, others: array<struct<fingerprint, likeness>>>. All is found in one
+    pass that holds one row's texts as Python strings at a time, so long texts need little memory.
+    """
+
+    def compute(*columns: pa.Array) -> pa.Array:
+        rows = []
+        for texts in zip(*columns):
+            first, *rest = (sketch(t.as_py()) for t in texts)
+            found = [{"fingerprint": to_text(x), "likeness": resemblance(first, x)} for x in rest]
+            rows.append({"fingerprint": to_text(first), "others": found})
+        return pa.array(rows, _COMPARED)
+
+    returned = "fingerprint string, others array<struct<fingerprint: string, likeness: double>>"
+    return F.arrow_udf(compute, returned)(text, *others)
+
+
 def merged(fingerprints: Column) -> Column:
     """Merges an array column of fingerprints, such as those of a document's parts."""
 
