@@ -150,7 +150,7 @@ def _cut(keep_space: bool):
             data = (t or "").encode("utf-8", "replace")
             words = data.split()
             if marks is None or not len(marks):
-                out.append((data if keep_space else b" ".join(words), len(words), 0))
+                out.append(((t or "") if keep_space else b" ".join(words).decode("utf-8"), len(words), 0))
                 continue
             change = np.zeros(len(words) + 1, dtype=np.int64)
             for mark in marks:
@@ -163,9 +163,8 @@ def _cut(keep_space: bool):
                 kept = b"".join(compress(_WORD_AND_SPACE.findall(data), keep))
             else:
                 kept = b" ".join(compress(words, keep))
-            out.append((kept, len(words), len(words) - int(keep.sum())))
-        frame = pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
-        return frame.assign(text=[x.decode("utf-8") for x in frame["text"]])
+            out.append((kept.decode("utf-8"), len(words), len(words) - int(keep.sum())))
+        return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
 
     return cut
 
@@ -208,7 +207,8 @@ def drop_repeated_passages(docs: DataFrame, keep_space: bool = False) -> DataFra
         .agg(F.collect_list(F.struct("first", "windows", "owners")).alias("_marks"))
     )
     joined = keyed.join(marks, (F.col("doc_id") == F.col("_doc")) & (F.col("_text_key") == F.col("_key")), "left")
-    cut = F.pandas_udf(_cut(keep_space), "text string, n_words long, n_removed long")
+    # Called so, a filter on the result doesn't cut every text a second time, in Python workers of its own.
+    cut = F.pandas_udf(_cut(keep_space), "text string, n_words long, n_removed long").asNondeterministic()
     return joined.select(*(docs[c] for c in docs.columns), cut("text", "doc_id", "_marks").alias("kept"))
 
 

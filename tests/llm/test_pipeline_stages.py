@@ -69,3 +69,9 @@ def test_near_copies_are_found_without_a_broadcast_of_grid_cells(spark):
     cells = fps.select("fp", F.explode(simhash._grid_cells("fp")).alias("key"))
     plan = simhash._links_through(cells)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_every_text_is_cut_once(spark, docs):
+    # The stage filters by what is left of a text, which must not cut it a second time.
+    found = corpus_pipeline.without_repeated_passages(spark, docs, "")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
