@@ -18,10 +18,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from ledgerline.session import read_table
 
@@ -29,6 +30,10 @@ from ledgerline.session import read_table
 PIECE = 4096
 # Stretches between spaces remembered by a task.
 REMEMBERED = 400_000
+# Characters of the texts whose words are encoded together.
+TOGETHER = 12_000_000
+# Words handed to the library at once.
+WORDS = 10_000
 # Documents that a task hands on at once.
 ROWS = 500
 # The split that byte-level tokenizers use when their file names none.
@@ -39,6 +44,27 @@ BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_LETTERS = {b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 BYTE_TABLE = str.maketrans(BYTE_LETTERS)
+# The same letters by byte. 255 is in no UTF-8 text: it becomes the space that parts two words.
+_LETTERS = np.array([ord(BYTE_LETTERS.get(b, chr(b))) for b in range(255)] + [32], dtype="<u4")
+# Stands for a space that is no boundary between stretches.
+_INNER_SPACE = "\0"
+_LONE_SPACE = re.compile(r" (?!\S)").sub
+
+
+def _spliced(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` that begin at ``starts``, one after another."""
+    shift = starts - np.cumsum(sizes) + sizes
+    return values[np.repeat(shift, sizes) + np.arange(sizes.sum())]
+
+
+def _joined(values: pa.Array, separator: str | bytes) -> str | bytes:
+    one = pa.LargeListArray.from_arrays(pa.array([0, len(values)], pa.int64()), values)
+    return pc.binary_join(one, pa.scalar(separator, values.type))[0].as_py()
+
+
+def _cuts(sizes: np.ndarray, wholes: np.ndarray) -> np.ndarray:
+    """How many parts of the given sizes come before each whole, and before the end."""
+    return np.concatenate([[0], np.searchsorted(np.cumsum(sizes), np.cumsum(wholes), side="right")])
 
 
 class Encoder(dict):
@@ -68,6 +94,13 @@ class Encoder(dict):
         self.suffix = parts["model"].get("end_of_word_suffix") or ""
         self.definition = definition
         self.inner = None
+        vocab = parts["model"]["vocab"]
+        self.bulk = None
+        if not patterns and not self.suffix and self.normalizer is None and all(chr(c) in vocab for c in _LETTERS[:255]):
+            self.bulk = Tokenizer(self.model)
+            self.bulk.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+            self.letters = np.zeros(max(vocab.values()) + 1, dtype=np.int64)
+            self.letters[list(vocab.values())] = list(map(len, vocab))
 
     def __missing__(self, stretch: str) -> bytes:
         if len(self) >= REMEMBERED:
@@ -107,6 +140,76 @@ class Encoder(dict):
         first, *rest = text.split(" ")
         return self.fresh(first) + b"".join(map(self.__getitem__, rest))
 
+    def many(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Ids of each text. Byte-level tokenizers encode a word that many texts share only once."""
+        groups = np.cumsum(list(map(len, texts))) // TOGETHER
+        for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(groups)) + 1):
+            plain = [self.plain(texts[i]) for i in part]
+            if any(plain):
+                ids, starts, sizes, which, begins = self._together([texts[i] for i, p in zip(part, plain) if p])
+                stretches = (which[a:b] for a, b in zip(begins, begins[1:]))
+            for i, p in zip(part, plain):
+                if p:
+                    own = next(stretches)
+                    yield _spliced(ids, starts[own], sizes[own])
+                else:
+                    yield np.frombuffer(self.ids(texts[i]), dtype="<u4")
+
+    def plain(self, text: str) -> bool:
+        """Whether ``_together`` can encode a text."""
+        return bool(
+            self.bulk and text and not text[0].isspace() and _INNER_SPACE not in text
+            and not (self.special and self.special.search(text))
+        )
+
+    def _together(self, texts: list[str]) -> tuple[np.ndarray, ...]:
+        """The different stretches of texts: their ids, where those of each start and how many they are.
+
+        Then the stretches of all texts by number, and where each text begins among them.
+        """
+        # A text splits at every space before a word, so only those stay spaces for now.
+        split = pc.split_pattern(pa.array([_LONE_SPACE(_INNER_SPACE, t) for t in texts], pa.large_string()), " ")
+        begins = split.offsets.to_numpy()
+        stretches = split.values.dictionary_encode()
+        different = stretches.dictionary
+        # The first stretch of a text has no space before it.
+        firsts = split.values.take(pa.array(begins[:-1]))
+        which = stretches.indices.to_numpy().copy()
+        which[begins[:-1]] = len(different) + np.arange(len(texts))
+
+        words = self.words(" " + _joined(different, " ").replace(_INNER_SPACE, " "))
+        for first in firsts.to_pylist():
+            words += self.words(first.replace(_INNER_SPACE, " "))
+        characters = np.concatenate([pc.utf8_length(different).to_numpy() + 1, pc.utf8_length(firsts).to_numpy()])
+        cuts = _cuts(np.fromiter(map(len, words), dtype=np.int64, count=len(words)), characters)
+
+        coded = pa.array(words, pa.large_string()).dictionary_encode()
+        ids, starts, sizes = self._of_words(coded.dictionary)
+        word = coded.indices.to_numpy()
+        ids = _spliced(ids, starts[word], sizes[word])
+        ends = np.concatenate([[0], np.cumsum(sizes[word])])[cuts]
+        return ids, ends[:-1], np.diff(ends), which, begins
+
+    def _of_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of different words, and where those of each word start and how many they are."""
+        size = pc.binary_length(words).to_numpy()
+        short = size <= PIECE
+        plain, found = words.filter(pa.array(short)).cast(pa.large_binary()), []
+        for i in range(0, len(plain), WORDS):
+            joined = np.frombuffer(_joined(plain.slice(i, WORDS), b"\xff"), dtype=np.uint8)
+            letters = _LETTERS[joined].tobytes().decode("utf-32-le")
+            found.append(np.array(self.bulk.encode_batch_fast([letters], add_special_tokens=False)[0].ids, dtype="<u4"))
+        found = [np.concatenate(found)] if found else [np.zeros(0, dtype="<u4")]
+        cuts = _cuts(self.letters[found[0]], size[short])
+        starts, sizes = np.zeros((2, len(words)), dtype=np.int64)
+        starts[short], sizes[short] = cuts[:-1], np.diff(cuts)
+        end = len(found[0])
+        for i in np.flatnonzero(~short):
+            found.append(np.frombuffer(self.of_word(words[i].as_py()), dtype="<u4"))
+            starts[i], sizes[i] = end, len(found[-1])
+            end += sizes[i]
+        return np.concatenate(found), starts, sizes
+
     def _encode(self, pieces: list[str], last: bool) -> list[list[int]]:
         """Ids of byte-level pieces of one word; only the word's last piece takes the suffix."""
         inner = [e.ids for e in self.inner.encode_batch(pieces[: len(pieces) - last], add_special_tokens=False)]

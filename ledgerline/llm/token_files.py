@@ -4,10 +4,11 @@ Documents are written in ascending id order. A file row is a record of whole doc
 ids are cut into blocks of ``BLOCK`` ids that are coded from a fresh model and carry a
 checksum, so each block can be read alone and damage is noticed.
 
-The model predicts the next id from the last two ids, from the last id, and from the sizes
-of the ids so far (orders 2, 1 and 0). Each context remembers the id that followed it and
-how often that held; the remembered confidences are mixed into one distribution that drives
-the arithmetic coding. All blocks of a record are coded in lockstep with array operations.
+The model predicts the next id from the last two ids, from the last id, and from how often
+each id occurs in the record (orders 2, 1 and 0). A context of order 2 or 1 remembers an id
+that followed it and the share of the probability that this id has earned; what the contexts
+leave is shared out among all ids of the record. All blocks of a record are coded in lockstep
+with array operations.
 """
 
 from __future__ import annotations
@@ -28,173 +29,131 @@ from ledgerline.session import read_table, run_dir
 
 BLOCK = 1024
 RECORD = 2048 * BLOCK
-SLOTS = 1024
-# Share of the probability (of 2^16) that a context's prediction gets, by its confidence.
-SHARE = np.array([0, 20000, 36000, 46000, 52000, 56000, 58000, 60000], dtype=np.int64)
-# Ids fall into sizes: below 256, then one for each bit length. The first id of each size, and
-# the bits that tell its ids apart.
-FIRST = np.array([0, *(1 << n for n in range(8, 16))])
-BITS = np.array([8, *range(8, 16)])
-# Share (of 2^16) that a size has at least, so that every id has an interval of its own.
-LEAST = 200
-# Ids after which the shares of the sizes are counted anew.
-REFRESH = 16
-
-
-class Mixer:
+# Contexts of each order that a block tells apart. The tables of all blocks fit a core's cache.
+SLOTS = 128
+# Shares of a context's id are out of 2^10: that of a new id, the least that is worth keeping
+# after a wrong prediction, and the limit.
+NEW, LEAST, MOST = 100, 80, 960
+# Bits in which the bounds of a coder are kept.
+WINDOW = (1 << 48) - 1
+
+
+class Model:
     """Predictions for many blocks at once; one column of each array is one block."""
 
-    def __init__(self, blocks: int):
-        self.column = np.arange(blocks)
-        self.row = self.column * SLOTS
-        self.after_one = np.zeros(blocks * SLOTS, dtype=np.int32)
-        self.after_two = np.zeros(blocks * SLOTS, dtype=np.int32)
-        self.sizes = np.ones(len(FIRST) * blocks, dtype=np.int64)
-        self.last = self.before = np.zeros(blocks, dtype=np.int64)
-        self.steps = 0
+    def __init__(self, blocks: int, table: np.ndarray):
+        ids, widths = table[0].astype(np.int32), table[1].astype(np.int32) + 1
+        # Order 0: every id of the record has its own stretch of 2^16 places.
+        self.by_place = np.repeat(ids, widths)
+        self.starts, self.widths = np.zeros((2, 1 << 16), dtype=np.int32)
+        self.starts[ids], self.widths[ids] = np.cumsum(widths) - widths, widths
+        # Orders 1 and 2: id << 10 | share for each context; at first no id, -1, with no share.
+        self.memory = np.full(2 * blocks * SLOTS, -1 << 10, dtype=np.int32)
+        self.first = np.arange(0, len(self.memory), SLOTS).reshape(2, blocks)
+        self.context = np.zeros((2, blocks), dtype=np.int64)
+        self.before = np.zeros(blocks, dtype=np.int64)
 
     def predict(self) -> None:
-        """Sets the predicted ids and the upper bounds (of 2^16) of their probability intervals."""
-        self.one = self.row + ((self.last * 40503 >> 6) & (SLOTS - 1))
-        self.two = self.row + (((self.last * 40503 + self.before * 30011) >> 7) & (SLOTS - 1))
-        self.old_one, self.old_two = self.after_one[self.one], self.after_two[self.two]
-        self.id_one, self.id_two = self.old_one >> 3, self.old_two >> 3
-        self.bound_two = SHARE[self.old_two & 7]
-        self.bound_one = self.bound_two + ((65536 - self.bound_two) * SHARE[self.old_one & 7] >> 16)
+        """Sets the predicted ids and the upper bounds (of 2^26) of their probability intervals."""
+        self.slot = self.first + (self.context >> 7 & (SLOTS - 1))
+        self.old = self.memory.take(self.slot, mode="wrap")
+        self.guess, self.share = self.old >> 10, self.old & 1023
+        one, two = self.share
+        one = two + ((1024 - two) * one >> 10)
         # Where both contexts say the same, their shares add up.
-        self.bound_two = np.where(self.id_one == self.id_two, self.bound_one, self.bound_two)
-        if self.steps % REFRESH == 0:
-            sums = np.cumsum(self.sizes.reshape(len(FIRST), -1), axis=0)
-            self.bounds = np.zeros((len(FIRST) + 1, len(self.row)), dtype=np.int64)
-            self.bounds[1:] = sums * (65536 - LEAST * len(FIRST)) // sums[-1] + LEAST * np.arange(1, len(FIRST) + 1)[:, None]
-        self.steps += 1
-
-    def other(self, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the ids of a size start, and the width of each, for ids that no context predicted."""
-        at = size * len(self.row) + self.column
-        bounds, room = self.bounds.ravel(), 65536 - self.bound_one
-        start = bounds[at]
-        width = room * (bounds[at + len(self.row)] - start) >> BITS[size]
-        return (self.bound_one << 16) + room * start, width
-
-    def update(self, ids: np.ndarray, size: np.ndarray) -> None:
-        self.sizes[size * len(self.row) + self.column] += 8
-        for table, slot, old, guess in (
-            (self.after_one, self.one, self.old_one, self.id_one),
-            (self.after_two, self.two, self.old_two, self.id_two),
-        ):
-            sure = old & 7
-            table[slot] = np.where(
-                (guess == ids) & (sure > 0), old + (sure < 7), np.where(sure > 2, old - 2, (ids << 3) | 1)
-            )
-        self.before, self.last = self.last, ids
-
-
-class Writer:
-    """Range encoders with 64-bit bounds that put out 16 bits at a time."""
-
-    def __init__(self, blocks: int, steps: int):
-        self.low = np.zeros(blocks, dtype=np.uint64)
-        self.span = np.full(blocks, (1 << 64) - 1, dtype=np.uint64)
-        # The first word takes a carry and stays zero.
-        self.words = np.zeros((3 * steps + 2, blocks), dtype=np.int32)
-        self.count = np.ones(blocks, dtype=np.int64)
-
-    def _raise(self, amount: np.ndarray | np.uint64) -> None:
-        low = self.low + amount
-        carry = np.nonzero(low < self.low)[0]
-        self.words[self.count[carry] - 1, carry] += 1
-        self.low = low
-
-    def put(self, start: np.ndarray, width: np.ndarray) -> None:
-        """Codes one interval (of 2^32) in every block."""
-        unit = self.span >> 32
-        self._raise(start.view(np.uint64) * unit)
-        self.span = width.view(np.uint64) * unit
-        while len(short := np.nonzero(self.span < 1 << 48)[0]):
-            low, count = self.low[short], self.count[short]
-            self.words[count, short] = low >> 48
-            self.count[short] = count + 1
-            self.low[short] = low << 16
-            self.span[short] <<= 16
-
-    def finish(self) -> list[bytes]:
-        # The highest 16 bits of some value in the interval are enough: readers add zeros.
-        self._raise(np.uint64((1 << 48) - 1))
-        self.words[self.count, np.arange(len(self.low))] = self.low >> 48
-        words = self.words[: self.count.max() + 1]
-        for i in range(len(words) - 1, 0, -1):
-            words[i - 1] += words[i] >> 16
-        columns = np.ascontiguousarray((words & 0xFFFF).astype("<u2").T)
-        return [w[1: n + 1].tobytes() for w, n in zip(columns, self.count)]
-
-
-class Reader:
-    """Range decoders for what ``Writer`` put out."""
-
-    def __init__(self, blocks: list[bytes]):
-        columns = np.zeros((len(blocks), max(map(len, blocks)) // 2 + 4), dtype="<u2")
-        for column, data in zip(columns, blocks):
-            column[: len(data) // 2] = np.frombuffer(data, dtype="<u2")
-        self.words = np.ascontiguousarray(columns.T).astype(np.uint64)
-        self.code = self.words[0] << 48 | self.words[1] << 32 | self.words[2] << 16 | self.words[3]
-        self.count = np.full(len(blocks), 4)
-        self.span = np.full(len(blocks), (1 << 64) - 1, dtype=np.uint64)
-
-    def peek(self) -> np.ndarray:
-        """A value (of 2^32) inside the next interval of every block."""
-        return (self.code // (self.span >> 32)).view(np.int64)
-
-    def take(self, start: np.ndarray, width: np.ndarray) -> None:
-        unit = self.span >> 32
-        self.code -= start.view(np.uint64) * unit
-        self.span = width.view(np.uint64) * unit
-        while len(short := np.nonzero(self.span < 1 << 48)[0]):
-            count = self.count[short]
-            # Only damaged blocks are read beyond their end.
-            self.code[short] = self.code[short] << 16 | self.words[np.minimum(count, len(self.words) - 1), short]
-            self.count[short] = count + 1
-            self.span[short] <<= 16
+        self.two = np.where(self.guess[0] == self.guess[1], one, two) << 16
+        self.one, self.room = one << 16, 1024 - one
+
+    def learn(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Takes the ids that came and returns where their intervals start, and their widths."""
+        right = self.guess == ids
+        start = self.one + self.room * self.starts.take(ids, mode="clip")
+        width = self.room * self.widths.take(ids, mode="clip")
+        np.copyto(start, self.two, where=right[0])
+        np.copyto(width, self.one - self.two, where=right[0])
+        np.copyto(start, 0, where=right[1])
+        np.copyto(width, self.two, where=right[1])
+        wrong = np.where(self.share > LEAST, self.old - (self.share >> 1), (ids << 10) + NEW)
+        self.memory[self.slot] = np.where(right, self.old + (MOST - self.share >> 2), wrong)
+        self.context[0] = mixed = ids * 40503
+        self.context[1] = mixed + self.before
+        self.before = ids * 30011
+        return start, width
+
+
+def _shares(ids: np.ndarray) -> np.ndarray:
+    """The different ids, and one less than the places (2^16 in all) that each one gets."""
+    counts = np.bincount(ids)
+    different = np.flatnonzero(counts)
+    free = (1 << 16) - len(different)
+    more = counts[different] * free // len(ids)
+    more[more.argmax()] += free - more.sum()
+    return np.array([different, more], dtype="<u2")
 
 
 def compress(ids: np.ndarray) -> list[bytes]:
-    """Codes ids below 65,536 as blocks of ``BLOCK`` ids, the last one shorter."""
-    blocks = -(-len(ids) // BLOCK)
-    table = np.zeros((blocks, BLOCK), dtype=np.int64)
-    table.ravel()[: len(ids)] = ids
-    table = np.ascontiguousarray(table.T)[: len(ids)]
-    mixer, writer = Mixer(blocks), Writer(blocks, len(table))
-    for column, size in zip(table, np.searchsorted(FIRST, table, side="right") - 1):
-        mixer.predict()
-        start, width = mixer.other(size)
-        start += (column - FIRST[size]) * width
-        two, one = mixer.bound_two << 16, mixer.bound_one << 16
-        by_one = (column == mixer.id_one) & (one > two)
-        start, width = np.where(by_one, two, start), np.where(by_one, one - two, width)
-        by_two = (column == mixer.id_two) & (two > 0)
-        writer.put(np.where(by_two, 0, start), np.where(by_two, two, width))
-        mixer.update(column, size)
-    return writer.finish()
-
-
-def expand(blocks: list[bytes], total: int) -> np.ndarray:
+    """Codes ids below 65,536: the shares of the ids, then blocks of ``BLOCK`` ids, the last one shorter."""
+    table, blocks = _shares(ids), -(-len(ids) // BLOCK)
+    rows = np.full((blocks, BLOCK), ids[-1], dtype=np.int32)
+    rows.ravel()[: len(ids)] = ids
+    rows = np.ascontiguousarray(rows.T)[: len(ids)]
+    model = Model(blocks, table)
+    # A range encoder for each block puts out 16 bits at a time. Bit 16 of a word is a carry; the
+    # first word takes one and stays zero.
+    low, span = np.zeros(blocks, dtype=np.int64), np.full(blocks, WINDOW)
+    words = np.zeros((3 * len(rows) + 2) * blocks, dtype=np.int32)
+    at = np.arange(blocks) + blocks
+    for row in rows:
+        model.predict()
+        start, width = model.learn(row)
+        unit = span >> 26
+        low += start * unit
+        span = width * unit
+        while len(short := np.flatnonzero(span < 1 << 32)):
+            bits, place = low[short], at[short]
+            words[place] = bits >> 32
+            at[short] = place + blocks
+            low[short] = bits << 16 & WINDOW
+            span[short] <<= 16
+    # The highest 16 bits of some value in the interval are enough: readers add zeros.
+    words[at] = low + (1 << 32) - 1 >> 32
+    counts = at // blocks
+    words = words.reshape(-1, blocks)[: counts.max() + 1]
+    for i in range(len(words) - 1, 0, -1):
+        words[i - 1] += words[i] >> 16
+    columns = np.ascontiguousarray(words.astype("<u2").T)
+    return [table.tobytes(), *(w[1: n + 1].tobytes() for w, n in zip(columns, counts))]
+
+
+def expand(coded: list[bytes], total: int) -> np.ndarray:
     """The ``total`` ids that ``compress`` coded."""
-    mixer, reader = Mixer(len(blocks)), Reader(blocks)
-    out = np.zeros((min(BLOCK, total), len(blocks)), dtype=np.int64)
+    table, *blocks = coded
+    columns = np.zeros((len(blocks), max(map(len, blocks)) // 2 + 3), dtype="<u2")
+    for column, data in zip(columns, blocks):
+        column[: len(data) // 2] = np.frombuffer(data, dtype="<u2")
+    words = np.ascontiguousarray(columns.T).astype(np.int64)
+    model = Model(len(blocks), np.frombuffer(table, dtype="<u2").reshape(2, -1))
+    code, span = words[0] << 32 | words[1] << 16 | words[2], np.full(len(blocks), WINDOW)
+    at, words = np.arange(len(blocks)) + 3 * len(blocks), words.ravel()
+    out = np.zeros((min(BLOCK, total), len(blocks)), dtype=np.int32)
     for step in range(len(out)):
-        mixer.predict()
-        value = reader.peek()
-        two, one = mixer.bound_two << 16, mixer.bound_one << 16
-        size = (mixer.bounds[1:-1] <= (value - one) // (65536 - mixer.bound_one)).sum(axis=0)
-        start, width = mixer.other(size)
-        place = (value - start) // width
-        ids, start = FIRST[size] + place, start + place * width
-        by_one, by_two = value < one, value < two
-        ids = np.where(by_two, mixer.id_two, np.where(by_one, mixer.id_one, ids))
-        start = np.where(by_two, 0, np.where(by_one, two, start))
-        reader.take(start, np.where(by_two, two, np.where(by_one, one - two, width)))
-        mixer.update(ids, np.searchsorted(FIRST, ids, side="right") - 1)
+        model.predict()
+        unit = span >> 26
+        # Below 2^53, the quotient of two floats is exact enough to round down.
+        value = (code / unit).astype(np.int64)
+        ids = model.by_place.take(((value - model.one) / model.room).astype(np.int64), mode="clip")
+        np.copyto(ids, model.guess[0], where=value < model.one)
+        np.copyto(ids, model.guess[1], where=value < model.two)
+        start, width = model.learn(ids)
         out[step] = ids
+        # Only damaged blocks leave the window or are read beyond their end.
+        code = code - start * unit & WINDOW
+        span = width * unit
+        while len(short := np.flatnonzero(span < 1 << 32)):
+            place = at[short]
+            code[short] = (code[short] << 16 | words.take(place, mode="clip")) & WINDOW
+            at[short] = place + len(blocks)
+            span[short] <<= 16
     return np.ascontiguousarray(out.T).ravel()[:total]
 
 
@@ -213,26 +172,28 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(tokenizer_definition(tokenizer))
-    end = np.array([end_id], dtype="<u4").tobytes()
+    end = np.array([end_id], dtype="<u4")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, part = Encoder(definition.value), TaskContext.get().partitionId()
-        waiting: list[bytes] = []
+        waiting: list[np.ndarray] = []
         names: list[int | None] = []
         size = record = 0
 
         def packed() -> pd.DataFrame:
-            ids = np.frombuffer(b"".join(waiting), dtype="<u4")
-            row = [part, record, len(ids), list(names), [len(w) // 4 for w in waiting], compress(ids), _checks(ids)]
+            ids = np.concatenate(waiting)
+            lengths = [len(w) + 1 for w in waiting[::2]]
+            row = [part, record, len(ids), list(names), lengths, compress(ids), _checks(ids)]
             waiting.clear()
             names.clear()
             return pd.DataFrame([row], columns=[c.split()[0] for c in _RECORD.split(", ")])
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
-                waiting.append(encoder.ids(text or "") + end)
+            texts = [text or "" for text in batch["text"]]
+            for doc_id, ids in zip(batch["doc_id"].astype(object), encoder.many(texts)):
+                waiting += [ids, end]
                 names.append(None if pd.isna(doc_id) else int(doc_id))
-                size += len(waiting[-1]) // 4
+                size += len(ids) + 1
                 if size >= end_of_record:
                     yield packed()
                     size, record = 0, record + 1

@@ -148,6 +148,30 @@ def test_encoding_equals_the_library(path):
         assert np.frombuffer(encoder.ids(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("path", [bpe.word_tokenizer, token_files.byte_tokenizer])
+def test_texts_encoded_together_equal_the_library(path, monkeypatch):
+    # White space, signs and letters in random order are made up for this test.
+    pick = random.Random(5)
+    texts = [
+        "".join(pick.choice([" ", " ", "\n", "a", "b's", "1", "é", "\t", "日", "\u3000", "\x1c", "\0", "!"]) for _ in range(n % 40))
+        for n in range(2000)
+    ]
+    texts += ["a<|endoftext|> b", f"one {'=' * 9_000} end", "é" * 5_000, *(prose(i, 40) for i in range(50))]
+    monkeypatch.setattr(bpe, "TOGETHER", 20_000)
+    library = Tokenizer.from_file(path())
+    got = [ids.tolist() for ids in bpe.Encoder(bpe.tokenizer_definition(path())).many(texts)]
+    assert got == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_a_word_of_many_texts_is_encoded_once(monkeypatch):
+    encoder, seen = bpe.Encoder(bpe.tokenizer_definition(token_files.byte_tokenizer())), []
+    encode = encoder._of_words
+    monkeypatch.setattr(encoder, "_of_words", lambda words: seen.extend(words.to_pylist()) or encode(words))
+    texts = ["one red fish, two", "two red fish", "red, fish two"]
+    assert len(list(encoder.many(texts))) == 3
+    assert len(seen) == len(set(seen)) and {"one", " red", " fish", ",", " two", "two", "red"} <= set(seen)
+
+
 def test_token_files_round_trip(spark, docs, scratch):
     token_files.write_tokens(docs, os.path.join(scratch, "ids"), token_files.byte_tokenizer(), end_of_record=3000)
     library = Tokenizer.from_file(token_files.byte_tokenizer())
@@ -167,6 +191,25 @@ def test_range_coder_restores_any_ids():
         assert (token_files.expand(token_files.compress(ids), n) == ids).all()
 
 
+def test_range_coder_takes_few_bits_for_frequent_ids():
+    ids = np.minimum(np.random.default_rng(1).zipf(1.3, 200_000), 60_000)
+    share = np.bincount(ids)[np.unique(ids)] / len(ids)
+    coded = token_files.compress(ids)
+    assert (token_files.expand(coded, len(ids)) == ids).all()
+    # No context foretells these ids, so what the contexts claim for themselves is lost.
+    assert sum(map(len, coded[1:])) * 8 / len(ids) < 0.5 - (share * np.log2(share)).sum()
+
+
+def test_damaged_blocks_end_with_other_ids():
+    # The damage is made up for this test.
+    ids = np.random.default_rng(2).integers(0, 3000, 5000)
+    for value in (0, 255):
+        table, first, *rest = token_files.compress(ids)
+        got = token_files.expand([table, bytes([value]) * len(first), *rest], len(ids))
+        assert (got[:token_files.BLOCK] != ids[:token_files.BLOCK]).any()
+        assert (got[token_files.BLOCK:] == ids[token_files.BLOCK:]).all()
+
+
 def test_sketches_estimate_overlap():
     a, b = prose(1, 3000), prose(2, 3000)
     one, both = fingerprints.sketch(a), fingerprints.sketch(f"{a} {b}")
