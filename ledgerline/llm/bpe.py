@@ -10,6 +10,7 @@ its text exactly if each neighbouring pair is, so the result equals that of one
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import re
@@ -31,7 +32,9 @@ PIECE = 4096
 # Stretches between spaces remembered by a task.
 REMEMBERED = 400_000
 # Characters of the texts whose words are encoded together.
-TOGETHER = 12_000_000
+TOGETHER = 8_000_000
+# Their stretches that a worker process remembers.
+STRETCHES_REMEMBERED = 700_000
 # Words handed to the library at once.
 WORDS = 10_000
 # Documents that a task hands on at once.
@@ -101,6 +104,9 @@ class Encoder(dict):
             self.bulk.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
             self.letters = np.zeros(max(vocab.values()) + 1, dtype=np.int64)
             self.letters[list(vocab.values())] = list(map(len, vocab))
+            # Stretches encoded together before, their ids, where those of each start and how many they are.
+            nothing = np.zeros(0, dtype=np.int64)
+            self.past = pa.array([], pa.large_string()), np.zeros(0, dtype="<u4"), nothing, nothing
 
     def __missing__(self, stretch: str) -> bytes:
         if len(self) >= REMEMBERED:
@@ -172,12 +178,27 @@ class Encoder(dict):
         begins = split.offsets.to_numpy()
         stretches = split.values.dictionary_encode()
         different = stretches.dictionary
-        # The first stretch of a text has no space before it.
-        firsts = split.values.take(pa.array(begins[:-1]))
-        which = stretches.indices.to_numpy().copy()
-        which[begins[:-1]] = len(different) + np.arange(len(texts))
-
-        words = self.words(" " + _joined(different, " ").replace(_INNER_SPACE, " "))
+        known, *past = self.past
+        if len(known) > STRETCHES_REMEMBERED:
+            known, *past = known[:0], *(a[:0] for a in past)
+        at = pc.index_in(different, value_set=known)
+        new, firsts = different.filter(at.is_null()), split.values.take(pa.array(begins[:-1]))
+        ids, starts, sizes = self._of_stretches(new, firsts)
+        ids, starts, sizes = map(np.concatenate, zip(past, (ids, starts + len(past[0]), sizes)))
+        end = len(known) + len(new)
+        self.past = pa.concat_arrays([known, new]), ids[: starts[end]], starts[:end], sizes[:end]
+        place = at.fill_null(-1).to_numpy().copy()
+        place[place < 0] = len(known) + np.arange(len(new))
+        which = place[stretches.indices.to_numpy()]
+        which[begins[:-1]] = end + np.arange(len(texts))
+        return ids, starts, sizes, which, begins
+
+    def _of_stretches(self, different: pa.Array, firsts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of different stretches, then of such that begin a text and have no space before them.
+
+        Also returns where the ids of each stretch start and how many they are.
+        """
+        words = self.words(" " + _joined(different, " ").replace(_INNER_SPACE, " ")) if len(different) else []
         for first in firsts.to_pylist():
             words += self.words(first.replace(_INNER_SPACE, " "))
         characters = np.concatenate([pc.utf8_length(different).to_numpy() + 1, pc.utf8_length(firsts).to_numpy()])
@@ -188,7 +209,7 @@ class Encoder(dict):
         word = coded.indices.to_numpy()
         ids = _spliced(ids, starts[word], sizes[word])
         ends = np.concatenate([[0], np.cumsum(sizes[word])])[cuts]
-        return ids, ends[:-1], np.diff(ends), which, begins
+        return ids, ends[:-1], np.diff(ends)
 
     def _of_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of different words, and where those of each word start and how many they are."""
@@ -250,6 +271,12 @@ def tokenizer_definition(path: str) -> str:
         return file.read()
 
 
+@functools.lru_cache(maxsize=1)
+def process_encoder(definition: str) -> Encoder:
+    """The encoder of a worker process, which keeps what it remembers from task to task."""
+    return Encoder(definition)
+
+
 def decoder(tokenizer: Tokenizer) -> Callable[[np.ndarray], str]:
     """Turns an array of ids into text, special tokens included.
 

@@ -24,13 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerline.llm.bpe import Encoder, tokenizer_definition
+from ledgerline.llm.bpe import process_encoder, tokenizer_definition
 from ledgerline.session import read_table, run_dir
 
 BLOCK = 1024
 RECORD = 2048 * BLOCK
 # Contexts of each order that a block tells apart. The tables of all blocks fit a core's cache.
-SLOTS = 128
+SLOTS = 64
 # Shares of a context's id are out of 2^10: that of a new id, the least that is worth keeping
 # after a wrong prediction, and the limit.
 NEW, LEAST, MOST = 100, 80, 960
@@ -175,7 +175,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
     end = np.array([end_id], dtype="<u4")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part = Encoder(definition.value), TaskContext.get().partitionId()
+        encoder, part = process_encoder(definition.value), TaskContext.get().partitionId()
         waiting: list[np.ndarray] = []
         names: list[int | None] = []
         size = record = 0
