@@ -2,7 +2,7 @@
 
 Documents are written in ascending id order. A file row is a record of whole documents: its
 ids are cut into blocks of ``BLOCK`` ids that are coded from a fresh model and carry a
-checksum, so each block can be read alone and damage is noticed.
+checksum, so each block can be read alone, with the record's table of ids, and damage is noticed.
 
 The model predicts the next id from the last two ids, from the last id, and from how often
 each id occurs in the record (orders 2, 1 and 0). A context of order 2 or 1 remembers an id
